@@ -1,0 +1,30 @@
+"""Each query against its reference SQL, run by DuckDB over the same Parquet files."""
+
+from __future__ import annotations
+
+import pytest
+from compare import assert_same
+
+from estatelens.operators import search
+from estatelens.plans import jobs
+
+CASES = {
+    "search_listings": (jobs.search_listings, search.SEARCH_LISTINGS_SQL),
+    "list_listings": (jobs.list_listings, search.LIST_LISTINGS_SQL),
+    "budget_filter": (jobs.budget_filter, search.BUDGET_FILTER_SQL),
+    "price_band": (jobs.price_band, search.PRICE_BAND_SQL),
+    "unit_prices": (jobs.unit_prices, search.UNIT_PRICES_SQL),
+    "listing_contacts": (jobs.listing_contacts, search.LISTING_CONTACTS_SQL),
+    "listing_details": (jobs.listing_details, search.LISTING_DETAILS_SQL),
+    "listings_with_features": (jobs.listings_with_features, search.LISTINGS_WITH_FEATURES_SQL),
+    "agent_directory": (jobs.agent_directory, search.AGENT_DIRECTORY_SQL),
+    "listing_lookup": (jobs.listing_lookup, search.LISTING_LOOKUP_SQL),
+    "newest_listings": (jobs.newest_listings, search.NEWEST_LISTINGS_SQL),
+    "customer_lookup": (jobs.customer_lookup, search.CUSTOMER_LOOKUP_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(name, spark, sf01, duck01):
+    job, sql = CASES[name]
+    assert_same(job(spark, sf01), duck01, sql)
