@@ -59,7 +59,9 @@ def rank_from_position(df: DataFrame, position: str, keys: list[str], name: str)
     Grouping (with map-side partial aggregation) and a join replace a window
     partitioned by the key, which would put a hot value in one task.
     """
-    firsts = df.groupBy(*keys).agg(F.min(position).alias(name))
-    cond = [df[k].eqNullSafe(firsts[k]) for k in keys]
-    joined = df.join(firsts, cond, "inner")
-    return joined.select(*[df[c] for c in df.columns], firsts[name])
+    renamed = [f"_rank_key{i}" for i in range(len(keys))]
+    firsts = df.groupBy(*keys).agg(F.min(position).alias(name)).select(
+        *[F.col(k).alias(r) for k, r in zip(keys, renamed)], name
+    )
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
+    return df.join(firsts, cond, "inner").drop(*renamed)

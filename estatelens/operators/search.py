@@ -52,6 +52,9 @@ def active_listings(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("active"))
 
 
+ACTIVE_LISTINGS_SQL = "SELECT * FROM listings WHERE active"
+
+
 def with_agent(listings: DataFrame, agents: DataFrame, *agent_columns: str) -> DataFrame:
     """Inner join to agents: listings without a known agent drop out."""
     return listings.join(agents.select("agent_id", *agent_columns), "agent_id", "inner")
@@ -363,3 +366,14 @@ def formatted_report(listings: DataFrame, agents: DataFrame) -> DataFrame:
         F.coalesce(F.col("rooms"), F.lit("-")).alias("rooms_text"),
         F.when(initials == "", F.lit("NE")).otherwise(initials).alias("initials"),
     )
+
+
+FORMATTED_REPORT_SQL = """
+SELECT l.listing_id, '#' || CAST(l.listing_id AS VARCHAR) || ' · ' || l.title AS label,
+       format('{:,}', CAST(round_even(l.price, 0) AS HUGEINT)) AS price_text,
+       coalesce(l.district, '-') AS district_text, coalesce(l.rooms, '-') AS rooms_text,
+       coalesce(nullif(left(array_to_string(list_transform(
+         list_filter(string_split(a.agent_name, ' '), lambda x: x <> ''), lambda x: left(x, 1)), ''), 2), ''), 'NE')
+         AS initials
+FROM listings l JOIN agents a ON a.agent_id = l.agent_id WHERE l.active
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import search
+from estatelens.operators import analytics, search
 from estatelens.sources.tables import Tables
 
 SEARCH_DISTRICTS = ("Ardere", "Artepe")
@@ -96,3 +96,69 @@ def customer_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def formatted_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return search.formatted_report(t.listings, t.agents)
+
+
+def agent_portfolios(spark: SparkSession, base_dir: str, include_inactive=False) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.agent_portfolios(t.agents, t.listings, include_inactive=include_inactive)
+
+
+def agent_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.agent_summary(t.agents, t.listings)
+
+
+def portfolio_threshold(spark: SparkSession, base_dir: str, min_count=100,
+                        min_total=10000000) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.portfolio_threshold(t.agents, t.listings, min_count, min_total)
+
+
+def district_prices(spark: SparkSession, base_dir: str, exact=False) -> DataFrame:
+    return analytics.district_prices(Tables(spark, base_dir).listings, exact=exact)
+
+
+def room_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.room_pivot(Tables(spark, base_dir).listings)
+
+
+def headline_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.headline_counts(t.listings, t.agents)
+
+
+def approx_headline_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.approx_headline_counts(t.listings, t.agents)
+
+
+def listing_ranking(spark: SparkSession, base_dir: str, k=100) -> DataFrame:
+    return analytics.listing_ranking(Tables(spark, base_dir).listings, k)
+
+
+def listing_ranking_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.listing_ranking_full(t.listings, t.agents)
+
+
+def agent_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.agent_ranking(t.agents, t.listings)
+
+
+def portfolio_vs_leader(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.portfolio_vs_leader(t.agents, t.listings)
+
+
+def analytics_report(spark: SparkSession, base_dir: str, limit=10) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.analytics_report(t.listings, t.agents, limit)
+
+
+def approx_district_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_district_price_quantiles(Tables(spark, base_dir).listings)
+
+
+def approx_listing_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_listing_reach(Tables(spark, base_dir).notifications)

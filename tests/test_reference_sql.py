@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
-from estatelens.operators import search
+from estatelens.operators import analytics, search
 from estatelens.plans import jobs
 
 CASES = {
+    "active_listings": (jobs.active_listings, search.ACTIVE_LISTINGS_SQL),
+    "formatted_report": (jobs.formatted_report, search.FORMATTED_REPORT_SQL),
     "search_listings": (jobs.search_listings, search.SEARCH_LISTINGS_SQL),
     "list_listings": (jobs.list_listings, search.LIST_LISTINGS_SQL),
     "budget_filter": (jobs.budget_filter, search.BUDGET_FILTER_SQL),
@@ -21,6 +23,17 @@ CASES = {
     "listing_lookup": (jobs.listing_lookup, search.LISTING_LOOKUP_SQL),
     "newest_listings": (jobs.newest_listings, search.NEWEST_LISTINGS_SQL),
     "customer_lookup": (jobs.customer_lookup, search.CUSTOMER_LOOKUP_SQL),
+    "agent_portfolios": (jobs.agent_portfolios, analytics.AGENT_PORTFOLIOS_SQL),
+    "agent_summary": (jobs.agent_summary, analytics.AGENT_SUMMARY_SQL),
+    "portfolio_threshold": (jobs.portfolio_threshold, analytics.PORTFOLIO_THRESHOLD_SQL),
+    "district_prices": (jobs.district_prices, analytics.DISTRICT_PRICES_SQL),
+    "room_pivot": (jobs.room_pivot, analytics.ROOM_PIVOT_SQL),
+    "headline_counts": (jobs.headline_counts, analytics.HEADLINE_COUNTS_SQL),
+    "listing_ranking": (jobs.listing_ranking, analytics.LISTING_RANKING_SQL),
+    "listing_ranking_full": (jobs.listing_ranking_full, analytics.LISTING_RANKING_FULL_SQL),
+    "agent_ranking": (jobs.agent_ranking, analytics.AGENT_RANKING_SQL),
+    "portfolio_vs_leader": (jobs.portfolio_vs_leader, analytics.PORTFOLIO_VS_LEADER_SQL),
+    "analytics_report": (jobs.analytics_report, analytics.ANALYTICS_REPORT_SQL),
 }
 
 
