@@ -53,6 +53,27 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     )
 
 
+def group_position(df: DataFrame, keys: list[str], order: list[Column],
+                   name: str = "position") -> DataFrame:
+    """Number rows 1..n within each group of `keys`, following `order`.
+
+    Rows are numbered over the whole table in (keys, order) order, and each
+    group's first number is subtracted. Unlike a window partitioned by the
+    keys, a group holding a large share of the rows is spread over many tasks.
+    """
+    numbered = global_position(df, [F.col(k).asc() for k in keys] + order, "_global")
+    renamed = [f"_group_key{i}" for i in range(len(keys))]
+    firsts = numbered.groupBy(*keys).agg(F.min("_global").alias("_first")).select(
+        *[F.col(k).alias(r) for k, r in zip(keys, renamed)], "_first"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
+    return (
+        numbered.join(firsts, cond, "inner")
+        .withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("int"))
+        .drop("_global", "_first", *renamed)
+    )
+
+
 def rank_from_position(df: DataFrame, position: str, keys: list[str], name: str) -> DataFrame:
     """Standard rank: the smallest position among rows with equal `keys`.
 

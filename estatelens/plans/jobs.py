@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import analytics, search
+from estatelens.operators import analytics, customers, features, history, search
 from estatelens.sources.tables import Tables
 
 SEARCH_DISTRICTS = ("Ardere", "Artepe")
@@ -162,3 +162,102 @@ def approx_district_price_quantiles(spark: SparkSession, base_dir: str) -> DataF
 
 def approx_listing_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.approx_listing_reach(Tables(spark, base_dir).notifications)
+
+
+def feature_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return features.feature_strings(t.listings, t.listing_features, t.features, t.feature_categories)
+
+
+def feature_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return features.feature_groups(t.listings, t.listing_features, t.features, t.feature_categories)
+
+
+def feature_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return features.feature_catalog(t.feature_categories, t.features)
+
+
+def listing_feature_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return search.listing_feature_ids(t.listings, t.listing_features)
+
+
+def search_facets(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return features.search_facets(t.listings, t.features)
+
+
+def saved_listing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.saved_listing_ids(Tables(spark, base_dir).saved_listings)
+
+
+def saved_listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customers.saved_listing_details(t.saved_listings, t.listings, t.agents)
+
+
+def customer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customers.customer_questions(t.questions, t.listings)
+
+
+def question_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customers.question_queue(t.questions, t.customers, t.listings)
+
+
+def question_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions named by ANSWER requests, with the queue's columns."""
+    t = Tables(spark, base_dir)
+    return customers.question_lookup(commands_of(t, "ANSWER"), t.questions, t.customers, t.listings)
+
+
+def notification_inbox(spark: SparkSession, base_dir: str, k=50) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customers.notification_inbox(t.notifications, t.listings, k)
+
+
+def saved_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saved or not, for the (customer, listing) pairs of SAVE requests."""
+    t = Tables(spark, base_dir)
+    return customers.saved_flags(commands_of(t, "SAVE"), t.saved_listings)
+
+
+def customer_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customers.customer_counters(
+        t.customers, t.saved_listings, t.listings, t.questions, t.notifications
+    )
+
+
+def customer_dashboard(spark: SparkSession, base_dir: str, inbox_k=50) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customers.customer_dashboard(
+        t.customers, t.saved_listings, t.listings, t.agents, t.questions, t.notifications, inbox_k
+    )
+
+
+def listing_watchers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customers.listing_watchers(t.saved_listings, t.listings)
+
+
+def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return history.price_history(t.price_log, t.listings)
+
+
+def listing_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return history.listing_history(t.listing_log, t.listings)
+
+
+def latest_price_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.latest_price_change(Tables(spark, base_dir).price_log)
+
+
+def price_log_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return history.price_log_reconcile(t.price_log, t.listings)

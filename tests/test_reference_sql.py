@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
-from estatelens.operators import analytics, search
+from estatelens.operators import analytics, customers, features, history, search
 from estatelens.plans import jobs
 
 CASES = {
@@ -34,6 +34,24 @@ CASES = {
     "agent_ranking": (jobs.agent_ranking, analytics.AGENT_RANKING_SQL),
     "portfolio_vs_leader": (jobs.portfolio_vs_leader, analytics.PORTFOLIO_VS_LEADER_SQL),
     "analytics_report": (jobs.analytics_report, analytics.ANALYTICS_REPORT_SQL),
+    "feature_strings": (jobs.feature_strings, features.FEATURE_STRINGS_SQL),
+    "feature_groups": (jobs.feature_groups, features.FEATURE_GROUPS_SQL),
+    "feature_catalog": (jobs.feature_catalog, features.FEATURE_CATALOG_SQL),
+    "listing_feature_ids": (jobs.listing_feature_ids, features.LISTING_FEATURE_IDS_SQL),
+    "search_facets": (jobs.search_facets, features.SEARCH_FACETS_SQL),
+    "saved_listing_ids": (jobs.saved_listing_ids, customers.SAVED_LISTING_IDS_SQL),
+    "saved_listing_details": (jobs.saved_listing_details, customers.SAVED_LISTING_DETAILS_SQL),
+    "customer_questions": (jobs.customer_questions, customers.CUSTOMER_QUESTIONS_SQL),
+    "question_queue": (jobs.question_queue, customers.QUESTION_QUEUE_SQL),
+    "question_lookup": (jobs.question_lookup, customers.QUESTION_LOOKUP_SQL),
+    "notification_inbox": (jobs.notification_inbox, customers.NOTIFICATION_INBOX_SQL),
+    "saved_flags": (jobs.saved_flags, customers.SAVED_FLAGS_SQL),
+    "customer_counters": (jobs.customer_counters, customers.CUSTOMER_COUNTERS_SQL),
+    "listing_watchers": (jobs.listing_watchers, customers.LISTING_WATCHERS_SQL),
+    "price_history": (jobs.price_history, history.PRICE_HISTORY_SQL),
+    "listing_history": (jobs.listing_history, history.LISTING_HISTORY_SQL),
+    "latest_price_change": (jobs.latest_price_change, history.LATEST_PRICE_CHANGE_SQL),
+    "price_log_reconcile": (jobs.price_log_reconcile, history.PRICE_LOG_RECONCILE_SQL),
 }
 
 
