@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import analytics, customers, features, history, search
+from estatelens.session import work_dir
+from estatelens.sources import files
+from estatelens.sources.schemas import SCHEMAS
 from estatelens.sources.tables import Tables
 
 SEARCH_DISTRICTS = ("Ardere", "Artepe")
@@ -261,3 +264,31 @@ def latest_price_change(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_log_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return history.price_log_reconcile(t.price_log, t.listings)
+
+
+def load_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.load_tables(spark, base_dir)
+
+
+def evolve_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.evolve_schema(spark, base_dir)
+
+
+def snapshot_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.snapshot_tables(spark, base_dir)
+
+
+def cluster_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.cluster_listings(spark, base_dir)
+
+
+def export_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions written as JSON lines, read back under their schema."""
+    path = files.export_json(Tables(spark, base_dir).questions, work_dir(spark, "export_json"))
+    return files.read_json(spark, path, SCHEMAS["questions"])
+
+
+def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings written as CSV, read back under their schema."""
+    path = files.export_csv(Tables(spark, base_dir).listings, work_dir(spark, "export_csv"))
+    return files.read_csv(spark, path, SCHEMAS["listings"])

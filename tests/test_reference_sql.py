@@ -7,6 +7,7 @@ from compare import assert_same
 
 from estatelens.operators import analytics, customers, features, history, search
 from estatelens.plans import jobs
+from estatelens.sources import files
 
 CASES = {
     "active_listings": (jobs.active_listings, search.ACTIVE_LISTINGS_SQL),
@@ -52,6 +53,12 @@ CASES = {
     "listing_history": (jobs.listing_history, history.LISTING_HISTORY_SQL),
     "latest_price_change": (jobs.latest_price_change, history.LATEST_PRICE_CHANGE_SQL),
     "price_log_reconcile": (jobs.price_log_reconcile, history.PRICE_LOG_RECONCILE_SQL),
+    "load_tables": (jobs.load_tables, files.LOAD_TABLES_SQL),
+    "snapshot_tables": (jobs.snapshot_tables, files.SNAPSHOT_TABLES_SQL),
+    "evolve_schema": (jobs.evolve_schema, files.EVOLVE_SCHEMA_SQL),
+    "cluster_listings": (jobs.cluster_listings, files.CLUSTER_LISTINGS_SQL),
+    "export_json": (jobs.export_json, files.EXPORT_JSON_SQL),
+    "export_csv": (jobs.export_csv, files.EXPORT_CSV_SQL),
 }
 
 
