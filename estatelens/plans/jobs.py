@@ -12,10 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import analytics, customers, features, history, search
+from estatelens.operators import (
+    analytics,
+    customer_changes,
+    customers,
+    features,
+    history,
+    quality,
+    search,
+)
 from estatelens.session import work_dir
 from estatelens.sources import files
 from estatelens.sources.schemas import SCHEMAS
+from estatelens.sources.sinks import Outputs, materialize
 from estatelens.sources.tables import Tables
 
 SEARCH_DISTRICTS = ("Ardere", "Artepe")
@@ -292,3 +301,101 @@ def export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings written as CSV, read back under their schema."""
     path = files.export_csv(Tables(spark, base_dir).listings, work_dir(spark, "export_csv"))
     return files.read_csv(spark, path, SCHEMAS["listings"])
+
+
+def validate_commands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Route the request log: accepted requests by op, the rest to quarantine."""
+    checked = materialize(quality.validate_commands(Tables(spark, base_dir).commands))
+    out = Outputs(spark, "validate_commands")
+    out.write("accepted", checked.where("accepted").drop("accepted", "reason"), ("op",))
+    out.write("quarantine", checked.where("NOT accepted").drop("accepted"))
+    return checked.select("seq", "op", "ts", "accepted", "reason")
+
+
+def clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean CREATE and PATCH payloads; write accepted rows and quarantine the rest."""
+    cleaned = materialize(quality.clean_listings(Tables(spark, base_dir).commands))
+    out = Outputs(spark, "clean_listings")
+    out.write("accepted", cleaned.where("accepted"))
+    out.write("quarantine", cleaned.where("NOT accepted").select("seq", "mode", "reason", "present"))
+    return cleaned
+
+
+def clean_feature_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.clean_feature_ids(Tables(spark, base_dir).commands)
+
+
+def check_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dangling references; the offending rows of each check go to quarantine."""
+    t = Tables(spark, base_dir)
+    out = Outputs(spark, "check_references")
+    for child, column, parent, key in quality.REFERENCES:
+        out.write(f"{child}__{column}", quality.orphan_rows(t, child, column, parent, key))
+    return quality.check_references(t)
+
+
+def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_constraints(Tables(spark, base_dir))
+
+
+def write_change_set(spark: SparkSession, purpose: str, changes) -> DataFrame:
+    """Write a change job's next tables and rejects; return its decisions, read back."""
+    out = Outputs(spark, purpose)
+    decisions = materialize(changes.decisions)
+    out.write("decisions", decisions)
+    for name, frame in changes.tables.items():
+        out.write(name, frame)
+    out.write("quarantine", changes.rejected)
+    return out.read("decisions")
+
+
+def register_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return write_change_set(
+        spark, "register_customers", customer_changes.register_customers(t.commands, t.customers)
+    )
+
+
+def save_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    changes = customer_changes.save_listings(
+        t.commands, t.customers, t.listings, t.saved_listings, t.notifications
+    )
+    return write_change_set(spark, "save_listings", changes)
+
+
+def unsave_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    out = Outputs(spark, "unsave_listings")
+    out.write("saved_listings", customer_changes.unsave_listings(t.commands, t.saved_listings))
+    return out.read("saved_listings")
+
+
+def assign_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customer_changes.assign_ids(t.commands, t.questions)
+
+
+def ask_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    changes = customer_changes.ask_questions(t.commands, t.customers, t.listings, t.questions)
+    return write_change_set(spark, "ask_questions", changes)
+
+
+def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next questions table after the ANSWER requests."""
+    t = Tables(spark, base_dir)
+    changes = customer_changes.answer_questions(t.commands, t.questions, t.notifications)
+    out = Outputs(spark, "answer_questions")
+    out.write("decisions", materialize(changes.decisions))
+    for name, frame in changes.tables.items():
+        out.write(name, frame)
+    out.write("quarantine", changes.rejected)
+    return out.read("questions")
+
+
+def mark_notifications_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    out = Outputs(spark, "mark_notifications_read")
+    out.write("notifications", customer_changes.mark_notifications_read(t.commands, t.notifications))
+    return out.read("notifications").select("notification_id", "customer_id", "is_read")

@@ -5,7 +5,15 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
-from estatelens.operators import analytics, customers, features, history, search
+from estatelens.operators import (
+    analytics,
+    customer_changes,
+    customers,
+    features,
+    history,
+    quality,
+    search,
+)
 from estatelens.plans import jobs
 from estatelens.sources import files
 
@@ -59,6 +67,13 @@ CASES = {
     "cluster_listings": (jobs.cluster_listings, files.CLUSTER_LISTINGS_SQL),
     "export_json": (jobs.export_json, files.EXPORT_JSON_SQL),
     "export_csv": (jobs.export_csv, files.EXPORT_CSV_SQL),
+    "validate_commands": (jobs.validate_commands, quality.VALIDATE_COMMANDS_SQL),
+    "check_references": (jobs.check_references, quality.CHECK_REFERENCES_SQL),
+    "check_constraints": (jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
+    "unsave_listings": (jobs.unsave_listings, customer_changes.UNSAVE_LISTINGS_SQL),
+    "assign_ids": (jobs.assign_ids, customer_changes.ASSIGN_IDS_SQL),
+    "answer_questions": (jobs.answer_questions, customer_changes.ANSWER_QUESTIONS_SQL),
+    "mark_notifications_read": (jobs.mark_notifications_read, customer_changes.MARK_NOTIFICATIONS_READ_SQL),
 }
 
 
