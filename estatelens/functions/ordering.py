@@ -74,6 +74,36 @@ def group_position(df: DataFrame, keys: list[str], order: list[Column],
     )
 
 
+def previous_in_group(df: DataFrame, keys: list[str], order: list[Column],
+                      values: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add `prev_<v>` = v of the previous row in the same key group (null for the first).
+
+    A `lag()` over a window partitioned by the keys puts a hot key in one
+    task; here rows are numbered over the whole table in (keys, order) order
+    and joined to their predecessor on the number, an equi-join on a unique,
+    evenly spread key.
+    """
+    numbered = global_position(df, [F.col(k).asc() for k in keys] + order, "_pos")
+    before = numbered.select(
+        (F.col("_pos") + 1).alias("_pos"),
+        *[F.col(k).alias(f"_prev_key_{k}") for k in keys],
+        *[F.col(v).alias(f"_prev_val_{v}") for v in values],
+    )
+    joined = numbered.join(before, "_pos", "left")
+    same = reduce_and([F.col(k).eqNullSafe(F.col(f"_prev_key_{k}")) for k in keys])
+    for v in values:
+        joined = joined.withColumn(f"{prefix}{v}", F.when(same, F.col(f"_prev_val_{v}")))
+    joined = joined.withColumn(f"{prefix}exists", F.coalesce(same, F.lit(False)))
+    return joined.drop("_pos", *[f"_prev_key_{k}" for k in keys], *[f"_prev_val_{v}" for v in values])
+
+
+def reduce_and(conditions: list[Column]) -> Column:
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out & c
+    return out
+
+
 def rank_from_position(df: DataFrame, position: str, keys: list[str], name: str) -> DataFrame:
     """Standard rank: the smallest position among rows with equal `keys`.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.operators import changes as changes_
 from estatelens.operators import (
     analytics,
     customer_changes,
@@ -399,3 +400,65 @@ def mark_notifications_read(spark: SparkSession, base_dir: str) -> DataFrame:
     out = Outputs(spark, "mark_notifications_read")
     out.write("notifications", customer_changes.mark_notifications_read(t.commands, t.notifications))
     return out.read("notifications").select("notification_id", "customer_id", "is_read")
+
+
+def reprice_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    changes = changes_.reprice_listings(
+        t.commands, t.listings, t.saved_listings, t.price_log, t.listing_log, t.notifications
+    )
+    return write_change_set(spark, "reprice_listings", changes)
+
+
+def retire_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    changes = changes_.retire_listings(
+        t.commands, t.listings, t.saved_listings, t.listing_log, t.notifications
+    )
+    return write_change_set(spark, "retire_listings", changes)
+
+
+def create_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    changes = changes_.create_listings(
+        t.commands, t.listings, t.agents, t.features, t.listing_features, t.listing_log
+    )
+    return write_change_set(spark, "create_listings", changes)
+
+
+def patch_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    changes = changes_.patch_listings(
+        t.commands, t.listings, t.agents, t.features, t.listing_features, t.saved_listings,
+        t.listing_log, t.price_log, t.notifications,
+    )
+    return write_change_set(spark, "patch_listings", changes)
+
+
+def price_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return changes_.price_audit(t.listings, t.commands)
+
+
+def field_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return changes_.field_audit(t.listings, t.commands)
+
+
+def notify_watchers(spark: SparkSession, base_dir: str, since="2026-06-30 00:00:00") -> DataFrame:
+    t = Tables(spark, base_dir)
+    return changes_.notify_watchers(t.listing_log, t.saved_listings, since)
+
+
+def replace_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    out = Outputs(spark, "replace_features")
+    out.write("listing_features", changes_.replace_features(
+        t.commands, t.listings, t.features, t.listing_features
+    ))
+    return out.read("listing_features")
+
+
+def feature_set_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return changes_.feature_set_diff(t.commands, t.listing_features)

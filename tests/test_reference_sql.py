@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
+from estatelens.operators import changes
 from estatelens.operators import (
     analytics,
     customer_changes,
@@ -74,6 +75,10 @@ CASES = {
     "assign_ids": (jobs.assign_ids, customer_changes.ASSIGN_IDS_SQL),
     "answer_questions": (jobs.answer_questions, customer_changes.ANSWER_QUESTIONS_SQL),
     "mark_notifications_read": (jobs.mark_notifications_read, customer_changes.MARK_NOTIFICATIONS_READ_SQL),
+    "reprice_listings": (jobs.reprice_listings, changes.REPRICE_LISTINGS_SQL),
+    "retire_listings": (jobs.retire_listings, changes.RETIRE_LISTINGS_SQL),
+    "price_audit": (jobs.price_audit, changes.PRICE_AUDIT_SQL),
+    "notify_watchers": (jobs.notify_watchers, changes.NOTIFY_WATCHERS_SQL),
 }
 
 
