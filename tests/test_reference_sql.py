@@ -17,6 +17,7 @@ from estatelens.operators import (
 )
 from estatelens.plans import jobs
 from estatelens.sources import files
+from estatelens.streaming import jobs as streams
 
 CASES = {
     "active_listings": (jobs.active_listings, search.ACTIVE_LISTINGS_SQL),
@@ -79,6 +80,11 @@ CASES = {
     "retire_listings": (jobs.retire_listings, changes.RETIRE_LISTINGS_SQL),
     "price_audit": (jobs.price_audit, changes.PRICE_AUDIT_SQL),
     "notify_watchers": (jobs.notify_watchers, changes.NOTIFY_WATCHERS_SQL),
+    "stream_notifications": (streams.stream_notifications, streams.STREAM_NOTIFICATIONS_SQL),
+    "stream_command_intake": (streams.stream_command_intake, streams.STREAM_COMMAND_INTAKE_SQL),
+    "stream_price_audit": (streams.stream_price_audit, streams.STREAM_PRICE_AUDIT_SQL),
+    "stream_customer_counters": (streams.stream_customer_counters, streams.STREAM_CUSTOMER_COUNTERS_SQL),
+    "stream_saved_listings": (streams.stream_saved_listings, streams.STREAM_SAVED_LISTINGS_SQL),
 }
 
 
