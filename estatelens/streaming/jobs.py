@@ -15,6 +15,7 @@ failure never duplicates rows.
 
 from __future__ import annotations
 
+import json
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -352,3 +353,115 @@ STREAM_PRICE_AUDIT_SQL = (
     + listing_changes.REPRICE_LISTINGS_SQL
     + ") d JOIN (SELECT DISTINCT seq, ts FROM commands) c ON c.seq = d.seq WHERE d.accepted"
 )
+
+
+# ---------------------------------------------------------------- field audit
+
+AUDIT_STATE = "fields string, feature_ids string, last_seq bigint"
+AUDIT_OUT = ("seq bigint, listing_id bigint, field string, action string, old_value string, "
+             "new_value string, changed_at timestamp_ntz")
+
+
+def _names(ids, names):
+    return ", ".join(names[i] for i in ids if names.get(i) is not None)
+
+
+def audit_state(key, chunks, state):
+    """Apply one listing's PATCH requests of a micro-batch in seq order; emit changed fields.
+
+    Each input row is one (request, feature id) pair; a request's rows are
+    regrouped by seq. State: the listing's current field values (comparison
+    key and audit text), its feature ids, and the last seq seen.
+    """
+    rows = pd.concat(list(chunks), ignore_index=True)
+    out = []
+    if state.exists:
+        fields_json, ids_json, last_seq = state.get
+        fields = json.loads(fields_json)
+        current_ids = json.loads(ids_json)
+    else:
+        first = rows.iloc[0]
+        fields = json.loads(first["stored_fields"]) if isinstance(first["stored_fields"], str) else {}
+        current_ids = sorted(json.loads(first["stored_ids"])) if isinstance(first["stored_ids"], str) else []
+        last_seq = None
+    names = {}
+    for store in rows["stored_names"].dropna().unique():
+        names.update({int(k): v for k, v in json.loads(store).items()})
+    for fid, name in zip(rows["feature_id"], rows["feature_name"]):
+        if not pd.isna(fid) and isinstance(name, str):
+            names[int(fid)] = name
+    for seq, group in rows.sort_values(["seq", "pos"], kind="stable").groupby("seq", sort=True):
+        if last_seq is not None and seq <= last_seq:
+            continue
+        last_seq = seq
+        head = group.iloc[0]
+        if isinstance(head["reason"], str):
+            continue
+        given = json.loads(head["given"])
+        new_ids = None
+        if head["has_features"]:
+            picked = group.drop_duplicates("pos")
+            picked = picked[picked["feature_id"].notna()]
+            if any(not isinstance(n, str) for n in picked["feature_name"]):
+                continue
+            new_ids = [int(i) for i in picked["feature_id"]]
+        changed = []
+        for entry in sorted(given, key=lambda e: e["order"]):
+            old = fields.get(entry["field"], {"cmp": None, "shown": None})
+            if old.get("cmp") != entry["cmp"]:
+                action = "PRICE_UPDATE" if entry["field"] == "price" else "UPDATE"
+                changed.append((entry["field"], action, old.get("shown"), entry["shown"]))
+        if new_ids is not None and sorted(set(new_ids)) != sorted(set(current_ids)):
+            changed.append(("features", "FEATURE_UPDATE", _names(sorted(set(current_ids)), names),
+                            _names(new_ids, names)))
+        if not changed:
+            continue
+        for entry in given:
+            fields[entry["field"]] = {"cmp": entry["cmp"], "shown": entry["shown"]}
+        if new_ids is not None:
+            current_ids = sorted(set(new_ids))
+        out += [(seq, key[0], f, a, o, n, head["ts"]) for f, a, o, n in changed]
+    state.update((json.dumps(fields), json.dumps(current_ids), last_seq))
+    yield pd.DataFrame(out, columns=["seq", "listing_id", "field", "action", "old_value", "new_value",
+                                     "changed_at"])
+
+
+def stream_field_audit(spark: SparkSession, base_dir: str, source: str | None = None,
+                       folder: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Field audit rows for PATCH requests as they arrive, with the checks of patch_listings.
+
+    The checks that need no state run as column expressions over stream-static
+    joins; the state function keeps each listing's current values, seeded
+    from the stored listing and its feature pairs.
+    """
+    dirs = StreamFolders(spark, "stream_field_audit", folder)
+    listings = read_table(spark, base_dir, "listings")
+    agents = read_table(spark, base_dir, "agents")
+    features = read_table(spark, base_dir, "features")
+    pairs = read_table(spark, base_dir, "listing_features")
+    commands = read_stream(spark, source or table_glob(base_dir, "commands"), "commands",
+                           max_files_per_trigger)
+    checked = listing_changes.patch_checks(commands, listings, agents, None, dedupe=False)
+    catalogue = F.broadcast(features.select("feature_id", "feature_name").dropDuplicates(["feature_id"]))
+    requests = checked.select(
+        "seq", "ts", "listing_id", F.col("_reason").alias("reason"),
+        listing_changes.given_fields_json().alias("given"),
+        quality.has_key("feature_ids").alias("has_features"),
+        F.posexplode_outer("_given_ids").alias("pos", "feature_id"),
+    ).join(catalogue, "feature_id", "left")
+    named = pairs.select("listing_id", "feature_id").distinct().join(catalogue, "feature_id", "left")
+    stored_sets = named.groupBy("listing_id").agg(
+        F.to_json(F.sort_array(F.collect_list("feature_id"))).alias("stored_ids"),
+        F.to_json(F.map_from_entries(F.collect_list(F.struct(
+            "feature_id", F.coalesce("feature_name", F.lit(None).cast("string")))))).alias("stored_names"),
+    )
+    stored = listings.select("listing_id", listing_changes.stored_fields_json().alias("stored_fields")) \
+        .join(stored_sets, "listing_id", "left")
+    staged = requests.join(stored, "listing_id", "left").where(F.col("listing_id").isNotNull())
+    audited = staged.groupBy("listing_id").applyInPandasWithState(
+        audit_state, AUDIT_OUT, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    run_available(audited.writeStream.format("parquet").option("path", dirs.path("field_audit")),
+                  dirs.checkpoint)
+    return spark.read.schema(audited.schema).parquet(dirs.path("field_audit"))
