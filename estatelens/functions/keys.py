@@ -37,5 +37,5 @@ def max_id(table: DataFrame, column: str) -> Column:
 def assign_next_ids(rows: DataFrame, order: list[Column], table: DataFrame, column: str,
                     name: str) -> DataFrame:
     """Consecutive ids above the table's maximum, following `order` (a total order)."""
-    numbered = global_position(rows, order, "_n")
+    numbered = global_position(rows, order, "_n", materialize_input=True)
     return numbered.withColumn(name, (max_id(table, column) + F.col("_n")).cast("bigint")).drop("_n")

@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 from estatelens.session import checkpoint_root, shuffle_partitions
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add `name` = 1..n following `order`, which must be a total order."""
+def global_position(df: DataFrame, order: list[Column], name: str = "position",
+                    materialize_input: bool = False) -> DataFrame:
+    """Add `name` = 1..n following `order`, which must be a total order.
+
+    Range partitioning evaluates its input twice (once to sample bounds, once
+    to shuffle); `materialize_input` checkpoints a costly input first so both
+    passes read the stored rows.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = shuffle_partitions(spark)
+    if materialize_input:
+        df = df.checkpoint(eager=True)
     numbered = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
@@ -83,7 +91,8 @@ def previous_in_group(df: DataFrame, keys: list[str], order: list[Column],
     and joined to their predecessor on the number, an equi-join on a unique,
     evenly spread key.
     """
-    numbered = global_position(df, [F.col(k).asc() for k in keys] + order, "_pos")
+    numbered = global_position(df, [F.col(k).asc() for k in keys] + order, "_pos",
+                               materialize_input=True)
     before = numbered.select(
         (F.col("_pos") + 1).alias("_pos"),
         *[F.col(k).alias(f"_prev_key_{k}") for k in keys],

@@ -343,10 +343,18 @@ def analytics_report(listings: DataFrame, agents: DataFrame, limit: int = 10) ->
         F.col("district_rank").cast("double").alias("m2"),
         F.col("price").cast("double").alias("m3"),
     )
-    agents_ranked = section(
-        "agent_ranking", agent_ranking(agents, listings),
-        [F.col("rank_by_total").asc(), F.col("agent_id").asc()],
-        "agent_name", "rank_by_total", "listing_count", "total_price",
+    # Ordering by rank_by_total, then agent_id, is ordering by total descending, then
+    # agent_id; every agent with a larger total is on the page, so ranks taken
+    # inside the page are exact and no whole-table numbering is needed.
+    by_total = [F.col("total_price").desc(), F.col("agent_id").asc()]
+    top_agents = top_k(
+        agent_summary(agents, listings).select("agent_id", "agent_name", "listing_count", "total_price"),
+        by_total, limit,
+    ).withColumn("rank_by_total", F.rank().over(Window.orderBy(F.col("total_price").desc())))
+    agents_ranked = top_agents.select(
+        F.lit("agent_ranking").alias("section"), "position", F.col("agent_name").cast("string").alias("key"),
+        F.col("rank_by_total").cast("double").alias("m1"), F.col("listing_count").cast("double").alias("m2"),
+        F.col("total_price").cast("double").alias("m3"),
     )
     rooms = section(
         "room_pivot", room_pivot(listings),

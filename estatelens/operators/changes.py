@@ -36,6 +36,7 @@ from estatelens.operators.quality import (
     payload_value,
 )
 from estatelens.sources.schemas import LISTING_FIELDS, MONEY, SCHEMAS
+from estatelens.sources.sinks import materialize
 
 # Note written on price log rows that a field patch (not a reprice) produced.
 DEFAULT_PRICE_NOTE = "Price changed"
@@ -608,13 +609,17 @@ def patch_listings(commands: DataFrame, listings: DataFrame, agents: DataFrame,
                    features: DataFrame, listing_features: DataFrame, saved_listings: DataFrame,
                    listing_log: DataFrame, price_log: DataFrame,
                    notifications: DataFrame) -> ChangeSet:
-    """Apply partial PATCH requests in seq order with field and price audits and fan-out."""
-    checked = patch_checks(commands, listings, agents, features)
+    """Apply partial PATCH requests in seq order with field and price audits and fan-out.
+
+    The checked requests and the per-field change rows feed every output, so
+    each is materialised once.
+    """
+    checked = materialize(patch_checks(commands, listings, agents, features))
     valid = checked.where(F.col("_reason").isNull()).select(
         "seq", "ts", "actor", "note", "listing_id", "payload",
         F.col("_given_ids").alias("_feature_ids"),
     )
-    changes = patch_changes(valid, listings, listing_features, features)
+    changes = materialize(patch_changes(valid, listings, listing_features, features))
     per_request = changes.groupBy("seq").agg(
         F.transform(
             F.sort_array(F.collect_list(F.when(F.col("_changed"), F.struct("_order", "field")))),
