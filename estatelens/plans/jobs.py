@@ -22,6 +22,7 @@ from estatelens.operators import (
     quality,
     search,
 )
+from estatelens.plans import command_log
 from estatelens.session import work_dir
 from estatelens.sources import files
 from estatelens.sources.schemas import SCHEMAS
@@ -462,3 +463,11 @@ def replace_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_set_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return changes_.feature_set_diff(t.commands, t.listing_features)
+
+
+def apply_command_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return command_log.apply_command_log(spark, base_dir)
+
+
+def admin_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return command_log.admin_overview(spark, base_dir)
