@@ -708,3 +708,38 @@ SELECT d.seq, d.listing_id, d.reason IS NULL AS accepted, d.reason, a.log_id, d.
          AS watchers
 FROM d LEFT JOIN a ON a.seq = d.seq
 """
+
+
+def _feature_items_sql() -> str:
+    from estatelens.operators.quality import FEATURE_ID_ITEMS_SQL
+
+    return FEATURE_ID_ITEMS_SQL
+
+
+FEATURE_SET_DIFF_SQL = f"""
+WITH p AS (SELECT * FROM ({_feature_items_sql()}) WHERE op = 'PATCH' AND reason IS NULL),
+s AS (SELECT listing_id, list(DISTINCT feature_id ORDER BY feature_id) AS stored
+      FROM listing_features GROUP BY listing_id),
+d AS (SELECT p.seq, p.listing_id, p.feature_ids AS proposed, coalesce(s.stored, []) AS stored
+      FROM p LEFT JOIN s ON s.listing_id = p.listing_id)
+SELECT seq, listing_id,
+       len(list_filter(proposed, lambda x: NOT list_contains(stored, x))) > 0
+         OR len(list_filter(stored, lambda x: NOT list_contains(proposed, x))) > 0 AS differs,
+       list_sort(list_distinct(list_filter(proposed, lambda x: NOT list_contains(stored, x)))) AS added,
+       list_sort(list_distinct(list_filter(stored, lambda x: NOT list_contains(proposed, x)))) AS removed
+FROM d
+"""
+
+REPLACE_FEATURES_SQL = f"""
+WITH p AS (
+  SELECT * FROM ({_feature_items_sql()})
+  WHERE op = 'PATCH' AND reason IS NULL
+    AND listing_id IN (SELECT listing_id FROM listings WHERE active)
+    AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(feature_ids) AS fid) u
+                    WHERE u.fid NOT IN (SELECT feature_id FROM features))),
+w AS (SELECT listing_id, arg_max(feature_ids, seq) AS ids FROM p GROUP BY listing_id)
+SELECT DISTINCT listing_id, feature_id FROM listing_features
+WHERE listing_id NOT IN (SELECT listing_id FROM w)
+UNION ALL
+SELECT listing_id, unnest(ids) AS feature_id FROM w
+"""

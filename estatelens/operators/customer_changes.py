@@ -261,3 +261,76 @@ SELECT notification_id, customer_id,
                                   AND customer_id IS NOT NULL) AS is_read
 FROM notifications
 """
+
+
+# Unicode white space at either end, as Python's str.strip() removes it, for DuckDB's regex engine.
+_TRIM = "regexp_replace({x}, '^[\\t\\n\\x0B\\f\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+|" \
+        "[\\t\\n\\x0B\\f\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+$', '', 'g')"
+# Lower-casing as Java and Python do it: dotted capital I becomes i with a combining dot.
+_LOWER = "lower(replace({x}, 'İ', 'i' || chr(775)))"
+
+SAVE_LISTINGS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) seq, ts, customer_id, listing_id FROM commands WHERE op = 'SAVE'),
+c AS (
+  SELECT r.*,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM customers k WHERE k.customer_id = r.customer_id)
+                THEN 'customer:unknown'
+              WHEN l.listing_id IS NULL THEN 'listing:unknown'
+              WHEN NOT coalesce(l.active, false) THEN 'listing:retired' END AS reason
+  FROM r LEFT JOIN listings l ON l.listing_id = r.listing_id),
+f AS (SELECT customer_id, listing_id, min(seq) AS first FROM c WHERE reason IS NULL
+      GROUP BY customer_id, listing_id)
+SELECT c.seq, c.customer_id, c.listing_id, c.reason IS NULL AS accepted, c.reason,
+       coalesce(c.reason IS NULL AND c.seq = f.first
+                AND NOT EXISTS (SELECT 1 FROM saved_listings s
+                                WHERE s.customer_id = c.customer_id AND s.listing_id = c.listing_id), false)
+         AS new_pair
+FROM c LEFT JOIN f ON f.customer_id = c.customer_id AND f.listing_id = c.listing_id
+"""
+
+ASK_QUESTIONS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (seq) seq, customer_id, listing_id,
+         nullif({_TRIM.format(x="payload['question']")}, '') AS question
+  FROM commands WHERE op = 'ASK'),
+c AS (
+  SELECT r.*,
+         CASE WHEN r.question IS NULL THEN 'question:blank'
+              WHEN NOT EXISTS (SELECT 1 FROM customers k WHERE k.customer_id = r.customer_id)
+                THEN 'customer:unknown'
+              WHEN r.listing_id IS NOT NULL AND l.listing_id IS NULL THEN 'listing:unknown'
+              WHEN r.listing_id IS NOT NULL AND NOT coalesce(l.active, false) THEN 'listing:retired'
+         END AS reason
+  FROM r LEFT JOIN listings l ON l.listing_id = r.listing_id),
+a AS (SELECT seq, (SELECT coalesce(max(question_id), 0) FROM questions)
+                  + row_number() OVER (ORDER BY seq) AS question_id
+      FROM c WHERE reason IS NULL)
+SELECT c.seq, a.question_id, c.customer_id, c.listing_id, c.question,
+       CASE WHEN c.reason IS NULL THEN 'OPEN' END AS status, c.reason IS NULL AS accepted, c.reason
+FROM c LEFT JOIN a ON a.seq = c.seq
+"""
+
+REGISTER_CUSTOMERS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (seq) seq,
+         {_TRIM.format(x="payload['customer_name']")} AS customer_name,
+         {_LOWER.format(x=_TRIM.format(x="payload['email']"))} AS email,
+         payload['password_hash'] AS password_hash
+  FROM commands WHERE op = 'REGISTER'),
+c AS (
+  SELECT r.*,
+         CASE WHEN customer_name IS NULL OR customer_name = '' THEN 'name:blank'
+              WHEN email IS NULL OR NOT contains(email, '@') THEN 'email:invalid'
+              WHEN password_hash IS NULL OR password_hash = '' THEN 'password:blank'
+              WHEN email IN (SELECT email FROM customers WHERE email IS NOT NULL) THEN 'email:taken'
+         END AS base
+  FROM r),
+f AS (SELECT email, min(seq) AS first FROM c WHERE base IS NULL GROUP BY email),
+d AS (SELECT c.*, coalesce(c.base, CASE WHEN c.seq <> f.first THEN 'email:taken' END) AS reason
+      FROM c LEFT JOIN f ON f.email = c.email),
+a AS (SELECT seq, (SELECT coalesce(max(customer_id), 0) FROM customers)
+                  + row_number() OVER (ORDER BY seq) AS customer_id
+      FROM d WHERE reason IS NULL)
+SELECT d.seq, a.customer_id, d.customer_name, d.email, d.reason IS NULL AS accepted, d.reason
+FROM d LEFT JOIN a ON a.seq = d.seq
+"""

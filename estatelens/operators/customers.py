@@ -293,3 +293,29 @@ SELECT s.listing_id, CAST(count(*) AS BIGINT) AS watchers, any_value(l.active) A
 FROM saved_listings s LEFT JOIN listings l ON l.listing_id = s.listing_id
 GROUP BY s.listing_id
 """
+
+
+CUSTOMER_DASHBOARD_SQL = f"""
+WITH ids AS (SELECT customer_id, list(listing_id ORDER BY saved_at DESC, listing_id) AS saved_ids
+             FROM saved_listings GROUP BY customer_id),
+sd AS (SELECT customer_id, list({{'listing_id': listing_id, 'title': title, 'price': price,
+                                  'district': district, 'agent_name': agent_name, 'saved_at': saved_at}}
+                                 ORDER BY position) AS saved
+       FROM ({SAVED_LISTING_DETAILS_SQL}) GROUP BY customer_id),
+cq AS (SELECT customer_id, list({{'question_id': question_id, 'listing_id': listing_id, 'title': title,
+                                  'question': question, 'status': status, 'asked_at': asked_at}}
+                                 ORDER BY position) AS questions
+       FROM ({CUSTOMER_QUESTIONS_SQL}) GROUP BY customer_id),
+ib AS (SELECT customer_id, list({{'notification_id': notification_id, 'listing_id': listing_id,
+                                  'title': title, 'kind': kind, 'message': message, 'is_read': is_read,
+                                  'created_at': created_at}} ORDER BY position) AS inbox
+       FROM ({NOTIFICATION_INBOX_SQL}) GROUP BY customer_id)
+SELECT c.customer_id, c.customer_name, c.email, c.role, c.registered_at,
+       coalesce(ids.saved_ids, []) AS saved_ids, coalesce(sd.saved, []) AS saved,
+       coalesce(cq.questions, []) AS questions, coalesce(ib.inbox, []) AS inbox
+FROM customers c
+LEFT JOIN ids ON ids.customer_id = c.customer_id
+LEFT JOIN sd ON sd.customer_id = c.customer_id
+LEFT JOIN cq ON cq.customer_id = c.customer_id
+LEFT JOIN ib ON ib.customer_id = c.customer_id
+"""

@@ -374,3 +374,47 @@ def _constraint_sql() -> str:
 
 
 CHECK_CONSTRAINTS_SQL = _constraint_sql()
+
+
+# Unicode white space at either end of a text, for DuckDB's regex engine.
+_TRIM_SQL = "regexp_replace({x}, '^[\\t\\n\\x0B\\f\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+|" \
+            "[\\t\\n\\x0B\\f\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+$', '', 'g')"
+
+# Items of each feature_ids value: a JSON array's elements (strings as their text, other values as
+# JSON text), else the whole value; then the first fault and the de-duplicated id list.
+FEATURE_ID_ITEMS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (seq) seq, op, listing_id, {_TRIM_SQL.format(x="payload['feature_ids']")} AS v
+  FROM commands WHERE op IN ('CREATE', 'PATCH') AND map_contains(payload, 'feature_ids')),
+j AS (
+  SELECT seq, op, listing_id,
+         CASE WHEN v IS NULL OR v = '' THEN []
+              WHEN json_valid(v) AND json_type(v::JSON) = 'ARRAY' THEN
+                list_transform(json_extract(v::JSON, '$[*]'), lambda e:
+                  CASE json_type(e) WHEN 'VARCHAR' THEN e ->> '$' WHEN 'NULL' THEN NULL
+                       ELSE CAST(e AS VARCHAR) END)
+              ELSE [v] END AS raw
+  FROM r),
+i AS (
+  SELECT seq, op, listing_id,
+         list_filter(list_transform(raw, lambda x: {_TRIM_SQL.format(x="x")}),
+                     lambda x: x IS NOT NULL AND x <> '') AS items
+  FROM j),
+k AS (
+  SELECT seq, op, listing_id, items,
+         list_filter(list_transform(items, lambda x:
+           CASE WHEN NOT regexp_full_match(x, '[+-]?[0-9]+') OR TRY_CAST(x AS BIGINT) IS NULL THEN 'not_number'
+                WHEN CAST(x AS BIGINT) <= 0 THEN 'not_positive' END), lambda p: p IS NOT NULL) AS problems
+  FROM i)
+SELECT seq, op, listing_id,
+       CASE WHEN len(problems) > 0 THEN 'feature_ids:' || problems[1] END AS reason,
+       CASE WHEN len(problems) = 0 THEN
+         list_filter(list_transform(items, lambda x: CAST(x AS BIGINT)),
+                     lambda x, n: list_position(list_transform(items, lambda y: CAST(y AS BIGINT)), x) = n)
+       END AS feature_ids
+FROM k
+"""
+
+CLEAN_FEATURE_IDS_SQL = f"""
+SELECT seq, reason IS NULL AS accepted, reason, feature_ids FROM ({FEATURE_ID_ITEMS_SQL})
+"""

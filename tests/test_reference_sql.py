@@ -85,6 +85,13 @@ CASES = {
     "stream_price_audit": (streams.stream_price_audit, streams.STREAM_PRICE_AUDIT_SQL),
     "stream_customer_counters": (streams.stream_customer_counters, streams.STREAM_CUSTOMER_COUNTERS_SQL),
     "stream_saved_listings": (streams.stream_saved_listings, streams.STREAM_SAVED_LISTINGS_SQL),
+    "save_listings": (jobs.save_listings, customer_changes.SAVE_LISTINGS_SQL),
+    "ask_questions": (jobs.ask_questions, customer_changes.ASK_QUESTIONS_SQL),
+    "register_customers": (jobs.register_customers, customer_changes.REGISTER_CUSTOMERS_SQL),
+    "customer_dashboard": (jobs.customer_dashboard, customers.CUSTOMER_DASHBOARD_SQL),
+    "clean_feature_ids": (jobs.clean_feature_ids, quality.CLEAN_FEATURE_IDS_SQL),
+    "feature_set_diff": (jobs.feature_set_diff, changes.FEATURE_SET_DIFF_SQL),
+    "replace_features": (jobs.replace_features, changes.REPLACE_FEATURES_SQL),
 }
 
 
