@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.expressions import (
+    DECIMAL_TEXT,
     blank_to_null,
     clean_text,
     display_text,
@@ -288,7 +289,7 @@ def payload_field(field: str) -> tuple[Column, Column, Column, Column]:
     """(parses, raw value text, comparison key, audit text) of a payload field."""
     text = clean_text(payload_value(field))
     if field == "price":
-        value = money_value(text)
+        value = F.when(text.rlike(DECIMAL_TEXT), money_value(text))
         shown = number_text(value)
         return text.isNull() | value.isNotNull(), value.cast("string"), shown, shown
     if field in INTEGER_FIELDS:
@@ -743,3 +744,158 @@ WHERE listing_id NOT IN (SELECT listing_id FROM w)
 UNION ALL
 SELECT listing_id, unnest(ids) AS feature_id FROM w
 """
+
+
+# ---- Reference SQL (DuckDB) for the payload-driven change jobs.
+
+def _sql_parts():
+    from estatelens.operators import quality as q
+
+    return q
+
+
+def _sql_number_text(x: str) -> str:
+    return (f"CASE WHEN contains(CAST({x} AS VARCHAR), '.') "
+            f"THEN regexp_replace(CAST({x} AS VARCHAR), '\\.?0+$', '') ELSE CAST({x} AS VARCHAR) END")
+
+
+def _sql_new_key(field: str) -> str:
+    q = _sql_parts()
+    t = q._sql_clean(field)
+    if field == "agent_id":
+        return f"CAST(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END AS VARCHAR)"
+    if field == "price":
+        money = (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                 f"THEN {q._sql_money(t)} END")
+        return _sql_number_text(money)
+    if field in ("gross_m2", "net_m2"):
+        return f"CAST(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END AS VARCHAR)"
+    return t
+
+
+def _sql_old_key(field: str, alias: str) -> str:
+    c = f"{alias}.{field}"
+    if field == "price":
+        return _sql_number_text(c)
+    if field in INTEGER_FIELDS:
+        return f"CAST({c} AS VARCHAR)"
+    return f"nullif({c}, '')"
+
+
+def _sql_parses() -> str:
+    q = _sql_parts()
+    checks = []
+    for field in ("price", "gross_m2", "net_m2", "agent_id"):
+        checks.append(f"({q._sql_clean(field)} IS NULL OR {_sql_new_key(field)} IS NOT NULL)")
+    return " AND ".join(checks)
+
+
+def _sql_field_audit() -> str:
+    q = _sql_parts()
+    rows = " UNION ALL ".join(
+        f"SELECT l.listing_id, '{f}' AS field, {_sql_old_key(f, 'l')} AS old_value, "
+        f"{_sql_new_key(f)} AS new_value FROM last JOIN a l ON l.listing_id = last.listing_id "
+        f"WHERE {q._sql_has(f)}"
+        for f in LISTING_FIELDS
+    )
+    return f"""
+WITH a AS (SELECT * FROM listings WHERE active),
+r AS (SELECT DISTINCT ON (seq) * FROM commands WHERE op = 'PATCH'),
+ok AS (SELECT * FROM r WHERE listing_id IN (SELECT listing_id FROM a) AND {_sql_parses()}),
+last AS (SELECT listing_id, payload FROM ok
+         QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY seq DESC) = 1),
+f AS ({rows})
+SELECT listing_id, field, CASE WHEN field = 'price' THEN 'PRICE_UPDATE' ELSE 'UPDATE' END AS action,
+       old_value, new_value
+FROM f WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
+FIELD_AUDIT_SQL = _sql_field_audit()
+
+
+def _sql_unknown_features(ids: str) -> str:
+    return (f"EXISTS (SELECT 1 FROM (SELECT unnest({ids}) AS fid) u "
+            f"WHERE u.fid NOT IN (SELECT feature_id FROM features))")
+
+
+def _sql_create() -> str:
+    q = _sql_parts()
+    agent = f"TRY_CAST({q._sql_clean('agent_id')} AS BIGINT)"
+    return f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM commands WHERE op = 'CREATE'),
+fi AS (SELECT seq, reason AS fid_reason, feature_ids FROM ({q.FEATURE_ID_ITEMS_SQL}) WHERE op = 'CREATE'),
+c AS (
+  SELECT r.seq,
+         coalesce({q._sql_field_reason('true')}, fi.fid_reason,
+                  CASE WHEN {agent} NOT IN (SELECT agent_id FROM agents) THEN 'agent_id:unknown' END,
+                  CASE WHEN {_sql_unknown_features('fi.feature_ids')} THEN 'feature_ids:unknown' END) AS reason
+  FROM r LEFT JOIN fi ON fi.seq = r.seq),
+n AS (SELECT seq, (SELECT coalesce(max(listing_id), 0) FROM listings) + row_number() OVER (ORDER BY seq)
+                  AS listing_id
+      FROM c WHERE reason IS NULL)
+SELECT c.seq, n.listing_id, c.reason IS NULL AS accepted, c.reason FROM c LEFT JOIN n ON n.seq = c.seq
+"""
+
+
+CREATE_LISTINGS_SQL = _sql_create()
+
+
+def _sql_patch() -> str:
+    q = _sql_parts()
+    agent = f"TRY_CAST({q._sql_clean('agent_id')} AS BIGINT)"
+    any_key = " OR ".join(q._sql_has(k) for k in PATCH_KEYS)
+    given = " UNION ALL ".join(
+        f"SELECT seq, listing_id, '{f}' AS field, {i} AS ord, {_sql_new_key(f)} AS new_key "
+        f"FROM v WHERE {q._sql_has(f)}"
+        for i, f in enumerate(LISTING_FIELDS)
+    )
+    stored = " UNION ALL ".join(
+        f"SELECT listing_id, '{f}' AS field, {_sql_old_key(f, 'l')} AS old_key FROM listings l"
+        for f in LISTING_FIELDS
+    )
+    return f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM commands WHERE op = 'PATCH'),
+fi AS (SELECT seq, reason AS fid_reason, feature_ids FROM ({q.FEATURE_ID_ITEMS_SQL}) WHERE op = 'PATCH'),
+c AS (
+  SELECT r.seq, r.listing_id, r.payload, fi.feature_ids,
+         coalesce(
+           CASE WHEN NOT ({any_key}) THEN 'empty' END,
+           CASE WHEN l.listing_id IS NULL THEN 'listing:unknown' END,
+           CASE WHEN NOT coalesce(l.active, false) THEN 'listing:retired' END,
+           {q._sql_field_reason('false', ('agent_id', 'title', 'price'))},
+           fi.fid_reason,
+           CASE WHEN {q._sql_has('agent_id')} AND {agent} IS NOT NULL
+                     AND {agent} NOT IN (SELECT agent_id FROM agents) THEN 'agent_id:unknown' END,
+           CASE WHEN {q._sql_has('feature_ids')} AND {_sql_unknown_features('fi.feature_ids')}
+                THEN 'feature_ids:unknown' END) AS reason
+  FROM r LEFT JOIN listings l ON l.listing_id = r.listing_id LEFT JOIN fi ON fi.seq = r.seq),
+v AS (SELECT * FROM c WHERE reason IS NULL),
+g AS ({given}
+      UNION ALL
+      SELECT seq, listing_id, 'features', {len(LISTING_FIELDS)}, array_to_string(list_sort(feature_ids), ',')
+      FROM v WHERE {q._sql_has('feature_ids')}),
+s AS ({stored}
+      UNION ALL
+      SELECT l.listing_id, 'features',
+             coalesce((SELECT array_to_string(list_sort(list(DISTINCT p.feature_id)), ',')
+                       FROM listing_features p WHERE p.listing_id = l.listing_id), '')
+      FROM listings l),
+o AS (SELECT g.*, lag(seq) OVER w AS prev_seq, lag(new_key) OVER w AS prev_key
+      FROM g WINDOW w AS (PARTITION BY listing_id, field ORDER BY seq)),
+ch AS (SELECT o.seq, o.field, o.ord,
+              (CASE WHEN o.prev_seq IS NOT NULL THEN o.prev_key ELSE s.old_key END) IS DISTINCT FROM o.new_key
+                AS changed
+       FROM o LEFT JOIN s ON s.listing_id = o.listing_id AND s.field = o.field),
+agg AS (SELECT seq, list(field ORDER BY ord) FILTER (WHERE changed) AS changed_fields FROM ch GROUP BY seq),
+d AS (SELECT c.seq, c.listing_id, coalesce(agg.changed_fields, []) AS fields,
+             coalesce(c.reason, CASE WHEN len(coalesce(agg.changed_fields, [])) = 0 THEN 'no_change' END)
+               AS reason
+      FROM c LEFT JOIN agg ON agg.seq = c.seq)
+SELECT seq, listing_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN fields ELSE [] END AS changed_fields
+FROM d
+"""
+
+
+PATCH_LISTINGS_SQL = _sql_patch()

@@ -418,3 +418,72 @@ FROM k
 CLEAN_FEATURE_IDS_SQL = f"""
 SELECT seq, reason IS NULL AS accepted, reason, feature_ids FROM ({FEATURE_ID_ITEMS_SQL})
 """
+
+
+# ---- Reference SQL for payload cleaning (DuckDB), built field by field in checking order.
+
+def _sql_clean(key: str) -> str:
+    return f"nullif({_TRIM_SQL.format(x=f'payload[{chr(39)}{key}{chr(39)}]')}, '')"
+
+
+def _sql_has(key: str) -> str:
+    return f"coalesce(map_contains(payload, '{key}'), false)"
+
+
+def _sql_field_problem(field: str, full: str, blank_required: bool) -> str | None:
+    t = _sql_clean(field)
+    whens = []
+    if field != "city":
+        whens.append(f"WHEN {full} AND NOT {_sql_has(field)} THEN 'missing'")
+        whens.append(f"WHEN {full} AND {t} IS NULL THEN 'blank'")
+    if blank_required:
+        whens.append(f"WHEN {_sql_has(field)} AND {t} IS NULL THEN 'blank'")
+    if field == "agent_id":
+        whens.append(f"WHEN {t} IS NOT NULL AND (NOT regexp_full_match({t}, '[+-]?[0-9]+') "
+                     f"OR TRY_CAST({t} AS BIGINT) IS NULL) THEN 'not_number'")
+    elif field == "price":
+        whens.append(f"WHEN {t} IS NOT NULL AND (NOT regexp_full_match({t}, "
+                     f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                     f"OR {_sql_money(t)} IS NULL) THEN 'not_number'")
+        whens.append(f"WHEN {t} IS NOT NULL AND TRY_CAST({t} AS DOUBLE) <= 0 THEN 'not_positive'")
+    elif field in ("gross_m2", "net_m2"):
+        whens.append(f"WHEN {t} IS NOT NULL AND (NOT regexp_full_match({t}, '[+-]?[0-9]+') "
+                     f"OR TRY_CAST({t} AS INTEGER) IS NULL) THEN 'not_number'")
+        whens.append(f"WHEN {t} IS NOT NULL AND TRY_CAST({t} AS INTEGER) <= 0 THEN 'not_positive'")
+    if not whens:
+        return None
+    return f"'{field}:' || (CASE {' '.join(whens)} END)"
+
+
+def _sql_money(t: str) -> str:
+    return f"TRY_CAST(TRY_CAST({t} AS DECIMAL(38,10)) AS DECIMAL(18,2))"
+
+
+def _sql_field_reason(full: str, blank_required=()) -> str:
+    parts = [_sql_field_problem(f, full, f in blank_required) for f in LISTING_FIELDS]
+    return "coalesce(" + ", ".join(p for p in parts if p) + ")"
+
+
+def _sql_typed(field: str, full: str) -> str:
+    t = _sql_clean(field)
+    if field == "agent_id":
+        return f"TRY_CAST({t} AS BIGINT)"
+    if field == "price":
+        return _sql_money(t)
+    if field in ("gross_m2", "net_m2"):
+        return f"TRY_CAST({t} AS INTEGER)"
+    if field == "city":
+        return f"CASE WHEN {full} AND NOT {_sql_has('city')} THEN '{DEFAULT_CITY}' ELSE {t} END"
+    return t
+
+
+CLEAN_LISTINGS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) *, CASE WHEN op = 'CREATE' THEN 'full' ELSE 'partial' END AS mode
+           FROM commands WHERE op IN ('CREATE', 'PATCH')),
+c AS (SELECT *, {_sql_field_reason("mode = 'full'")} AS reason FROM r)
+SELECT seq, mode, reason IS NULL AS accepted, reason,
+       list_filter([{", ".join(f"'{f}'" for f in LISTING_FIELDS)}],
+                   lambda k: coalesce(map_contains(payload, k), false)) AS present,
+       {", ".join(f"CASE WHEN reason IS NULL THEN {_sql_typed(f, chr(40) + 'mode = ' + chr(39) + 'full' + chr(39) + chr(41))} END AS {f}" for f in LISTING_FIELDS)}
+FROM c
+"""

@@ -92,6 +92,10 @@ CASES = {
     "clean_feature_ids": (jobs.clean_feature_ids, quality.CLEAN_FEATURE_IDS_SQL),
     "feature_set_diff": (jobs.feature_set_diff, changes.FEATURE_SET_DIFF_SQL),
     "replace_features": (jobs.replace_features, changes.REPLACE_FEATURES_SQL),
+    "clean_listings": (jobs.clean_listings, quality.CLEAN_LISTINGS_SQL),
+    "field_audit": (jobs.field_audit, changes.FIELD_AUDIT_SQL),
+    "create_listings": (jobs.create_listings, changes.CREATE_LISTINGS_SQL),
+    "patch_listings": (jobs.patch_listings, changes.PATCH_LISTINGS_SQL),
 }
 
 
