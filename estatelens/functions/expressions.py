@@ -70,11 +70,6 @@ def unit_price(price, area, exact: bool = False) -> Column:
     return F.when(area > 0, quotient)
 
 
-def round_half_up_double(c, places: int) -> Column:
-    """Round a decimal half up, then present it as a double."""
-    return F.round(col_(c), places).cast("double")
-
-
 def mean_half_up(total, count, places: int = 2) -> Column:
     """total ÷ count in exact decimal, rounded half up; null when count is 0."""
     total, count = col_(total), col_(count)

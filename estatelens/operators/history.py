@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.ordering import global_position
 
-NEWEST_FIRST = ("changed_at", "log_id")
-
-
 def _newest_first():
     return [F.col("changed_at").desc(), F.col("log_id").desc()]
 

@@ -45,10 +45,6 @@ def distinct_requests(commands: DataFrame, *ops: str) -> DataFrame:
     return commands.dropDuplicates(["seq"])
 
 
-def first_reason(*checks: Column) -> Column:
-    return F.coalesce(*checks)
-
-
 def validate_commands(commands: DataFrame) -> DataFrame:
     """Per distinct seq: is the op known and are the columns it needs present?"""
     requests = distinct_requests(commands)
@@ -121,9 +117,6 @@ def price_problem(text: Column) -> Column:
     return F.when(text.isNotNull(), problem)
 
 
-FIELD_TYPES = {"agent_id": "bigint", "gross_m2": "int", "net_m2": "int", "price": "money"}
-
-
 def field_problem(field: str, text: Column) -> Column | None:
     if field == "agent_id":
         return integer_problem(text, "bigint", positive=False)
