@@ -17,16 +17,44 @@ def flag_matches(df: DataFrame, keys: DataFrame, on: list[str], name: str) -> Da
 
 
 def listing_state(df: DataFrame, listings: DataFrame, key: str = "listing_id") -> DataFrame:
-    """Add `_listing_exists` and `_listing_active` for the row's listing id."""
+    """Add `_listing_exists` and `_listing_active` for the row's listing id.
+
+    When `listings` carries `_created_seq` and `_retired_seq` (listings made
+    or retired by requests of the same log), the state is the one at the
+    row's `seq`: a listing exists from its creating request on and is retired
+    after its retiring request.
+    """
+    created = F.col("_created_seq") if "_created_seq" in listings.columns else F.lit(None)
+    retired = F.col("_retired_seq") if "_retired_seq" in listings.columns else F.lit(None)
     state = listings.select(
-        F.col("listing_id").alias(key), F.lit(True).alias("_listing_exists"),
-        F.coalesce(F.col("active"), F.lit(False)).alias("_listing_active"),
+        F.col("listing_id").alias(key), F.lit(True).alias("_found"),
+        F.coalesce(F.col("active"), F.lit(False)).alias("_active"),
+        created.cast("bigint").alias("_made"), retired.cast("bigint").alias("_gone"),
     )
+    seq = F.col("seq") if "seq" in df.columns else F.lit(None).cast("bigint")
+    exists = F.coalesce(F.col("_found"), F.lit(False)) & (F.col("_made").isNull() | (F.col("_made") < seq))
+    active = exists & F.col("_active") & (F.col("_gone").isNull() | (seq < F.col("_gone")))
     return df.join(state, key, "left").select(
         *df.columns,
-        F.coalesce(F.col("_listing_exists"), F.lit(False)).alias("_listing_exists"),
-        F.coalesce(F.col("_listing_active"), F.lit(False)).alias("_listing_active"),
+        exists.alias("_listing_exists"),
+        F.coalesce(active, F.lit(False)).alias("_listing_active"),
+    )
+
+
+def known_at(df: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
+    """Add boolean `name`: does a parent row with the row's key exist at the row's seq?
+
+    Parents created by requests of the same log carry `_created_seq` and exist
+    only for later requests.
+    """
+    if "_created_seq" not in parents.columns:
+        return flag_matches(df, parents, [key], name)
+    made = parents.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(F.coalesce(F.col("_created_seq"), F.lit(-1))).alias("_made_seq")
     )
+    joined = df.join(made, key, "left")
+    found = F.col("_made_seq").isNotNull() & ((F.col("_made_seq") < 0) | (F.col("_made_seq") < F.col("seq")))
+    return joined.withColumn(name, found).drop("_made_seq")
 
 
 def max_id(table: DataFrame, column: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.expressions import clean_text, strip
-from estatelens.functions.keys import assign_next_ids, flag_matches, listing_state
+from estatelens.functions.keys import assign_next_ids, flag_matches, known_at, listing_state
 from estatelens.operators.quality import distinct_requests
 from estatelens.sources.schemas import SCHEMAS
 
@@ -87,7 +87,7 @@ def save_listings(commands: DataFrame, customers: DataFrame, listings: DataFrame
                   saved_listings: DataFrame, notifications: DataFrame) -> ChangeSet:
     """Add watch-list pairs; the first save time stays; every accepted request is confirmed."""
     req = distinct_requests(commands, "SAVE").select("seq", "ts", "customer_id", "listing_id")
-    req = flag_matches(req, customers, ["customer_id"], "_customer")
+    req = known_at(req, customers, "customer_id", "_customer")
     req = listing_state(req, listings)
     reason = (
         F.when(~F.col("_customer"), F.lit("customer:unknown"))
@@ -157,7 +157,7 @@ def ask_questions(commands: DataFrame, customers: DataFrame, listings: DataFrame
         "seq", "ts", "customer_id", "listing_id",
         clean_text(F.col("payload")["question"]).alias("question"),
     )
-    req = flag_matches(req, customers, ["customer_id"], "_customer")
+    req = known_at(req, customers, "customer_id", "_customer")
     req = listing_state(req, listings)
     general = F.col("listing_id").isNull()
     reason = (
@@ -196,7 +196,7 @@ def answer_questions(commands: DataFrame, questions: DataFrame,
     asked = questions.select(
         "question_id", F.col("customer_id").alias("_asker"), F.col("listing_id").alias("_listing")
     )
-    req = flag_matches(req.join(asked, "question_id", "left"), questions, ["question_id"], "_known")
+    req = known_at(req.join(asked, "question_id", "left"), questions, "question_id", "_known")
     checked = req.withColumn(
         "reason",
         F.when(F.col("answer").isNull(), F.lit("answer:blank")).when(~F.col("_known"), F.lit("question:unknown")),

@@ -1,13 +1,16 @@
 """Whole-log jobs: applying a mixed request log, and the admin start-page bundle.
 
 `apply_command_log` runs the per-kind change jobs one after another, each on
-the tables the previous one wrote, so requests of one kind see every change
-of the kinds applied before it. Within a kind, requests apply in seq order
-exactly; across kinds the order is the fixed order of `STEPS` rather than
-seq order (for example, a SAVE always sees the week's RETIRE requests as not
-yet applied). Each step's tables are written to the run's folder and read
-back, which keeps every step's plan short and lets a failed run restart from
-the last written step.
+the tables the previous one wrote. Within a kind, requests apply in seq order
+exactly. Across kinds, existence is judged at each request's seq: listings,
+customers and questions made by requests of the same log exist only for later
+requests, and a listing retired by the log is retired only for requests after
+its RETIRE. What the fixed order of `STEPS` still decides: field values and
+watcher lists that one kind changes are seen by the kinds after it in `STEPS`
+(for example, a RETIRE's log row shows the title and price from before the
+week's patches), and new ids follow `STEPS`, then seq. Each step's tables are
+written to the run's folder and read back, which keeps every step's plan short
+and lets a failed run restart from the last written step.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from estatelens.sources.schemas import SCHEMAS, STORED_TABLES
 from estatelens.sources.sinks import Outputs, materialize
 from estatelens.sources.tables import Tables, read_table, table_path
 
-STEPS = ("REGISTER", "CREATE", "PATCH", "REPRICE", "SAVE", "UNSAVE", "RETIRE", "ASK", "ANSWER",
+STEPS = ("REGISTER", "CREATE", "RETIRE", "PATCH", "REPRICE", "SAVE", "UNSAVE", "ASK", "ANSWER",
          "MARK_READ")
+# The id column of the rows each kind makes, and the table they go to.
+MADE = {"REGISTER": ("customers", "customer_id"), "CREATE": ("listings", "listing_id"),
+        "ASK": ("questions", "question_id")}
 APPENDED = {"new_notifications": "notifications", "new_listing_log": "listing_log",
             "new_price_log": "price_log"}
 
@@ -64,6 +70,21 @@ def _step(op: str, commands: DataFrame, t: dict[str, DataFrame]) -> ChangeSet:
     return ChangeSet(accepted, nxt, accepted.where(F.lit(False)))
 
 
+def _with_timeline(current: dict[str, DataFrame], made: dict[str, DataFrame],
+                   retired: DataFrame | None) -> dict[str, DataFrame]:
+    """The tables as the next step sees them: rows made by the log carry `_created_seq`."""
+    view = dict(current)
+    for table, frame in made.items():
+        key = MADE_KEYS[table]
+        view[table] = current[table].join(frame, key, "left")
+    if retired is not None:
+        view["listings"] = view["listings"].join(retired, "listing_id", "left")
+    return view
+
+
+MADE_KEYS = {table: key for table, key in MADE.values()}
+
+
 def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the whole request log to all tables; return (seq, op, accepted, reason) per request.
 
@@ -71,24 +92,42 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
     `<folder>/quarantine/<op>`.
     """
     out = Outputs(spark, "apply_command_log", folder)
-    commands = distinct_requests(read_table(spark, base_dir, "commands"))
-    commands = materialize(commands)
+    commands = materialize(distinct_requests(read_table(spark, base_dir, "commands")))
     current = {name: read_table(spark, base_dir, name) for name in STORED_TABLES}
+    made: dict[str, DataFrame] = {}
+    retired = None
     decisions = []
     for i, op in enumerate(STEPS):
-        result = _step(op, commands.where(F.col("op") == op), current)
+        view = _with_timeline(current, made, retired)
+        result = _step(op, commands.where(F.col("op") == op), view)
         step = os.path.join(out.folder, "steps", f"{i:02d}_{op.lower()}")
-        decided = materialize(result.decisions.select("seq", "accepted", "reason"))
-        decisions.append(decided.withColumn("op", F.lit(op)))
+        decided = materialize(result.decisions)
+        decisions.append(decided.select("seq", "accepted", "reason").withColumn("op", F.lit(op)))
         result.rejected.write.parquet(os.path.join(out.folder, "quarantine", op.lower()))
+        if op in MADE:
+            table, key = MADE[op]
+            made[table] = decided.where("accepted").select(key, F.col("seq").alias("_created_seq"))
         for name, frame in result.tables.items():
             target = APPENDED.get(name, name)
+            if op == "RETIRE" and target == "listings":
+                # Later steps judge retirement by seq; the flag is cleared at the end.
+                retired = decided.where("accepted").select(
+                    "listing_id", F.col("seq").alias("_retired_seq"))
+                continue
             table = current[target].unionByName(frame) if name in APPENDED else frame
             path = table_path(step, target)
             table.select(*SCHEMAS[target].fieldNames()).write.parquet(path)
             current[target] = read_table(spark, step, target)
+    final = dict(current)
+    if retired is not None:
+        gone = retired.select("listing_id", F.lit(True).alias("_gone"))
+        final["listings"] = current["listings"].join(gone, "listing_id", "left").withColumn(
+            "active", F.when(F.col("_gone"), F.lit(False)).otherwise(F.col("active"))
+        ).select(*SCHEMAS["listings"].fieldNames())
+        # Saves made before a listing's retirement are dropped with it; later ones were rejected.
+        final["saved_listings"] = current["saved_listings"].join(gone, "listing_id", "left_anti")
     for name in STORED_TABLES:
-        current[name].write.parquet(table_path(os.path.join(out.folder, "tables"), name))
+        final[name].write.parquet(table_path(os.path.join(out.folder, "tables"), name))
     unknown = commands.where(~F.col("op").isin(list(STEPS))).select(
         "seq", F.lit(False).alias("accepted"), F.lit("unknown_op").alias("reason"), "op"
     )
