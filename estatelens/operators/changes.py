@@ -841,24 +841,27 @@ SELECT c.seq, n.listing_id, c.reason IS NULL AS accepted, c.reason FROM c LEFT J
 CREATE_LISTINGS_SQL = _sql_create()
 
 
-def _sql_patch() -> str:
+def _sql_patch(audit: bool = False) -> str:
+    """Decisions per PATCH request, or with `audit` the changed-field rows they log."""
     q = _sql_parts()
     agent = f"TRY_CAST({q._sql_clean('agent_id')} AS BIGINT)"
     any_key = " OR ".join(q._sql_has(k) for k in PATCH_KEYS)
     given = " UNION ALL ".join(
-        f"SELECT seq, listing_id, '{f}' AS field, {i} AS ord, {_sql_new_key(f)} AS new_key "
+        f"SELECT seq, ts, listing_id, '{f}' AS field, {i} AS ord, {_sql_new_key(f)} AS new_key, "
+        f"CAST(NULL AS BIGINT[]) AS ids "
         f"FROM v WHERE {q._sql_has(f)}"
         for i, f in enumerate(LISTING_FIELDS)
     )
     stored = " UNION ALL ".join(
-        f"SELECT listing_id, '{f}' AS field, {_sql_old_key(f, 'l')} AS old_key FROM listings l"
+        f"SELECT listing_id, '{f}' AS field, {_sql_old_key(f, 'l')} AS old_key, "
+        f"CAST(NULL AS BIGINT[]) AS stored_ids FROM listings l"
         for f in LISTING_FIELDS
     )
     return f"""
 WITH r AS (SELECT DISTINCT ON (seq) * FROM commands WHERE op = 'PATCH'),
 fi AS (SELECT seq, reason AS fid_reason, feature_ids FROM ({q.FEATURE_ID_ITEMS_SQL}) WHERE op = 'PATCH'),
 c AS (
-  SELECT r.seq, r.listing_id, r.payload, fi.feature_ids,
+  SELECT r.seq, r.ts, r.listing_id, r.payload, fi.feature_ids,
          coalesce(
            CASE WHEN NOT ({any_key}) THEN 'empty' END,
            CASE WHEN l.listing_id IS NULL THEN 'listing:unknown' END,
@@ -873,17 +876,22 @@ c AS (
 v AS (SELECT * FROM c WHERE reason IS NULL),
 g AS ({given}
       UNION ALL
-      SELECT seq, listing_id, 'features', {len(LISTING_FIELDS)}, array_to_string(list_sort(feature_ids), ',')
+      SELECT seq, ts, listing_id, 'features', {len(LISTING_FIELDS)},
+             array_to_string(list_sort(feature_ids), ','), feature_ids
       FROM v WHERE {q._sql_has('feature_ids')}),
 s AS ({stored}
       UNION ALL
       SELECT l.listing_id, 'features',
              coalesce((SELECT array_to_string(list_sort(list(DISTINCT p.feature_id)), ',')
-                       FROM listing_features p WHERE p.listing_id = l.listing_id), '')
+                       FROM listing_features p WHERE p.listing_id = l.listing_id), ''),
+             coalesce((SELECT list_sort(list(DISTINCT p.feature_id))
+                       FROM listing_features p WHERE p.listing_id = l.listing_id), [])
       FROM listings l),
-o AS (SELECT g.*, lag(seq) OVER w AS prev_seq, lag(new_key) OVER w AS prev_key
+o AS (SELECT g.*, lag(seq) OVER w AS prev_seq, lag(new_key) OVER w AS prev_key, lag(ids) OVER w AS prev_ids
       FROM g WINDOW w AS (PARTITION BY listing_id, field ORDER BY seq)),
-ch AS (SELECT o.seq, o.field, o.ord,
+ch AS (SELECT o.seq, o.ts, o.listing_id, o.field, o.ord, o.new_key, o.ids,
+              CASE WHEN o.prev_seq IS NOT NULL THEN o.prev_key ELSE s.old_key END AS old_key,
+              CASE WHEN o.prev_seq IS NOT NULL THEN o.prev_ids ELSE s.stored_ids END AS old_ids,
               (CASE WHEN o.prev_seq IS NOT NULL THEN o.prev_key ELSE s.old_key END) IS DISTINCT FROM o.new_key
                 AS changed
        FROM o LEFT JOIN s ON s.listing_id = o.listing_id AND s.field = o.field),
@@ -892,10 +900,30 @@ d AS (SELECT c.seq, c.listing_id, coalesce(agg.changed_fields, []) AS fields,
              coalesce(c.reason, CASE WHEN len(coalesce(agg.changed_fields, [])) = 0 THEN 'no_change' END)
                AS reason
       FROM c LEFT JOIN agg ON agg.seq = c.seq)
-SELECT seq, listing_id, reason IS NULL AS accepted, reason,
-       CASE WHEN reason IS NULL THEN fields ELSE [] END AS changed_fields
-FROM d
+{_sql_patch_tail(audit)}
 """
 
 
+def _sql_names(ids: str) -> str:
+    return (f"coalesce((SELECT string_agg(f.feature_name, ', ' ORDER BY u.i) FROM "
+            f"(SELECT unnest({ids}) AS fid, generate_subscripts({ids}, 1) AS i) u "
+            f"JOIN features f ON f.feature_id = u.fid), '')")
+
+
+def _sql_patch_tail(audit: bool) -> str:
+    if not audit:
+        return """SELECT seq, listing_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN fields ELSE [] END AS changed_fields
+FROM d"""
+    return f"""SELECT seq, listing_id, field,
+       CASE field WHEN 'price' THEN 'PRICE_UPDATE' WHEN 'features' THEN 'FEATURE_UPDATE' ELSE 'UPDATE' END
+         AS action,
+       CASE WHEN field = 'features' THEN {_sql_names('list_sort(list_distinct(old_ids))')} ELSE old_key END
+         AS old_value,
+       CASE WHEN field = 'features' THEN {_sql_names('ids')} ELSE new_key END AS new_value,
+       ts AS changed_at
+FROM ch WHERE changed"""
+
+
 PATCH_LISTINGS_SQL = _sql_patch()
+PATCH_AUDIT_ROWS_SQL = _sql_patch(audit=True)

@@ -30,6 +30,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Remove checkpoint files of frames that are no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     conf.update(extra or {})
     for key, value in conf.items():

@@ -465,3 +465,4 @@ def stream_field_audit(spark: SparkSession, base_dir: str, source: str | None =
     run_available(audited.writeStream.format("parquet").option("path", dirs.path("field_audit")),
                   dirs.checkpoint)
     return spark.read.schema(audited.schema).parquet(dirs.path("field_audit"))
+STREAM_FIELD_AUDIT_SQL = listing_changes.PATCH_AUDIT_ROWS_SQL

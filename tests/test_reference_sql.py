@@ -96,6 +96,7 @@ CASES = {
     "field_audit": (jobs.field_audit, changes.FIELD_AUDIT_SQL),
     "create_listings": (jobs.create_listings, changes.CREATE_LISTINGS_SQL),
     "patch_listings": (jobs.patch_listings, changes.PATCH_LISTINGS_SQL),
+    "stream_field_audit": (streams.stream_field_audit, streams.STREAM_FIELD_AUDIT_SQL),
 }
 
 
