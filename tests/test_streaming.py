@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from compare import canon_rows
 from conftest import data_dir
 
 from estatelens.plans import jobs
@@ -12,6 +13,10 @@ from estatelens.sources.tables import read_table
 from estatelens.streaming import jobs as streams
 
 
+def same_rows(a, b) -> bool:
+    return canon_rows(a.collect()) == canon_rows(b.select(*a.columns).collect())
+
+
 def split_commands(spark, base, folder, parts=4):
     """Write the request log as several files in seq ranges, oldest first."""
     commands = read_table(spark, base, "commands")
@@ -43,7 +48,7 @@ def test_price_audit_survives_restart(spark):
         "seq", "listing_id", "old_price", "new_price", "change_pct")
     streamed = got.select("seq", "listing_id", "old_price", "new_price", "change_pct")
     assert streamed.count() == batch.count()
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert same_rows(streamed, batch)
 
 
 def test_intake_and_watch_list_over_micro_batches(spark):
@@ -59,11 +64,10 @@ def test_intake_and_watch_list_over_micro_batches(spark):
     intake = streams.stream_command_intake(spark, base, source=landing, max_files_per_trigger=1)
     batch = jobs.validate_commands(spark, base)
     assert intake.count() == batch.count()
-    assert intake.exceptAll(batch).count() == 0
+    assert same_rows(intake, batch)
     saved_stream = streams.stream_saved_listings(spark, base, source=landing, max_files_per_trigger=1)
     saved_whole = streams.stream_saved_listings(spark, base)
-    assert saved_stream.exceptAll(saved_whole).count() == 0
-    assert saved_whole.exceptAll(saved_stream).count() == 0
+    assert same_rows(saved_stream, saved_whole)
 
 
 def test_field_audit_stream_equals_batch_patch_log(spark):
@@ -76,4 +80,4 @@ def test_field_audit_stream_equals_batch_patch_log(spark):
     cs = changes.patch_listings(t.commands, t.listings, t.agents, t.features, t.listing_features,
                                 t.saved_listings, t.listing_log, t.price_log, t.notifications)
     batch = cs.tables["new_listing_log"].select("listing_id", "field", "action", "old_value", "new_value")
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert same_rows(streamed, batch)
