@@ -746,7 +746,7 @@ SELECT listing_id, unnest(ids) AS feature_id FROM w
 """
 
 
-# ---- Reference SQL (DuckDB) for the payload-driven change jobs.
+# ---- Check SQL (DuckDB) for the payload-driven change jobs.
 
 def _sql_parts():
     from estatelens.operators import quality as q

@@ -413,7 +413,7 @@ SELECT seq, reason IS NULL AS accepted, reason, feature_ids FROM ({FEATURE_ID_IT
 """
 
 
-# ---- Reference SQL for payload cleaning (DuckDB), built field by field in checking order.
+# ---- Check SQL for payload cleaning (DuckDB), built field by field in checking order.
 
 def _sql_clean(key: str) -> str:
     return f"nullif({_TRIM_SQL.format(x=f'payload[{chr(39)}{key}{chr(39)}]')}, '')"

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same files."""
+"""Compare a Spark result with DuckDB running check SQL over the same files."""
 
 from __future__ import annotations
 

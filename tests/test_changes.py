@@ -1,4 +1,4 @@
-"""Change jobs against a one-request-at-a-time reference written in plain Python."""
+"""Change jobs against a one-request-at-a-time version written in plain Python."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ def empty(spark, table):
     return frame(spark, table, [])
 
 
-def reprice_reference(prices: dict, active: dict, requests: list[dict]) -> dict:
+def reprice_one_by_one(prices: dict, active: dict, requests: list[dict]) -> dict:
     """seq → (accepted, reason, old_price), applying requests in seq order."""
     state = dict(prices)
     out = {}
@@ -45,7 +45,7 @@ def run_reprice(spark, stored, requests, price_log=None, saved=None):
     )
 
 
-def test_reprice_matches_sequential_reference(spark):
+def test_reprice_matches_one_by_one_version(spark):
     rng = random.Random(7)
     stored = [listing(i, 1000 * i, active=(i != 4)) for i in range(1, 6)]
     prices = {r["listing_id"]: r["price"] for r in stored}
@@ -57,7 +57,7 @@ def test_reprice_matches_sequential_reference(spark):
                                 new_price=price, note="n"))
     requests += requests[:5]  # re-sent copies
     rows = run_reprice(spark, stored, requests).decisions.collect()
-    want = reprice_reference(prices, active, [
+    want = reprice_one_by_one(prices, active, [
         {**r, "new_price": None if r.get("new_price") is None else Decimal(r["new_price"])} for r in requests
     ])
     got = {r["seq"]: (r["accepted"], r["reason"], r["old_price"]) for r in rows}

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same Parquet files."""
+"""Each query against its SQL check, run by DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 
@@ -101,6 +101,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, sf01, duck01):
+def test_matches_sql_check(name, spark, sf01, duck01):
     job, sql = CASES[name]
     assert_same(job(spark, sf01), duck01, sql)
