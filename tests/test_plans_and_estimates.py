@@ -6,6 +6,7 @@ import io
 import math
 from contextlib import redirect_stdout
 
+from compare import canon_rows
 from pyspark.sql import functions as F
 
 from estatelens.plans import jobs
@@ -41,7 +42,7 @@ def test_clustered_copy_prunes_by_district(spark, sf01, tmp_path):
     assert "PartitionFilters: [isnotnull(district" in text and "Ardere" in text
     assert "LessThanOrEqual(price,50000.00)" in text
     original = jobs.Tables(spark, sf01).listings.where((F.col("district") == "Ardere") & (F.col("price") <= 50000))
-    assert query.exceptAll(original).count() == 0 and original.exceptAll(query).count() == 0
+    assert canon_rows(query.collect()) == canon_rows(original.collect())
 
 
 def test_approx_headline_counts_within_five_percent(spark, sf01):
