@@ -96,11 +96,27 @@ def stream_notifications(spark: SparkSession, base_dir: str, source: str | None
 
 def stream_command_intake(spark: SparkSession, base_dir: str, source: str | None = None,
                           folder: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Validate the request stream; each seq once, however many copies arrive."""
+                          max_files_per_trigger: int | None = None,
+                          resend_window: str | None = None) -> DataFrame:
+    """Validate the request stream; each seq once, however many copies arrive.
+
+    By default every seq seen stays in the de-duplication state, which is
+    exact for copies arriving at any delay. With `resend_window` (for example
+    "7 days") the state keeps a seq only until the event-time watermark on
+    `ts` passes it by that window, which bounds the state for an endless
+    stream; a copy re-sent later than that is emitted again.
+    """
     dirs = StreamFolders(spark, "stream_command_intake", folder)
     commands = read_stream(spark, source or table_glob(base_dir, "commands"), "commands",
                            max_files_per_trigger)
+    if resend_window:
+        # Watermarks need a TIMESTAMP; the wall-clock ts is read in the session time zone.
+        commands = (
+            commands.withColumn("_event_time", F.col("ts").cast("timestamp"))
+            .withWatermark("_event_time", resend_window)
+            .dropDuplicatesWithinWatermark(["seq"])
+            .drop("_event_time")
+        )
     checked = quality.validate_commands(commands)
 
     def route(batch: DataFrame, batch_id: int) -> None:
