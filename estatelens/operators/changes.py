@@ -110,9 +110,14 @@ def listing_log_rows(rows: DataFrame, listing_log: DataFrame, order: list[str])
 
 
 def reprice_listings(commands: DataFrame, listings: DataFrame, saved_listings: DataFrame,
-                     price_log: DataFrame, listing_log: DataFrame,
-                     notifications: DataFrame) -> ChangeSet:
-    """Apply REPRICE requests in seq order, with both logs and watcher notifications."""
+                     price_log: DataFrame, listing_log: DataFrame, notifications: DataFrame,
+                     price_events: DataFrame | None = None) -> ChangeSet:
+    """Apply REPRICE requests in seq order, with both logs and watcher notifications.
+
+    `price_events` (seq, listing_id, new_price) are prices set by other kinds
+    of request in the same log; they take their place in each listing's price
+    sequence, so a REPRICE compares with the price they left.
+    """
     req = distinct_requests(commands, "REPRICE").select(
         "seq", "ts", "actor", "listing_id", "new_price", "note"
     )
@@ -126,9 +131,15 @@ def reprice_listings(commands: DataFrame, listings: DataFrame, saved_listings: D
         .when(~F.col("_listing_active"), F.lit("listing:retired"))
     )
     staged = req.withColumn("_base", base)
-    valid = previous_in_group(
-        staged.where(F.col("_base").isNull()), ["listing_id"], [F.col("seq").asc()], ["new_price"]
-    ).withColumn("old_price", F.coalesce(F.col("prev_new_price"), F.col("_stored")))
+    chain = staged.where(F.col("_base").isNull()).withColumn("_event", F.lit(False))
+    if price_events is not None:
+        chain = chain.unionByName(
+            price_events.select("seq", "listing_id", "new_price").withColumn("_event", F.lit(True)),
+            allowMissingColumns=True,
+        )
+    valid = previous_in_group(chain, ["listing_id"], [F.col("seq").asc()], ["new_price"]).where(
+        ~F.col("_event")
+    ).drop("_event").withColumn("old_price", F.coalesce(F.col("prev_new_price"), F.col("_stored")))
     valid = valid.withColumn(
         "reason", F.when(F.col("new_price") == F.col("old_price"), F.lit("no_change"))
     ).drop("prev_new_price", "prev_exists")
@@ -572,12 +583,18 @@ def patch_checks(commands: DataFrame, listings: DataFrame, agents: DataFrame,
 
 
 def patch_changes(valid: DataFrame, listings: DataFrame, listing_features: DataFrame,
-                  features: DataFrame) -> DataFrame:
+                  features: DataFrame, price_events: DataFrame | None = None) -> DataFrame:
     """One row per (valid request, given field) with the value it replaces and `_changed`."""
-    rows = field_rows(valid, with_features=True)
+    rows = field_rows(valid, with_features=True).withColumn("_event", F.lit(False))
+    if price_events is not None:
+        shown = number_text("new_price")
+        rows = rows.unionByName(price_events.select(
+            "seq", "listing_id", F.lit("price").alias("field"), F.col("new_price").cast("string").alias("_raw"),
+            shown.alias("_cmp"), shown.alias("_shown"), F.lit(True).alias("_event"),
+        ), allowMissingColumns=True)
     rows = previous_in_group(
         rows, ["listing_id", "field"], [F.col("seq").asc()], ["_cmp", "_shown", "_ids"]
-    )
+    ).where(~F.col("_event")).drop("_event")
     stored = stored_values(listings.join(valid.select("listing_id").distinct(), "listing_id", "left_semi"))
     stored_ids = stored_feature_ids(listing_features, valid)
     rows = rows.join(stored, ["listing_id", "field"], "left").join(stored_ids, "listing_id", "left")
@@ -608,19 +625,21 @@ def patch_changes(valid: DataFrame, listings: DataFrame, listing_features: DataF
 
 def patch_listings(commands: DataFrame, listings: DataFrame, agents: DataFrame,
                    features: DataFrame, listing_features: DataFrame, saved_listings: DataFrame,
-                   listing_log: DataFrame, price_log: DataFrame,
-                   notifications: DataFrame) -> ChangeSet:
+                   listing_log: DataFrame, price_log: DataFrame, notifications: DataFrame,
+                   price_events: DataFrame | None = None) -> ChangeSet:
     """Apply partial PATCH requests in seq order with field and price audits and fan-out.
 
     The checked requests and the per-field change rows feed every output, so
-    each is materialised once.
+    each is materialised once. `price_events` (seq, listing_id, new_price) are
+    prices set by other kinds of request in the same log; a patched price is
+    compared with the price they left.
     """
     checked = materialize(patch_checks(commands, listings, agents, features))
     valid = checked.where(F.col("_reason").isNull()).select(
         "seq", "ts", "actor", "note", "listing_id", "payload",
         F.col("_given_ids").alias("_feature_ids"),
     )
-    changes = materialize(patch_changes(valid, listings, listing_features, features))
+    changes = materialize(patch_changes(valid, listings, listing_features, features, price_events))
     per_request = changes.groupBy("seq").agg(
         F.transform(
             F.sort_array(F.collect_list(F.when(F.col("_changed"), F.struct("_order", "field")))),
@@ -927,3 +946,26 @@ FROM ch WHERE changed"""
 
 PATCH_LISTINGS_SQL = _sql_patch()
 PATCH_AUDIT_ROWS_SQL = _sql_patch(audit=True)
+
+
+# ---- Price events, for applying PATCH and REPRICE requests of one log together.
+
+
+def patch_price_events(commands: DataFrame, listings: DataFrame, agents: DataFrame,
+                       features: DataFrame) -> DataFrame:
+    """(seq, listing_id, new_price) of every valid PATCH request that gives a price.
+
+    A valid request leaves the price it gives, whether or not it changes it.
+    """
+    checked = patch_checks(commands, listings, agents, features)
+    return checked.where(F.col("_reason").isNull() & has_key("price")).select(
+        "seq", "listing_id", money_value(clean_text(payload_value("price"))).alias("new_price")
+    )
+
+
+def reprice_price_events(commands: DataFrame, listings: DataFrame) -> DataFrame:
+    """(seq, listing_id, new_price) of every REPRICE request that passes its price and listing checks."""
+    req = distinct_requests(commands, "REPRICE").select("seq", "listing_id", "new_price")
+    return listing_state(req, listings).where(
+        F.col("new_price").isNotNull() & (F.col("new_price") > 0) & F.col("_listing_active")
+    ).select("seq", "listing_id", "new_price")

@@ -5,12 +5,14 @@ the tables the previous one wrote. Within a kind, requests apply in seq order
 exactly. Across kinds, existence is judged at each request's seq: listings,
 customers and questions made by requests of the same log exist only for later
 requests, and a listing retired by the log is retired only for requests after
-its RETIRE. What the fixed order of `STEPS` still decides: field values and
-watcher lists that one kind changes are seen by the kinds after it in `STEPS`
-(for example, a RETIRE's log row shows the title and price from before the
-week's patches), and new ids follow `STEPS`, then seq. Each step's tables are
-written to the run's folder and read back, which keeps every step's plan short
-and lets a failed run restart from the last written step.
+its RETIRE. PATCH and REPRICE requests both set prices, so each sees the
+other's valid price events in seq order. What the fixed order of `STEPS` still
+decides: other field values and watcher lists that one kind changes are seen
+by the kinds after it in `STEPS` (for example, a RETIRE's log row shows the
+title and price from before the week's patches), and new ids follow `STEPS`,
+then seq. Each step's tables are written to the run's folder and read back,
+which keeps every step's plan short and lets a failed run restart from the
+last written step.
 """
 
 from __future__ import annotations
@@ -37,7 +39,8 @@ APPENDED = {"new_notifications": "notifications", "new_listing_log": "listing_lo
             "new_price_log": "price_log"}
 
 
-def _step(op: str, commands: DataFrame, t: dict[str, DataFrame]) -> ChangeSet:
+def _step(op: str, commands: DataFrame, t: dict[str, DataFrame],
+          price_events: DataFrame | None = None) -> ChangeSet:
     if op == "REGISTER":
         return customer_changes.register_customers(commands, t["customers"])
     if op == "CREATE":
@@ -46,10 +49,10 @@ def _step(op: str, commands: DataFrame, t: dict[str, DataFrame]) -> ChangeSet:
     if op == "PATCH":
         return changes.patch_listings(commands, t["listings"], t["agents"], t["features"],
                                       t["listing_features"], t["saved_listings"], t["listing_log"],
-                                      t["price_log"], t["notifications"])
+                                      t["price_log"], t["notifications"], price_events)
     if op == "REPRICE":
         return changes.reprice_listings(commands, t["listings"], t["saved_listings"], t["price_log"],
-                                        t["listing_log"], t["notifications"])
+                                        t["listing_log"], t["notifications"], price_events)
     if op == "SAVE":
         return customer_changes.save_listings(commands, t["customers"], t["listings"],
                                               t["saved_listings"], t["notifications"])
@@ -97,9 +100,22 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
     made: dict[str, DataFrame] = {}
     retired = None
     decisions = []
+    events: dict[str, DataFrame] = {}
+    before_patch = None
     for i, op in enumerate(STEPS):
         view = _with_timeline(current, made, retired)
-        result = _step(op, commands.where(F.col("op") == op), view)
+        if op == "PATCH":
+            # PATCH and REPRICE both set prices: each sees the other's price events by seq,
+            # and REPRICE starts from the prices as they were before the PATCH step.
+            before_patch = view["listings"]
+            events["PATCH"] = materialize(changes.patch_price_events(
+                commands.where(F.col("op") == "PATCH"), view["listings"], view["agents"], view["features"]))
+            events["REPRICE"] = materialize(changes.reprice_price_events(
+                commands.where(F.col("op") == "REPRICE"), view["listings"]))
+        if op == "REPRICE":
+            view["listings"] = before_patch
+        other = {"PATCH": "REPRICE", "REPRICE": "PATCH"}.get(op)
+        result = _step(op, commands.where(F.col("op") == op), view, events.get(other))
         step = os.path.join(out.folder, "steps", f"{i:02d}_{op.lower()}")
         decided = materialize(result.decisions)
         decisions.append(decided.select("seq", "accepted", "reason").withColumn("op", F.lit(op)))
@@ -109,6 +125,12 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
             made[table] = decided.where("accepted").select(key, F.col("seq").alias("_created_seq"))
         for name, frame in result.tables.items():
             target = APPENDED.get(name, name)
+            if op == "REPRICE" and target == "listings":
+                # The price of each listing is the one its last price event set, of either kind.
+                last = events["PATCH"].unionByName(events["REPRICE"]).groupBy("listing_id").agg(
+                    F.max_by("new_price", "seq").alias("_last"))
+                frame = current["listings"].join(last, "listing_id", "left").withColumn(
+                    "price", F.coalesce(F.col("_last"), F.col("price")))
             if op == "RETIRE" and target == "listings":
                 # Later steps judge retirement by seq; the flag is cleared at the end.
                 retired = decided.where("accepted").select(

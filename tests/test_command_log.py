@@ -46,6 +46,10 @@ def test_mixed_log_in_seq_order(spark):
             command(12, "ASK", customer_id=2, listing_id=3, payload={"question": "Balcony?"}),
             command(13, "ANSWER", question_id=1, payload={"answer": "Yes"}),
             command(14, "FLY", customer_id=1),
+            command(15, "REPRICE", listing_id=1, new_price=150),
+            command(16, "PATCH", listing_id=1, payload={"price": "170"}),
+            command(17, "REPRICE", listing_id=1, new_price=170),
+            command(18, "PATCH", listing_id=1, payload={"price": "150", "rooms": "2+1"}),
         ],
     })
     out = tempfile.mkdtemp(prefix="log-out-")
@@ -57,11 +61,18 @@ def test_mixed_log_in_seq_order(spark):
         7: ("REPRICE", True, None), 8: ("RETIRE", True, None), 9: ("REPRICE", False, "listing:retired"),
         10: ("SAVE", False, "listing:retired"), 11: ("ANSWER", False, "question:unknown"),
         12: ("ASK", True, None), 13: ("ANSWER", True, None), 14: ("FLY", False, "unknown_op"),
+        15: ("REPRICE", True, None), 16: ("PATCH", True, None), 17: ("REPRICE", False, "no_change"),
+        18: ("PATCH", True, None),
     }
     tables = os.path.join(out, "tables")
     listings = {r["listing_id"]: r for r in read_table(spark, tables, "listings").collect()}
     assert listings[2]["active"] is False and str(listings[2]["price"]) == "250.00"
     assert str(listings[3]["price"]) == "600.00"
+    assert str(listings[1]["price"]) == "150.00"
+    prices = [(str(r["old_price"]), str(r["new_price"]))
+              for r in read_table(spark, tables, "price_log").orderBy("changed_at").collect()
+              if r["listing_id"] == 1]
+    assert prices == [("100.00", "150.00"), ("150.00", "170.00"), ("170.00", "150.00")]
     saved = {(r["customer_id"], r["listing_id"]) for r in read_table(spark, tables, "saved_listings").collect()}
     assert saved == {(1, 1)}
     answered = read_table(spark, tables, "questions").collect()
