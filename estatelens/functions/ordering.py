@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.session import checkpoint_root, shuffle_partitions
+from estatelens.session import checkpoint_root
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
@@ -26,11 +26,12 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = shuffle_partitions(spark)
     if materialize_input:
         df = df.checkpoint(eager=True)
     numbered = (
-        df.repartitionByRange(parts, *order)
+        # No fixed partition count: adaptive execution may merge neighbouring ranges, which keeps
+        # them in order, and the numbered rows are checkpointed before they are counted.
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
