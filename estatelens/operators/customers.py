@@ -238,8 +238,11 @@ FROM customers c
 """
 
 
-def _ordered_structs(df: DataFrame, key: str, fields: list[str], name: str) -> DataFrame:
-    """Per key: the rows' fields as structs in position order."""
+def _ordered_structs(df: DataFrame, key: str, fields: list[str], name: str,
+                     limit: int | None = None) -> DataFrame:
+    """Per key: the rows' fields as structs in position order (the first `limit`, if given)."""
+    if limit is not None:
+        df = df.where(F.col("position") <= limit)
     return df.groupBy(key).agg(
         F.transform(
             F.sort_array(F.collect_list(F.struct("position", *fields))),
@@ -250,8 +253,13 @@ def _ordered_structs(df: DataFrame, key: str, fields: list[str], name: str) -> D
 
 def customer_dashboard(customers: DataFrame, saved_listings: DataFrame, listings: DataFrame,
                        agents: DataFrame, questions: DataFrame, notifications: DataFrame,
-                       inbox_k: int = 50) -> DataFrame:
-    """One nested record per customer: profile, saved ids and listings, questions, inbox."""
+                       inbox_k: int = 50, array_limit: int | None = None) -> DataFrame:
+    """One nested record per customer: profile, saved ids and listings, questions, inbox.
+
+    By default the saved listings and questions arrays hold every row. A page
+    that shows only the first few can pass `array_limit` to bound them, so a
+    customer with a very long history does not build a huge record.
+    """
     saved_fields = ["listing_id", "title", "price", "district", "agent_name", "saved_at"]
     question_fields = ["question_id", "listing_id", "title", "question", "status", "asked_at"]
     inbox_fields = ["notification_id", "listing_id", "title", "kind", "message", "is_read", "created_at"]
@@ -259,11 +267,11 @@ def customer_dashboard(customers: DataFrame, saved_listings: DataFrame, listings
         (saved_listing_ids(saved_listings).withColumnRenamed("listing_ids", "saved_ids"),
          "saved_ids", "array<bigint>"),
         (_ordered_structs(saved_listing_details(saved_listings, listings, agents), "customer_id",
-                          saved_fields, "saved"),
+                          saved_fields, "saved", array_limit),
          "saved", "array<struct<listing_id:bigint,title:string,price:decimal(18,2),district:string,"
                   "agent_name:string,saved_at:timestamp_ntz>>"),
         (_ordered_structs(customer_questions(questions, listings), "customer_id",
-                          question_fields, "questions"),
+                          question_fields, "questions", array_limit),
          "questions", "array<struct<question_id:bigint,listing_id:bigint,title:string,question:string,"
                       "status:string,asked_at:timestamp_ntz>>"),
         (_ordered_structs(notification_inbox(notifications, listings, inbox_k), "customer_id",

@@ -352,8 +352,13 @@ WHERE k.email IS NOT NULL
 """
 
 
-def formatted_report(listings: DataFrame, agents: DataFrame) -> DataFrame:
-    """Active listings made display-ready: label, grouped price, placeholders, initials."""
+def formatted_report(listings: DataFrame, agents: DataFrame, grouping: str = "en") -> DataFrame:
+    """Active listings made display-ready: label, grouped price, placeholders, initials.
+
+    `grouping` "en" writes 1,234,568; "tr" writes the Turkish form 1.234.568.
+    """
+    if grouping not in ("en", "tr"):
+        raise ValueError("grouping must be 'en' or 'tr'")
     found = with_agent(active_listings(listings), agents, "agent_name")
     pieces = F.filter(F.split(F.col("agent_name"), " "), lambda p: p != "")
     letters = F.array_join(F.transform(pieces, lambda p: F.substring(p, 1, 1)), "")
@@ -361,13 +366,19 @@ def formatted_report(listings: DataFrame, agents: DataFrame) -> DataFrame:
     return found.select(
         "listing_id",
         F.concat(F.lit("#"), F.col("listing_id").cast("string"), F.lit(" · "), F.col("title")).alias("label"),
-        F.format_number(F.bround(F.col("price"), 0), 0).alias("price_text"),
+        price_text(F.col("price"), grouping).alias("price_text"),
         F.coalesce(F.col("district"), F.lit("-")).alias("district_text"),
         F.coalesce(F.col("rooms"), F.lit("-")).alias("rooms_text"),
         F.when(initials == "", F.lit("NE")).otherwise(initials).alias("initials"),
     )
 
 
+def price_text(price: Column, grouping: str = "en") -> Column:
+    """A price as a whole number, halves to even, digits grouped by threes."""
+    text = F.format_number(F.bround(price, 0), 0)
+    return F.translate(text, ",.", ".,") if grouping == "tr" else text
+
+
 FORMATTED_REPORT_SQL = """
 SELECT l.listing_id, '#' || CAST(l.listing_id AS VARCHAR) || ' · ' || l.title AS label,
        format('{:,}', CAST(round_even(l.price, 0) AS HUGEINT)) AS price_text,

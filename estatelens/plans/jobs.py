@@ -119,10 +119,10 @@ def customer_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.customer_lookup(emails, t.customers)
 
 
-def formatted_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def formatted_report(spark: SparkSession, base_dir: str, grouping="en") -> DataFrame:
     """Active listings made display-ready: label, grouped price, placeholders, initials."""
     t = Tables(spark, base_dir)
-    return search.formatted_report(t.listings, t.agents)
+    return search.formatted_report(t.listings, t.agents, grouping)
 
 
 def agent_portfolios(spark: SparkSession, base_dir: str, include_inactive=False) -> DataFrame:
@@ -284,11 +284,12 @@ def customer_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def customer_dashboard(spark: SparkSession, base_dir: str, inbox_k=50) -> DataFrame:
+def customer_dashboard(spark: SparkSession, base_dir: str, inbox_k=50, array_limit=None) -> DataFrame:
     """One nested record per customer: profile, saved ids and listings, questions, inbox."""
     t = Tables(spark, base_dir)
     return customers.customer_dashboard(
-        t.customers, t.saved_listings, t.listings, t.agents, t.questions, t.notifications, inbox_k
+        t.customers, t.saved_listings, t.listings, t.agents, t.questions, t.notifications, inbox_k,
+        array_limit,
     )
 
 
