@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from estatelens.sources.schemas import MONEY
 
 # Unicode white space at either end of a text, as Python's str.strip() removes it.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
@@ -44,15 +43,6 @@ def parse_integer(text) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def parse_money(text) -> Column:
-    """DECIMAL(18,2) value of finite decimal text, rounded half up; null otherwise."""
-    text = col_(text)
-    return F.when(
-        text.rlike(DECIMAL_TEXT),
-        text.try_cast("decimal(38,10)").try_cast(MONEY),
-    )
-
-
 def unit_price(price, area, exact: bool = False) -> Column:
     """Price per square metre; null when the area is null or not positive.
 
