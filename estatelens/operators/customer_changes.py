@@ -333,3 +333,26 @@ a AS (SELECT seq, (SELECT coalesce(max(customer_id), 0) FROM customers)
 SELECT d.seq, a.customer_id, d.customer_name, d.email, d.reason IS NULL AS accepted, d.reason
 FROM d LEFT JOIN a ON a.seq = d.seq
 """
+
+
+def watch_lists_after(saved_listings: DataFrame, saves: DataFrame, unsaves: DataFrame) -> DataFrame:
+    """The watch lists after accepted SAVE and UNSAVE requests interleaved in seq order.
+
+    saves: (seq, ts, customer_id, listing_id) of accepted SAVE requests;
+    unsaves: (seq, customer_id, listing_id). Per pair, the last UNSAVE ends
+    any earlier presence; the pair is present if a SAVE follows it (since that
+    SAVE's ts), or, with no UNSAVE, if it was stored (since its stored time) or
+    saved. Aggregates per pair replace a per-pair ordered scan.
+    """
+    pair = ["customer_id", "listing_id"]
+    last_unsave = unsaves.where(F.col("customer_id").isNotNull() & F.col("listing_id").isNotNull()) \
+        .groupBy(*pair).agg(F.max("seq").alias("_unsaved"))
+    stored = saved_listings.groupBy(*pair).agg(F.min("saved_at").alias("_stored_at"))
+    later = saves.join(last_unsave, pair, "left").where(
+        F.col("_unsaved").isNull() | (F.col("seq") > F.col("_unsaved"))
+    ).groupBy(*pair).agg(F.min_by("ts", "seq").alias("_saved_at"))
+    pairs = stored.select(*pair).unionByName(later.select(*pair)).distinct()
+    joined = pairs.join(stored, pair, "left").join(last_unsave, pair, "left").join(later, pair, "left")
+    saved_at = F.when(F.col("_unsaved").isNull() & F.col("_stored_at").isNotNull(), F.col("_stored_at")) \
+        .otherwise(F.col("_saved_at"))
+    return joined.select(*pair, saved_at.alias("saved_at")).where(F.col("saved_at").isNotNull())

@@ -6,7 +6,8 @@ exactly. Across kinds, existence is judged at each request's seq: listings,
 customers and questions made by requests of the same log exist only for later
 requests, and a listing retired by the log is retired only for requests after
 its RETIRE. PATCH and REPRICE requests both set prices, so each sees the
-other's valid price events in seq order. What the fixed order of `STEPS` still
+other's valid price events in seq order, and SAVE and UNSAVE requests
+interleave by seq in the final watch lists. What the fixed order of `STEPS` still
 decides: other field values and watcher lists that one kind changes are seen
 by the kinds after it in `STEPS` (for example, a RETIRE's log row shows the
 title and price from before the week's patches), and new ids follow `STEPS`,
@@ -40,7 +41,8 @@ APPENDED = {"new_notifications": "notifications", "new_listing_log": "listing_lo
 
 
 def _step(op: str, commands: DataFrame, t: dict[str, DataFrame],
-          price_events: DataFrame | None = None) -> ChangeSet:
+          price_events: DataFrame | None = None, saves: DataFrame | None = None,
+          stored_saves: DataFrame | None = None) -> ChangeSet:
     if op == "REGISTER":
         return customer_changes.register_customers(commands, t["customers"])
     if op == "CREATE":
@@ -68,6 +70,9 @@ def _step(op: str, commands: DataFrame, t: dict[str, DataFrame],
     )
     if op == "UNSAVE":
         nxt = {"saved_listings": customer_changes.unsave_listings(commands, t["saved_listings"])}
+        if saves is not None:
+            nxt = {"saved_listings": customer_changes.watch_lists_after(
+                stored_saves, saves, distinct_requests(commands, op))}
     else:
         nxt = {"notifications": customer_changes.mark_notifications_read(commands, t["notifications"])}
     return ChangeSet(accepted, nxt, accepted.where(F.lit(False)))
@@ -102,6 +107,7 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
     decisions = []
     events: dict[str, DataFrame] = {}
     before_patch = None
+    accepted_saves = stored_saves = None
     for i, op in enumerate(STEPS):
         view = _with_timeline(current, made, retired)
         if op == "PATCH":
@@ -115,11 +121,18 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
         if op == "REPRICE":
             view["listings"] = before_patch
         other = {"PATCH": "REPRICE", "REPRICE": "PATCH"}.get(op)
-        result = _step(op, commands.where(F.col("op") == op), view, events.get(other))
+        if op == "SAVE":
+            stored_saves = view["saved_listings"]
+        result = _step(op, commands.where(F.col("op") == op), view, events.get(other),
+                       accepted_saves, stored_saves)
         step = os.path.join(out.folder, "steps", f"{i:02d}_{op.lower()}")
         decided = materialize(result.decisions)
         decisions.append(decided.select("seq", "accepted", "reason").withColumn("op", F.lit(op)))
         result.rejected.write.parquet(os.path.join(out.folder, "quarantine", op.lower()))
+        if op == "SAVE":
+            # UNSAVE interleaves with these by seq; it rebuilds the watch lists from both.
+            accepted_saves = decided.where("accepted").join(
+                commands.select("seq", "ts"), "seq").select("seq", "ts", "customer_id", "listing_id")
         if op in MADE:
             table, key = MADE[op]
             made[table] = decided.where("accepted").select(key, F.col("seq").alias("_created_seq"))

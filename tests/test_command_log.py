@@ -50,6 +50,10 @@ def test_mixed_log_in_seq_order(spark):
             command(16, "PATCH", listing_id=1, payload={"price": "170"}),
             command(17, "REPRICE", listing_id=1, new_price=170),
             command(18, "PATCH", listing_id=1, payload={"price": "150", "rooms": "2+1"}),
+            command(19, "UNSAVE", customer_id=1, listing_id=1),
+            command(20, "SAVE", customer_id=1, listing_id=1),
+            command(21, "SAVE", customer_id=2, listing_id=3),
+            command(22, "UNSAVE", customer_id=2, listing_id=3),
         ],
     })
     out = tempfile.mkdtemp(prefix="log-out-")
@@ -62,7 +66,8 @@ def test_mixed_log_in_seq_order(spark):
         10: ("SAVE", False, "listing:retired"), 11: ("ANSWER", False, "question:unknown"),
         12: ("ASK", True, None), 13: ("ANSWER", True, None), 14: ("FLY", False, "unknown_op"),
         15: ("REPRICE", True, None), 16: ("PATCH", True, None), 17: ("REPRICE", False, "no_change"),
-        18: ("PATCH", True, None),
+        18: ("PATCH", True, None), 19: ("UNSAVE", True, None), 20: ("SAVE", True, None),
+        21: ("SAVE", True, None), 22: ("UNSAVE", True, None),
     }
     tables = os.path.join(out, "tables")
     listings = {r["listing_id"]: r for r in read_table(spark, tables, "listings").collect()}
@@ -73,7 +78,9 @@ def test_mixed_log_in_seq_order(spark):
               for r in read_table(spark, tables, "price_log").orderBy("changed_at").collect()
               if r["listing_id"] == 1]
     assert prices == [("100.00", "150.00"), ("150.00", "170.00"), ("170.00", "150.00")]
-    saved = {(r["customer_id"], r["listing_id"]) for r in read_table(spark, tables, "saved_listings").collect()}
-    assert saved == {(1, 1)}
+    saved = {(r["customer_id"], r["listing_id"]): r["saved_at"]
+             for r in read_table(spark, tables, "saved_listings").collect()}
+    # Unsaved at 19 and saved again at 20; saved at 21 and unsaved at 22.
+    assert saved == {(1, 1): ts(20)}
     answered = read_table(spark, tables, "questions").collect()
     assert [(q["question_id"], q["status"], q["answer"]) for q in answered] == [(1, "ANSWERED", "Yes")]
