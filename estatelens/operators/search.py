@@ -65,8 +65,8 @@ def top_k(df: DataFrame, order: list[Column], limit: int | None, name: str = "po
     """The first `limit` rows in `order`, numbered from 1; all rows when limit is None."""
     if limit is None:
         return global_position(df, order, name).withColumn(name, F.col(name).cast(position_type))
-    if limit < 0:
-        raise ValueError("limit must not be negative")
+    if limit < 1:
+        raise ValueError("limit must be at least 1, or None for all rows")
     page = df.orderBy(*order).limit(limit)
     # At most `limit` rows reach this window.
     return page.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(position_type))
