@@ -58,6 +58,30 @@ def watcher_pairs(saved_listings: DataFrame) -> DataFrame:
     return saved_listings.select("customer_id", "listing_id").dropDuplicates(["customer_id", "listing_id"])
 
 
+def watchers_at(rows: DataFrame, saved_listings: DataFrame) -> DataFrame:
+    """Each row (with seq and listing_id) once per customer watching its listing.
+
+    Watch lists that carry episodes (`_from_seq`, `_to_seq`: saved after the
+    first, removed at the second) give the watchers at the row's seq; plain
+    watch lists give the current watchers.
+    """
+    if "_from_seq" not in saved_listings.columns:
+        return rows.join(watcher_pairs(saved_listings), "listing_id", "inner")
+    episodes = saved_listings.select("customer_id", "listing_id", "_from_seq", "_to_seq")
+    during = (F.col("_from_seq").isNull() | (F.col("_from_seq") < F.col("seq"))) & (
+        F.col("_to_seq").isNull() | (F.col("seq") < F.col("_to_seq")))
+    return rows.join(episodes, "listing_id", "inner").where(during).drop("_from_seq", "_to_seq")
+
+
+def with_watcher_counts(rows: DataFrame, saved_listings: DataFrame) -> DataFrame:
+    """Add `_watchers`: how many customers watch the row's listing (at its seq, with episodes)."""
+    if "_from_seq" not in saved_listings.columns:
+        return rows.join(watcher_counts(saved_listings), "listing_id", "left")
+    counts = watchers_at(rows.select("seq", "listing_id"), saved_listings).groupBy("seq").agg(
+        F.count(F.lit(1)).alias("_watchers"))
+    return rows.join(counts, "seq", "left")
+
+
 def with_feature_names(df: DataFrame, key: str, ids: str, features: DataFrame,
                        by_id: bool, name: str) -> DataFrame:
     """Add `name`: the names of the row's feature ids joined by ', ' ('' when none).
@@ -91,7 +115,7 @@ def fan_out(changes: DataFrame, saved_listings: DataFrame, notifications: DataFr
     changes: seq, listing_id, field, old_value, new_value, ts, and `_order`
     (the field's position inside its request).
     """
-    rows = changes.join(watcher_pairs(saved_listings), "listing_id", "inner").select(
+    rows = watchers_at(changes, saved_listings).select(
         "seq", "_order", "customer_id", "listing_id", F.lit("CHANGED").alias("kind"),
         F.lit("A saved listing changed").alias("subject"),
         change_message("listing_id", F.col("field"), F.col("old_value"), F.col("new_value")).alias("message"),
@@ -147,9 +171,9 @@ def reprice_listings(commands: DataFrame, listings: DataFrame, saved_listings: D
         "old_price", F.when(F.col("reason") == "listing:retired", F.col("_stored"))
     )
     checked = valid.unionByName(invalid).withColumn("accepted", F.col("reason").isNull())
-    accepted = assign_next_ids(
+    accepted = with_watcher_counts(assign_next_ids(
         checked.where("accepted"), [F.col("seq").asc()], price_log, "log_id", "log_id"
-    ).join(watcher_counts(saved_listings), "listing_id", "left")
+    ), saved_listings)
     accepted = accepted.withColumn("change_pct", change_pct(F.col("old_price"), F.col("new_price")))
     decisions = checked.join(
         accepted.select("seq", "log_id", "change_pct", "_watchers"), "seq", "left"
@@ -197,7 +221,7 @@ def retire_listings(commands: DataFrame, listings: DataFrame, saved_listings: Da
             ~F.col("_listing_active") | (F.col("seq") != F.col("_first")), F.lit("listing:retired")
         ),
     ).withColumn("accepted", F.col("reason").isNull())
-    accepted = checked.where("accepted").join(watcher_counts(saved_listings), "listing_id", "left")
+    accepted = with_watcher_counts(checked.where("accepted"), saved_listings)
     decisions = checked.join(accepted.select("seq", "_watchers"), "seq", "left").select(
         "seq", "listing_id", "accepted", "reason",
         F.coalesce(F.col("_watchers"), F.lit(0)).cast("bigint").alias("watchers"),
@@ -207,7 +231,7 @@ def retire_listings(commands: DataFrame, listings: DataFrame, saved_listings: Da
         "active", F.when(F.col("_retired"), F.lit(False)).otherwise(F.col("active"))
     ).select(*SCHEMAS["listings"].fieldNames())
     told = new_notifications(
-        accepted.join(watcher_pairs(saved_listings), "listing_id", "inner").select(
+        watchers_at(accepted, saved_listings).select(
             "seq", "customer_id", "listing_id", F.lit("REMOVED").alias("kind"),
             F.lit("A saved listing was removed").alias("subject"),
             F.format_string("Listing #%d is no longer available.", "listing_id").alias("message"),

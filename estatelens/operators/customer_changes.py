@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.expressions import clean_text, strip
@@ -356,3 +356,28 @@ def watch_lists_after(saved_listings: DataFrame, saves: DataFrame, unsaves: Data
     saved_at = F.when(F.col("_unsaved").isNull() & F.col("_stored_at").isNotNull(), F.col("_stored_at")) \
         .otherwise(F.col("_saved_at"))
     return joined.select(*pair, saved_at.alias("saved_at")).where(F.col("saved_at").isNotNull())
+
+
+def watch_episodes(saved_listings: DataFrame, saves: DataFrame, unsaves: DataFrame) -> DataFrame:
+    """Watch-list episodes: (customer_id, listing_id, saved_at, _from_seq, _to_seq).
+
+    A pair watches its listing for requests after `_from_seq` (null: since
+    before the log) and before `_to_seq` (null: to the end). A SAVE starts an
+    episode only when the pair is not watching; an UNSAVE ends one. Each pair
+    has only a few requests, so ordering them per pair is cheap.
+    """
+    pair = ["customer_id", "listing_id"]
+    stored = saved_listings.groupBy(*pair).agg(F.min("saved_at").alias("_stored_at"))
+    events = saves.select(*pair, "seq", "ts", F.lit(True).alias("_on")).unionByName(
+        unsaves.where(F.col("customer_id").isNotNull() & F.col("listing_id").isNotNull())
+        .select(*pair, "seq", F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(False).alias("_on"))
+    ).join(stored, pair, "left")
+    by_seq = Window.partitionBy(*pair).orderBy("seq")
+    flips = events.withColumn(
+        "_before", F.coalesce(F.lag("_on").over(by_seq), F.col("_stored_at").isNotNull())
+    ).where(F.col("_on") != F.col("_before")).select(*pair, "seq", "ts", "_on")
+    bounds = flips.unionByName(stored.select(
+        *pair, F.lit(None).cast("bigint").alias("seq"), F.col("_stored_at").alias("ts"), F.lit(True).alias("_on")))
+    ordered = Window.partitionBy(*pair).orderBy(F.col("seq").asc_nulls_first())
+    return bounds.withColumn("_to_seq", F.lead("seq").over(ordered)).where("_on").select(
+        *pair, F.col("ts").alias("saved_at"), F.col("seq").alias("_from_seq"), "_to_seq")

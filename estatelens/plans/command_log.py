@@ -6,12 +6,13 @@ exactly. Across kinds, existence is judged at each request's seq: listings,
 customers and questions made by requests of the same log exist only for later
 requests, and a listing retired by the log is retired only for requests after
 its RETIRE. PATCH and REPRICE requests both set prices, so each sees the
-other's valid price events in seq order, and SAVE and UNSAVE requests
-interleave by seq in the final watch lists. What the fixed order of `STEPS` still
-decides: other field values and watcher lists that one kind changes are seen
-by the kinds after it in `STEPS` (for example, a RETIRE's log row shows the
-title and price from before the week's patches), and new ids follow `STEPS`,
-then seq. Each step's tables are written to the run's folder and read back,
+other's valid price events in seq order. SAVE and UNSAVE requests interleave
+by seq in the final watch lists, and the notifications and watcher counts of
+RETIRE, PATCH and REPRICE requests go to the customers watching at their seq.
+What the fixed order of `STEPS` still decides: other field values that one
+kind changes are seen by the kinds after it in `STEPS` (for example, a
+RETIRE's log row shows the title and price from before the week's patches),
+and new ids follow `STEPS`, then seq. Each step's tables are written to the run's folder and read back,
 which keeps every step's plan short and lets a failed run restart from the
 last written step.
 """
@@ -31,7 +32,7 @@ from estatelens.sources.schemas import SCHEMAS, STORED_TABLES
 from estatelens.sources.sinks import Outputs, materialize
 from estatelens.sources.tables import Tables, read_table, table_path
 
-STEPS = ("REGISTER", "CREATE", "RETIRE", "PATCH", "REPRICE", "SAVE", "UNSAVE", "ASK", "ANSWER",
+STEPS = ("REGISTER", "CREATE", "SAVE", "UNSAVE", "RETIRE", "PATCH", "REPRICE", "ASK", "ANSWER",
          "MARK_READ")
 # The id column of the rows each kind makes, and the table they go to.
 MADE = {"REGISTER": ("customers", "customer_id"), "CREATE": ("listings", "listing_id"),
@@ -107,9 +108,22 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
     decisions = []
     events: dict[str, DataFrame] = {}
     before_patch = None
-    accepted_saves = stored_saves = None
+    accepted_saves = stored_saves = episodes = None
     for i, op in enumerate(STEPS):
-        view = _with_timeline(current, made, retired)
+        if op == "SAVE":
+            # Retirement decides whether later requests may still name a listing, and it
+            # depends on no watch list, so it is decided before the watch lists are built.
+            early = _with_timeline(current, made, None)
+            retire = changes.retire_listings(
+                commands.where(F.col("op") == "RETIRE"), early["listings"], early["saved_listings"],
+                early["listing_log"], early["notifications"])
+            retired = materialize(retire.decisions.where("accepted").select(
+                "listing_id", F.col("seq").alias("_retired_seq")))
+        # A RETIRE is judged against earlier retirements, which the step itself works out.
+        view = _with_timeline(current, made, None if op == "RETIRE" else retired)
+        if episodes is not None:
+            # Change notifications and watcher counts go to the customers watching at each seq.
+            view["saved_listings"] = episodes
         if op == "PATCH":
             # PATCH and REPRICE both set prices: each sees the other's price events by seq,
             # and REPRICE starts from the prices as they were before the PATCH step.
@@ -133,6 +147,9 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
             # UNSAVE interleaves with these by seq; it rebuilds the watch lists from both.
             accepted_saves = decided.where("accepted").join(
                 commands.select("seq", "ts"), "seq").select("seq", "ts", "customer_id", "listing_id")
+        if op == "UNSAVE":
+            episodes = materialize(customer_changes.watch_episodes(
+                stored_saves, accepted_saves, distinct_requests(commands, "UNSAVE")))
         if op in MADE:
             table, key = MADE[op]
             made[table] = decided.where("accepted").select(key, F.col("seq").alias("_created_seq"))
@@ -144,6 +161,8 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
                     F.max_by("new_price", "seq").alias("_last"))
                 frame = current["listings"].join(last, "listing_id", "left").withColumn(
                     "price", F.coalesce(F.col("_last"), F.col("price")))
+            if op == "RETIRE" and target == "saved_listings":
+                continue
             if op == "RETIRE" and target == "listings":
                 # Later steps judge retirement by seq; the flag is cleared at the end.
                 retired = decided.where("accepted").select(

@@ -53,7 +53,9 @@ def test_mixed_log_in_seq_order(spark):
             command(19, "UNSAVE", customer_id=1, listing_id=1),
             command(20, "SAVE", customer_id=1, listing_id=1),
             command(21, "SAVE", customer_id=2, listing_id=3),
-            command(22, "UNSAVE", customer_id=2, listing_id=3),
+            command(22, "REPRICE", listing_id=3, new_price=650),
+            command(23, "UNSAVE", customer_id=2, listing_id=3),
+            command(24, "REPRICE", listing_id=3, new_price=700),
         ],
     })
     out = tempfile.mkdtemp(prefix="log-out-")
@@ -67,12 +69,13 @@ def test_mixed_log_in_seq_order(spark):
         12: ("ASK", True, None), 13: ("ANSWER", True, None), 14: ("FLY", False, "unknown_op"),
         15: ("REPRICE", True, None), 16: ("PATCH", True, None), 17: ("REPRICE", False, "no_change"),
         18: ("PATCH", True, None), 19: ("UNSAVE", True, None), 20: ("SAVE", True, None),
-        21: ("SAVE", True, None), 22: ("UNSAVE", True, None),
+        21: ("SAVE", True, None), 22: ("REPRICE", True, None), 23: ("UNSAVE", True, None),
+        24: ("REPRICE", True, None),
     }
     tables = os.path.join(out, "tables")
     listings = {r["listing_id"]: r for r in read_table(spark, tables, "listings").collect()}
     assert listings[2]["active"] is False and str(listings[2]["price"]) == "250.00"
-    assert str(listings[3]["price"]) == "600.00"
+    assert str(listings[3]["price"]) == "700.00"
     assert str(listings[1]["price"]) == "150.00"
     prices = [(str(r["old_price"]), str(r["new_price"]))
               for r in read_table(spark, tables, "price_log").orderBy("changed_at").collect()
@@ -80,7 +83,14 @@ def test_mixed_log_in_seq_order(spark):
     assert prices == [("100.00", "150.00"), ("150.00", "170.00"), ("170.00", "150.00")]
     saved = {(r["customer_id"], r["listing_id"]): r["saved_at"]
              for r in read_table(spark, tables, "saved_listings").collect()}
-    # Unsaved at 19 and saved again at 20; saved at 21 and unsaved at 22.
+    # Unsaved at 19 and saved again at 20; saved at 21 and unsaved at 23.
     assert saved == {(1, 1): ts(20)}
+    notes = read_table(spark, tables, "notifications").collect()
+    changed = sorted((n["customer_id"], n["listing_id"], n["created_at"]) for n in notes if n["kind"] == "CHANGED")
+    # Watchers at each change: customer 2 watched listing 2 from seq 3 and listing 3 from 21 to 23;
+    # customer 1 watched listing 1 until its UNSAVE at 19.
+    assert changed == sorted([(2, 2, ts(7)), (1, 1, ts(15)), (1, 1, ts(16)), (1, 1, ts(18)), (2, 3, ts(22))])
+    removed = [(n["customer_id"], n["listing_id"]) for n in notes if n["kind"] == "REMOVED"]
+    assert removed == [(2, 2)]
     answered = read_table(spark, tables, "questions").collect()
     assert [(q["question_id"], q["status"], q["answer"]) for q in answered] == [(1, "ANSWERED", "Yes")]
