@@ -251,3 +251,19 @@ def test_create_assigns_ids_and_logs(spark):
            for r in cs.tables["new_listing_log"].orderBy("log_id").collect()]
     assert log == [(1, 1010, "CREATE", "New flat | 25000 TL"), (2, 1010, "FEATURE_UPDATE", "F1, F34, F78"),
                    (3, 1011, "CREATE", "New flat | 25000 TL")]
+
+
+def test_watch_episodes_and_final_lists(spark):
+    stored = frame(spark, "saved_listings", [{"customer_id": 1, "listing_id": 5, "saved_at": ts(0)}])
+    saves = spark.createDataFrame(
+        [(3, ts(3), 1, 5), (6, ts(6), 1, 5), (7, ts(7), 1, 5), (4, ts(4), 2, 5)],
+        "seq bigint, ts timestamp_ntz, customer_id bigint, listing_id bigint")
+    unsaves = frame(spark, "commands", [command(5, "UNSAVE", customer_id=1, listing_id=5),
+                                        command(8, "UNSAVE", customer_id=2, listing_id=5)])
+    episodes = {(r["customer_id"], r["_from_seq"], r["_to_seq"], r["saved_at"])
+                for r in customer_changes.watch_episodes(stored, saves, unsaves).collect()}
+    # Customer 1: stored until the UNSAVE at 5, again from the SAVE at 6; the SAVE at 3 and 7 repeat.
+    assert episodes == {(1, None, 5, ts(0)), (1, 6, None, ts(6)), (2, 4, 8, ts(4))}
+    final = {(r["customer_id"], r["saved_at"])
+             for r in customer_changes.watch_lists_after(stored, saves, unsaves).collect()}
+    assert final == {(1, ts(6))}
