@@ -5,9 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estatelens.llm import packing, quality_classifier, simhash, top_k_search, url_rules
 from estatelens.llm import repeated_passages as passages
-from estatelens.llm import simhash
+
+URL_RULES = [
+    url_rules.Rule("com/", "allow"),
+    url_rules.Rule("example.com/en/", "block"),
+    url_rules.Rule("www.example.com/en/", "allow"),
+    url_rules.Rule("net/es/", "block"),
+    url_rules.Rule("net/fr/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +33,30 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with their SimHash fingerprint and the id of their group of near duplicates."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return simhash.near_duplicates(documents)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest integer inner products for every 20th vector, against all others."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return top_k_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in training sequences of at most 1024 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), size=1024).drop("ids")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labelled ones outside the held-out fold."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.fit(documents, labels.where(~quality_classifier.held_out()))
+    return quality_classifier.score(documents, model).select(
+        "doc_id", quality_classifier.held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the rule that decides on it, and the verdict."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")

@@ -27,6 +27,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -419,6 +420,16 @@ def remove_repeats(documents: DataFrame, length: int = 400, limit: int = 2048) -
     return rest_unpacked(joined.mapInArrow(cut, schema))
 
 
+def readable(column: str) -> Column:
+    """The text in remaining bytes, without parts of characters that a cut left over."""
+
+    @F.pandas_udf("string")
+    def decoded(values: pd.Series) -> pd.Series:
+        return values.map(lambda x: x.decode("utf-8", "ignore"), na_action="ignore")
+
+    return decoded(column)
+
+
 def span_digest(cleaned: DataFrame) -> DataFrame:
     """Per document of `remove_repeats`: bytes before, bytes and spans removed, hash of the rest."""
     removed: Column = F.expr("aggregate(removed_spans, 0L, (n, s) -> n + s.end - s.start)")
