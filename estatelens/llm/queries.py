@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import packing, quality_classifier, simhash, top_k_search, url_rules
+from estatelens.llm import packing, piece_transducer, quality_classifier, simhash, top_k_search, url_rules, wrapper_induction
 from estatelens.llm import repeated_passages as passages
 
 URL_RULES = [
@@ -60,3 +60,18 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host and path, the rule that decides on it, and the verdict."""
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return url_rules.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return wrapper_induction.extract(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    coded = piece_transducer.decode(piece_transducer.encode(documents))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
