@@ -13,25 +13,25 @@ class ChunkCache:
 
     `encode` maps a list of texts to their ids as bytes. It must treat a space between two visible
     characters as a place that nothing it looks at reaches across. Texts in which white space
-    meets a space are encoded as a whole. At `limit` chunks the memory starts anew.
+    meets a space are encoded as a whole. Beyond `limit` chunks the memory starts anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self.known: dict[str, bytes | None] = {}
 
     def __call__(self, texts: list[str]) -> Iterable[bytes]:
-        for text in texts:
-            first, *rest = text.split(" ")
-            new = [x for x in set(rest) if x not in self.known]
-            if len(self.known) + len(new) > self.limit:
-                self.known, new = {}, list(set(rest))
-            plain = [x for x in new if not EDGE.search(x)]
-            if len(plain) < len(new):
-                self.known.update(dict.fromkeys(new))
-            self.known.update(zip(plain, self.encode([" " + x for x in plain]), strict=True))
-            ids = list(map(self.known.__getitem__, rest))
-            if EDGE.search(first) or None in ids:
+        chunks = [text.split(" ") for text in texts]
+        firsts = self.encode([c[0] for c in chunks])
+        if len(self.known) > self.limit:
+            self.known = {}
+        new = [x for x in set().union(*(c[1:] for c in chunks)) if x not in self.known]
+        plain = [x for x in new if not EDGE.search(x)]
+        self.known.update(dict.fromkeys(new))
+        self.known.update(zip(plain, self.encode([" " + x for x in plain]), strict=True))
+        for text, (first, *rest), ids in zip(texts, chunks, firsts, strict=True):
+            more = list(map(self.known.__getitem__, rest))
+            if EDGE.search(first) or None in more:
                 yield self.encode([text])[0]
             else:
-                yield b"".join([self.encode([first])[0], *ids])
+                yield b"".join([ids, *more])

@@ -105,7 +105,7 @@ def _tokenizer(path: str) -> ChunkCache:
 
     model = Tokenizer.from_file(path)
     return ChunkCache(lambda texts: [
-        np.array(x.ids, "<u4").tobytes() for x in model.encode_batch(texts, add_special_tokens=False)])
+        np.array(x.ids, "<u4").tobytes() for x in model.encode_batch_fast(texts, add_special_tokens=False)])
 
 
 def pack_batches(tokenizer: str, size: int, end_id: int, held_items: int):
@@ -144,7 +144,7 @@ def pack_batches(tokenizer: str, size: int, end_id: int, held_items: int):
             tails.clear()
 
         for batch in batches:
-            for a, b in text_slices(batch.column(1)):
+            for a, b in text_slices(batch.column(1), 1 << 20):
                 docs = batch.column(0)[a:b].to_pylist()
                 texts = [t or "" for t in batch.column(1)[a:b].to_pylist()]
                 full = []
