@@ -24,10 +24,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose SimHash fingerprints are linked: the smallest id."""
-    grouped = simhash.near_duplicates(docs.withColumn("_text", F.col("text")), words=3, max_distance=2)
-    kept = grouped.where("doc_id = component_id or component_id is null")
-    return kept.withColumn("text", F.col("_text")).select(docs.columns)
+    """One document of each group whose SimHash fingerprints are linked: the smallest id.
+
+    Rows with the same id count as one document; rows without an id can't be told apart and stay.
+    """
+    grouped = simhash.near_duplicates(docs.select("doc_id", "text"), words=3, max_distance=2)
+    first = grouped.where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

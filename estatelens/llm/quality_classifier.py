@@ -129,7 +129,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*shared.value)
         for batch in batches:
-            for a, b in text_slices(batch.column(0), 1 << 24):
+            for a, b in text_slices(batch.column(0), 1 << 22):
                 part = batch.slice(a, b - a)
                 scores = [own.score(t or "") for t in part.column(0).to_pylist()]
                 yield pa.record_batch([*part.columns, pa.array(scores, pa.float64())], names=names)

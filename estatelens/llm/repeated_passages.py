@@ -27,7 +27,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +37,8 @@ GRAM = 32
 SYMBOL_BITS = 9
 INDEX_BITS = 21
 MASK = (1 << INDEX_BITS) - 1
+#: Symbols in one index; a task needs some 150 bytes of memory for each.
+CAPACITY = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 PLACE_BITS = 21
 SPLIT = 4
@@ -258,7 +259,7 @@ class RunLengthIndex:
         return best
 
 
-def match_batches(length: int, capacity: int = MASK - 1):
+def match_batches(length: int, capacity: int = CAPACITY):
     """Mark repeated strings in (_id, _text, _start, _content), rows of one anchor side by side."""
 
     def marks(rows: list[tuple]) -> pa.RecordBatch:
@@ -389,7 +390,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, limit: int = 2048) -
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM} bytes")
-    limit = min(limit, (MASK - 1) // (2 * length))
+    limit = min(limit, CAPACITY // (2 * length))
     packed = rest_packed(documents, ["doc_id", "text"], ["kept", "removed_spans"])
     keyed = packed.withColumns({
         "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_text": F.xxhash64("text")})
@@ -403,7 +404,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, limit: int = 2048) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            for a, b in text_slices(batch.column(at), 1 << 24):
+            for a, b in text_slices(batch.column(at), 1 << 22):
                 part = batch.slice(a, b - a)
                 kept, all_spans = [], []
                 for text, runs in zip(part.column(at).to_pylist(), part.column("_runs").to_pylist(), strict=True):
@@ -421,13 +422,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, limit: int = 2048) -
 
 
 def readable(column: str) -> Column:
-    """The text in remaining bytes, without parts of characters that a cut left over."""
-
-    @F.pandas_udf("string")
-    def decoded(values: pd.Series) -> pd.Series:
-        return values.map(lambda x: x.decode("utf-8", "ignore"), na_action="ignore")
-
-    return decoded(column)
+    """The text in remaining bytes, without the parts of characters that a cut left over."""
+    return F.replace(F.make_valid_utf8(F.col(column).cast("string")), F.lit("\ufffd"), F.lit(""))
 
 
 def span_digest(cleaned: DataFrame) -> DataFrame:

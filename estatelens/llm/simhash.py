@@ -60,7 +60,7 @@ def fingerprints(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            for a, b in text_slices(batch.column(at), 1 << 24):
+            for a, b in text_slices(batch.column(at), 1 << 22):
                 part = batch.slice(a, b - a)
                 values = np.array([fingerprint(t, words) for t in part.column(at).to_pylist()], np.uint64)
                 columns = [c for i, c in enumerate(part.columns) if i != at]
