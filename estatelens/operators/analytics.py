@@ -306,16 +306,17 @@ def portfolio_vs_leader(agents: DataFrame, listings: DataFrame) -> DataFrame:
     portfolios = agent_portfolios(agents, listings)
     total = F.coalesce(F.col("total_price"), F.lit(0).cast(MONEY_SUM))
     leader = portfolios.select(F.max(total)).scalar()
-    share = F.when(
-        leader > 0, total.cast("double") * 100.0 / leader.cast("double")
-    ).otherwise(F.lit(0.0))
+    # Doubles can round a share past 100, also the leader's own.
+    share = F.when(leader > 0, F.when(total == leader, F.lit(100.0)).otherwise(
+        F.least(total.cast("double") * 100.0 / leader.cast("double"), F.lit(100.0)))).otherwise(F.lit(0.0))
     return portfolios.select("agent_name", "total_price", share.alias("share_pct"))
 
 
 PORTFOLIO_VS_LEADER_SQL = f"""
 WITH p AS ({AGENT_PORTFOLIOS_SQL}), m AS (SELECT max(coalesce(total_price, 0)) AS top FROM p)
 SELECT agent_name, total_price,
-       CASE WHEN m.top > 0 THEN CAST(coalesce(total_price, 0) AS DOUBLE) * 100.0 / CAST(m.top AS DOUBLE)
+       CASE WHEN total_price = m.top AND m.top > 0 THEN 100.0::DOUBLE
+            WHEN m.top > 0 THEN least(100.0, CAST(coalesce(total_price, 0) AS DOUBLE) * 100.0 / CAST(m.top AS DOUBLE))
             ELSE 0.0 END AS share_pct
 FROM p, m
 """
@@ -407,26 +408,13 @@ def approx_district_price_quantiles(listings: DataFrame, accuracy: int = 10000)
     )
 
 
-def approx_listing_reach(notifications: DataFrame, rsd: float = 0.01,
-                         exact_below: int = 200) -> DataFrame:
-    """Notifications per listing and an estimate of distinct customers reached.
+def approx_listing_reach(notifications: DataFrame) -> DataFrame:
+    """Notifications per listing and the number of distinct customers reached.
 
-    HyperLogLog++ estimates every listing; where the estimate is small the
-    exact count replaces it, from (listing, customer) pairs aggregated only
-    for those listings.
+    The count is exact for every listing: aggregating (listing, customer) pairs first costs less
+    than a sketch per listing, and spreads a listing with very many notifications over all tasks.
     """
-    rows = notifications.where(F.col("listing_id").isNotNull())
-    est = rows.groupBy("listing_id").agg(
-        F.count(F.lit(1)).alias("notifications"),
-        F.approx_count_distinct("customer_id", rsd).alias("_est"),
-    )
-    small = est.where(F.col("_est") <= exact_below).select("listing_id")
-    exact = (
-        rows.join(small, "listing_id", "left_semi")
-        .select("listing_id", "customer_id").distinct()
-        .groupBy("listing_id").agg(F.count("customer_id").alias("_exact"))
-    )
-    return est.join(exact, "listing_id", "left").select(
-        "listing_id", "notifications",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("reach_est"),
-    )
+    pairs = (notifications.where(F.col("listing_id").isNotNull())
+             .groupBy("listing_id", "customer_id").agg(F.count(F.lit(1)).alias("_rows")))
+    return pairs.groupBy("listing_id").agg(
+        F.sum("_rows").alias("notifications"), F.count("customer_id").cast("double").alias("reach_est"))

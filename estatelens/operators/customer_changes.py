@@ -155,13 +155,13 @@ def ask_questions(commands: DataFrame, customers: DataFrame, listings: DataFrame
     """Append OPEN questions; a named listing must exist and be active."""
     req = distinct_requests(commands, "ASK").select(
         "seq", "ts", "customer_id", "listing_id",
-        clean_text(F.col("payload")["question"]).alias("question"),
+        strip(F.col("payload")["question"]).alias("question"),
     )
     req = known_at(req, customers, "customer_id", "_customer")
     req = listing_state(req, listings)
     general = F.col("listing_id").isNull()
     reason = (
-        F.when(F.col("question").isNull(), F.lit("question:blank"))
+        F.when(F.coalesce("question", F.lit("")) == "", F.lit("question:blank"))
         .when(~F.col("_customer"), F.lit("customer:unknown"))
         .when(~general & ~F.col("_listing_exists"), F.lit("listing:unknown"))
         .when(~general & ~F.col("_listing_active"), F.lit("listing:retired"))
@@ -290,11 +290,11 @@ FROM c LEFT JOIN f ON f.customer_id = c.customer_id AND f.listing_id = c.listing
 ASK_QUESTIONS_SQL = f"""
 WITH r AS (
   SELECT DISTINCT ON (seq) seq, customer_id, listing_id,
-         nullif({_TRIM.format(x="payload['question']")}, '') AS question
+         {_TRIM.format(x="payload['question']")} AS question
   FROM commands WHERE op = 'ASK'),
 c AS (
   SELECT r.*,
-         CASE WHEN r.question IS NULL THEN 'question:blank'
+         CASE WHEN coalesce(r.question, '') = '' THEN 'question:blank'
               WHEN NOT EXISTS (SELECT 1 FROM customers k WHERE k.customer_id = r.customer_id)
                 THEN 'customer:unknown'
               WHEN r.listing_id IS NOT NULL AND l.listing_id IS NULL THEN 'listing:unknown'

@@ -253,12 +253,10 @@ def _ordered_structs(df: DataFrame, key: str, fields: list[str], name: str,
 
 def customer_dashboard(customers: DataFrame, saved_listings: DataFrame, listings: DataFrame,
                        agents: DataFrame, questions: DataFrame, notifications: DataFrame,
-                       inbox_k: int = 50, array_limit: int | None = None) -> DataFrame:
+                       inbox_k: int = 50) -> DataFrame:
     """One nested record per customer: profile, saved ids and listings, questions, inbox.
 
-    By default the saved listings and questions arrays hold every row. A page
-    that shows only the first few can pass `array_limit` to bound them, so a
-    customer with a very long history does not build a huge record.
+    The saved listings and questions arrays hold every row.
     """
     saved_fields = ["listing_id", "title", "price", "district", "agent_name", "saved_at"]
     question_fields = ["question_id", "listing_id", "title", "question", "status", "asked_at"]
@@ -267,11 +265,11 @@ def customer_dashboard(customers: DataFrame, saved_listings: DataFrame, listings
         (saved_listing_ids(saved_listings).withColumnRenamed("listing_ids", "saved_ids"),
          "saved_ids", "array<bigint>"),
         (_ordered_structs(saved_listing_details(saved_listings, listings, agents), "customer_id",
-                          saved_fields, "saved", array_limit),
+                          saved_fields, "saved"),
          "saved", "array<struct<listing_id:bigint,title:string,price:decimal(18,2),district:string,"
                   "agent_name:string,saved_at:timestamp_ntz>>"),
         (_ordered_structs(customer_questions(questions, listings), "customer_id",
-                          question_fields, "questions", array_limit),
+                          question_fields, "questions"),
          "questions", "array<struct<question_id:bigint,listing_id:bigint,title:string,question:string,"
                       "status:string,asked_at:timestamp_ntz>>"),
         (_ordered_structs(notification_inbox(notifications, listings, inbox_k), "customer_id",

@@ -11,16 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.ordering import global_position
+from estatelens.operators.search import top_k
 
 def _newest_first():
     return [F.col("changed_at").desc(), F.col("log_id").desc()]
 
 
-def price_history(price_log: DataFrame, listings: DataFrame) -> DataFrame:
-    """Price log rows of existing listings (retired included) with the current title."""
-    rows = price_log.join(listings.select("listing_id", "title"), "listing_id", "inner")
-    return global_position(rows, _newest_first()).select(
+def price_history(price_log: DataFrame, listings: DataFrame, limit: int | None = None) -> DataFrame:
+    """Price log rows of existing listings (retired included) with the current title.
+
+    `limit` keeps the newest rows only. Titles are joined after the rows are numbered.
+    """
+    titles = listings.select("listing_id", "title")
+    rows = price_log.join(titles.select("listing_id"), "listing_id", "left_semi")
+    return top_k(rows, _newest_first(), limit, position_type="bigint").join(titles, "listing_id").select(
         "position", "log_id", "listing_id", "title", "old_price", "new_price", "change_pct",
         "changed_at", "note",
     )
@@ -33,10 +37,14 @@ FROM price_log p JOIN listings l ON l.listing_id = p.listing_id
 """
 
 
-def listing_history(listing_log: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every field log row with the listing's current title where one exists."""
-    rows = listing_log.join(listings.select("listing_id", "title"), "listing_id", "left")
-    return global_position(rows, _newest_first()).select(
+def listing_history(listing_log: DataFrame, listings: DataFrame, limit: int | None = None) -> DataFrame:
+    """Every field log row with the listing's current title where one exists.
+
+    `limit` keeps the newest rows only. Titles are joined after the rows are numbered.
+    """
+    titles = listings.select("listing_id", "title")
+    rows = top_k(listing_log, _newest_first(), limit, position_type="bigint")
+    return rows.join(titles, "listing_id", "left").select(
         "position", "log_id", "listing_id", "title", "action", "field", "old_value", "new_value",
         "changed_at", "actor", "note",
     )

@@ -105,7 +105,9 @@ def integer_problem(text: Column, type_name: str, positive: bool) -> Column:
 
 
 def money_value(text: Column) -> Column:
-    return text.try_cast("decimal(38,10)").try_cast(MONEY)
+    """Money text rounded half up once: digits after the third decimal can't change the result."""
+    plain = F.regexp_replace(text, r"^([^eE]*\.\d{3})\d+$", "$1")
+    return plain.try_cast("decimal(38,10)").try_cast(MONEY)
 
 
 def price_problem(text: Column) -> Column:
@@ -198,7 +200,11 @@ def clean_listings(commands: DataFrame) -> DataFrame:
 def feature_id_items(value: Column) -> Column:
     """Items of a raw feature_ids value: a JSON array's elements, else the whole text."""
     text = strip(value)
-    parsed = F.from_json(text, "array<string>")
+    # A lenient parser also takes `[4] x` or `[4]]`. Only a whole array is one value in both frames.
+    strict = {"allowSingleQuotes": "false"}
+    alone = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), "a array<string>", strict)["a"]
+    within = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    parsed = F.when(text.startswith("[") & (F.size(within) == 1), alone)
     items = (
         F.when(text.isNull() | (text == ""), F.array().cast("array<string>"))
         .when(parsed.isNotNull(), parsed)

@@ -193,7 +193,7 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
 
 
 def admin_overview(spark: SparkSession, base_dir: str, newest_limit: int = 200,
-                   history_limit: int = 20) -> DataFrame:
+                   history_limit: int = 50) -> DataFrame:
     """The admin start page in one job: (section, position, key, detail as JSON).
 
     Sections: the agent directory, the feature catalogue, the newest

@@ -284,12 +284,11 @@ def customer_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def customer_dashboard(spark: SparkSession, base_dir: str, inbox_k=50, array_limit=None) -> DataFrame:
+def customer_dashboard(spark: SparkSession, base_dir: str, inbox_k=50) -> DataFrame:
     """One nested record per customer: profile, saved ids and listings, questions, inbox."""
     t = Tables(spark, base_dir)
     return customers.customer_dashboard(
         t.customers, t.saved_listings, t.listings, t.agents, t.questions, t.notifications, inbox_k,
-        array_limit,
     )
 
 
@@ -299,16 +298,16 @@ def listing_watchers(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.listing_watchers(t.saved_listings, t.listings)
 
 
-def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def price_history(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
     """Price log rows of existing listings (retired included) with the current title."""
     t = Tables(spark, base_dir)
-    return history.price_history(t.price_log, t.listings)
+    return history.price_history(t.price_log, t.listings, limit)
 
 
-def listing_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def listing_history(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
     """Every field log row with the listing's current title where one exists."""
     t = Tables(spark, base_dir)
-    return history.listing_history(t.listing_log, t.listings)
+    return history.listing_history(t.listing_log, t.listings, limit)
 
 
 def latest_price_change(spark: SparkSession, base_dir: str) -> DataFrame:

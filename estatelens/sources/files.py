@@ -57,7 +57,9 @@ def load_tables(spark: SparkSession, base_dir: str, target_dir: str | None = Non
 def _present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -108,6 +110,9 @@ def snapshot_tables(spark: SparkSession, base_dir: str, target_dir: str | None =
     return union_all(rows)
 
 
+UNNAMED_DISTRICT = "listings_unnamed_district"
+
+
 def cluster_listings(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rewrite listings partitioned by district and sorted by price, and the bridge by feature.
 
@@ -120,11 +125,15 @@ def cluster_listings(spark: SparkSession, base_dir: str, target_dir: str | None
     parts = shuffle_partitions(spark)
     listings = read_table(spark, base_dir, "listings")
     (
-        listings.repartitionByRange(parts, "district", "price")
+        listings.where("district is null or district != ''")
+        .repartitionByRange(parts, "district", "price")
         .sortWithinPartitions("district", "price")
         .write.partitionBy("district")
         .parquet(table_path(target, "listings"))
     )
+    # A folder name can't tell an empty district from null, so these few rows keep theirs in the file.
+    listings.where("district = ''").sortWithinPartitions("price").write.parquet(
+        table_path(target, UNNAMED_DISTRICT))
     (
         read_table(spark, base_dir, "listing_features")
         .repartitionByRange(parts, "feature_id")
@@ -135,13 +144,12 @@ def cluster_listings(spark: SparkSession, base_dir: str, target_dir: str | None
 
 
 def read_clustered_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Listings from a clustered copy; district comes from the folder names, as text."""
+    """Listings from a clustered copy; most districts come from the folder names, as text."""
     schema = SCHEMAS["listings"]
-    return (
-        spark.read.schema(schema)
-        .parquet(table_path(folder, "listings"))
-        .select(*schema.fieldNames())
-    )
+    named, unnamed = (
+        spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.fieldNames())
+        for name in ("listings", UNNAMED_DISTRICT))
+    return named.unionByName(unnamed)
 
 
 def export_json(df: DataFrame, target_dir: str) -> str:

@@ -16,6 +16,7 @@ failure never duplicates rows.
 from __future__ import annotations
 
 import json
+import uuid
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -96,27 +97,12 @@ def stream_notifications(spark: SparkSession, base_dir: str, source: str | None
 
 def stream_command_intake(spark: SparkSession, base_dir: str, source: str | None = None,
                           folder: str | None = None,
-                          max_files_per_trigger: int | None = None,
-                          resend_window: str | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate the request stream; each seq once, however many copies arrive.
-
-    By default every seq seen stays in the de-duplication state, which is
-    exact for copies arriving at any delay. With `resend_window` (for example
-    "7 days") the state keeps a seq only until the event-time watermark on
-    `ts` passes it by that window, which bounds the state for an endless
-    stream; a copy re-sent later than that is emitted again.
     """
     dirs = StreamFolders(spark, "stream_command_intake", folder)
     commands = read_stream(spark, source or table_glob(base_dir, "commands"), "commands",
                            max_files_per_trigger)
-    if resend_window:
-        # Watermarks need a TIMESTAMP; the wall-clock ts is read in the session time zone.
-        commands = (
-            commands.withColumn("_event_time", F.col("ts").cast("timestamp"))
-            .withWatermark("_event_time", resend_window)
-            .dropDuplicatesWithinWatermark(["seq"])
-            .drop("_event_time")
-        )
     checked = quality.validate_commands(commands)
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -202,14 +188,13 @@ def reprice_state(key, chunks, state):
     for row in rows.itertuples(index=False):
         if last_seq is not None and row.seq <= last_seq:
             continue
-        last_seq = row.seq
         new = row.new_price
         if new is None or pd.isna(new) or new <= 0 or not row.known or not row.open:
             continue
         if price is not None and new == price:
             continue
         out.append((row.seq, key[0], price, new, _pct(price, new) if price is not None else None, row.ts))
-        price = new
+        price, last_seq = new, row.seq
     state.update((price, last_seq))
     yield pd.DataFrame(out, columns=["seq", "listing_id", "old_price", "new_price", "change_pct", "ts"])
 
@@ -219,7 +204,7 @@ def stream_price_audit(spark: SparkSession, base_dir: str, source: str | None =
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Price audit rows from the request stream, with per-listing state seeded from listings.
 
-    A request at or below the last seq seen for its listing is ignored (late
+    A request at or below the last seq applied to its listing is ignored (late
     or re-sent); rejected requests change nothing and emit nothing.
     """
     dirs = StreamFolders(spark, "stream_price_audit", folder)
@@ -260,9 +245,11 @@ def pair_state(key, chunks, state):
     for row in rows.itertuples(index=False):
         if last_seq is not None and row.seq <= last_seq:
             continue
+        if row.op == "SAVE" and not row.valid:
+            continue
         last_seq = row.seq
         if row.op == "SAVE":
-            if row.valid and not present:
+            if not present:
                 present, saved_at = True, row.ts
         elif present:
             present, saved_at = False, None
@@ -309,15 +296,21 @@ def stream_saved_listings(spark: SparkSession, base_dir: str, source: str | None
         write_batch(batch, dirs.path("updates"), batch_id)
 
     run_available(pairs.writeStream.outputMode("update").foreachBatch(upsert), dirs.checkpoint)
-    return merged_watch_list(spark, saved, dirs.path("updates"))
+    # Each run writes the whole table anew, so readers of the last version aren't disturbed.
+    version = dirs.path(f"saved_listings-{uuid.uuid4().hex}")
+    merged_watch_list(spark, saved, dirs.path("updates")).write.parquet(version)
+    return spark.read.parquet(version)
 
 
 def merged_watch_list(spark: SparkSession, saved: DataFrame, updates: str) -> DataFrame:
     try:
         rows = spark.read.schema(PAIR_OUT).parquet(updates)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return saved.select("customer_id", "listing_id", "saved_at")
-    latest = rows.groupBy("customer_id", "listing_id").agg(
+    # Pairs with rejected requests only have no seq: nothing changed.
+    latest = rows.where("last_seq is not null").groupBy("customer_id", "listing_id").agg(
         F.max_by(F.struct("present", "saved_at"), "last_seq").alias("_s")
     )
     kept = saved.join(latest, ["customer_id", "listing_id"], "left_anti").select(
@@ -387,20 +380,20 @@ def audit_state(key, chunks, state):
 
     Each input row is one (request, feature id) pair; a request's rows are
     regrouped by seq. State: the listing's current field values (comparison
-    key and audit text), its feature ids, and the last seq seen.
+    key and audit text), its feature ids with their names, and the last seq applied.
     """
     rows = pd.concat(list(chunks), ignore_index=True)
     out = []
     if state.exists:
         fields_json, ids_json, last_seq = state.get
         fields = json.loads(fields_json)
-        current_ids = json.loads(ids_json)
+        names = {int(i): name for i, name in json.loads(ids_json).items()}
+        current_ids = sorted(names)
     else:
         first = rows.iloc[0]
         fields = json.loads(first["stored_fields"]) if isinstance(first["stored_fields"], str) else {}
         current_ids = sorted(json.loads(first["stored_ids"])) if isinstance(first["stored_ids"], str) else []
-        last_seq = None
-    names = {}
+        last_seq, names = None, {}
     for store in rows["stored_names"].dropna().unique():
         names.update({int(k): v for k, v in json.loads(store).items()})
     for fid, name in zip(rows["feature_id"], rows["feature_name"]):
@@ -409,7 +402,6 @@ def audit_state(key, chunks, state):
     for seq, group in rows.sort_values(["seq", "pos"], kind="stable").groupby("seq", sort=True):
         if last_seq is not None and seq <= last_seq:
             continue
-        last_seq = seq
         head = group.iloc[0]
         if isinstance(head["reason"], str):
             continue
@@ -432,12 +424,13 @@ def audit_state(key, chunks, state):
                             _names(new_ids, names)))
         if not changed:
             continue
+        last_seq = seq
         for entry in given:
             fields[entry["field"]] = {"cmp": entry["cmp"], "shown": entry["shown"]}
         if new_ids is not None:
             current_ids = sorted(set(new_ids))
         out += [(seq, key[0], f, a, o, n, head["ts"]) for f, a, o, n in changed]
-    state.update((json.dumps(fields), json.dumps(current_ids), last_seq))
+    state.update((json.dumps(fields), json.dumps({i: names.get(i) for i in current_ids}), last_seq))
     yield pd.DataFrame(out, columns=["seq", "listing_id", "field", "action", "old_value", "new_value",
                                      "changed_at"])
 

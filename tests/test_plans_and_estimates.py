@@ -97,12 +97,3 @@ def test_dashboard_nests_the_per_customer_results(spark, sf01):
     for cid, items in questions.items():
         if cid in dash:
             assert [q["question_id"] for q in dash[cid]["questions"]] == [q for _, q in sorted(items)]
-
-
-def test_dashboard_array_limit_keeps_the_first_rows(spark, sf01):
-    whole = {r["customer_id"]: r for r in jobs.customer_dashboard(spark, sf01).collect()}
-    capped = {r["customer_id"]: r for r in jobs.customer_dashboard(spark, sf01, array_limit=2).collect()}
-    assert whole.keys() == capped.keys()
-    for cid, row in capped.items():
-        assert row["saved"] == whole[cid]["saved"][:2]
-        assert row["questions"] == whole[cid]["questions"][:2]
