@@ -54,7 +54,9 @@ class PieceTransducer:
                 self.arcs.setdefault(text[:end], -1)
             if len(text) == 1 or self.last_merge(piece) is not None:
                 self.arcs[text] = piece
-        self.word = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # A line break without a piece of its own merges with nothing, so words end there too.
+        line = "" if any("\n" in t for t in self.pieces) else "\n"
+        self.word = re.compile(f"{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + ("|\n+" if line else ""))
 
     @classmethod
     def load(cls, path: str) -> PieceTransducer:
