@@ -90,10 +90,13 @@ def likeness(a: str, b: str) -> Column:
 
     Of the smallest hashes of both together, it counts those that both have.
     """
-    def split(c: str) -> str:
-        return f"filter(regexp_extract_all(`{c}`, '[0-9a-f]{{8}}', 0), x -> x != '')"
-
-    both = f"slice(array_sort(array_union({split(a)}, {split(b)})), 1, {HASHES})"
-    common = f"array_intersect(array_intersect({both}, {split(a)}), {split(b)})"
-    return F.when(F.col(a) == F.col(b), F.lit(1.0)).otherwise(
-        F.expr(f"coalesce(size({common}) / size({both}), 0d)"))
+    def split(c: str) -> Column:
+        return F.regexp_extract_all(F.col(c), F.lit("[0-9a-f]{8}"), F.lit(0))
+
+    # Steps over a one-element array, so that each list is made once.
+    lists = F.array(F.struct(split(a).alias("a"), split(b).alias("b")))
+    least = F.transform(lists, lambda p: F.struct(
+        p["a"], p["b"], F.slice(F.sort_array(F.array_union(p["a"], p["b"])), 1, HASHES).alias("both")))
+    share = F.transform(least, lambda p: F.size(
+        F.array_intersect(F.array_intersect(p["both"], p["a"]), p["b"])) / F.size(p["both"]))
+    return F.when(F.col(a) == F.col(b), F.lit(1.0)).otherwise(F.coalesce(share[0], F.lit(0.0)))
