@@ -126,3 +126,23 @@ def rank_from_position(df: DataFrame, position: str, keys: list[str], name: str)
     )
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
     return df.join(firsts, cond, "inner").drop(*renamed)
+
+
+def latest_in_group(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add `name`: the last non-null `value` at or before each row of its key, following `order`.
+
+    Rows are range-partitioned by key and order, so a hot key is spread over many tasks. A key that
+    goes on in the next partition hands its latest value over: one row per key and partition.
+    """
+    parts = df.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    parts = parts.checkpoint(eager=True)
+    so_far = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    here = parts.withColumn("_here", F.last(value, ignorenulls=True).over(so_far))
+    ends = parts.groupBy(key, "_part").agg(
+        F.max(F.when(F.col(value).isNotNull(), F.struct(*order, value)))[value].alias("_end"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.withColumn("_handed", F.last("_end", ignorenulls=True).over(earlier)).where(
+        "_handed IS NOT NULL").drop("_end")
+    return here.join(handed, [key, "_part"], "left").withColumn(
+        name, F.coalesce("_here", "_handed")).drop("_part", "_here", "_handed")

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from estatelens.functions.expressions import clean_text, strip
 from estatelens.functions.keys import assign_next_ids, flag_matches, known_at, listing_state
 from estatelens.operators.quality import distinct_requests
+from estatelens.operators.search import normalise_email
 from estatelens.sources.schemas import SCHEMAS
+from estatelens.sources.sinks import materialize
 
 
 @dataclass
@@ -381,3 +383,44 @@ def watch_episodes(saved_listings: DataFrame, saves: DataFrame, unsaves: DataFra
     ordered = Window.partitionBy(*pair).orderBy(F.col("seq").asc_nulls_first())
     return bounds.withColumn("_to_seq", F.lead("seq").over(ordered)).where("_on").select(
         *pair, F.col("ts").alias("saved_at"), F.col("seq").alias("_from_seq"), "_to_seq")
+
+
+def merge_customers(customers: DataFrame, saved_listings: DataFrame, questions: DataFrame,
+                    notifications: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Merge accounts whose normalised e-mails are equal into the one with the lowest id.
+
+    Returns a row per merged account, with the rows it brings along, and the next tables. Accounts
+    without an address are left alone. A listing that several of them saved keeps its first save time.
+    """
+    named = customers.select("customer_id", normalise_email("email").alias("email")).where("email <> ''")
+    keep = named.groupBy("email").agg(F.min("customer_id").alias("kept_id"))
+    merged = materialize(named.join(keep, "email").where("customer_id <> kept_id").distinct())
+    moved = merged.select("customer_id", "kept_id")
+
+    def rekeyed(table: DataFrame) -> DataFrame:
+        return table.join(moved, "customer_id", "left").withColumn(
+            "customer_id", F.coalesce("kept_id", "customer_id")).select(*table.columns)
+
+    report = merged
+    for name, table in (("saves", saved_listings), ("questions", questions), ("notifications", notifications)):
+        counts = table.join(moved, "customer_id", "left_semi").groupBy("customer_id").agg(F.count(F.lit(1)).alias(name))
+        report = report.join(counts, "customer_id", "left")
+    return report.select("customer_id", "kept_id", "email", *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("saves", "questions", "notifications")]), {
+        "customers": customers.join(moved, "customer_id", "left_anti"),
+        "saved_listings": rekeyed(saved_listings).groupBy("customer_id", "listing_id").agg(
+            F.min("saved_at").alias("saved_at")),
+        "questions": rekeyed(questions),
+        "notifications": rekeyed(notifications),
+    }
+
+
+MERGE_CUSTOMERS_SQL = """
+WITH n AS (SELECT customer_id, lower(trim(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))) AS email FROM customers),
+k AS (SELECT email, min(customer_id) AS kept_id FROM n WHERE email <> '' GROUP BY email)
+SELECT n.customer_id, k.kept_id, n.email,
+       (SELECT count(*) FROM saved_listings s WHERE s.customer_id = n.customer_id) AS saves,
+       (SELECT count(*) FROM questions q WHERE q.customer_id = n.customer_id) AS questions,
+       (SELECT count(*) FROM notifications m WHERE m.customer_id = n.customer_id) AS notifications
+FROM n JOIN k ON k.email = n.email WHERE n.customer_id <> k.kept_id
+"""

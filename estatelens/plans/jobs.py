@@ -19,6 +19,7 @@ from estatelens.operators import (
     customers,
     features,
     history,
+    market_history,
     quality,
     search,
 )
@@ -538,3 +539,73 @@ def apply_command_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def admin_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The admin start page in one job: (section, position, key, detail as JSON)."""
     return command_log.admin_overview(spark, base_dir)
+
+
+def listings_as_of(spark: SparkSession, base_dir: str, moment="2025-07-01 00:00:00") -> DataFrame:
+    """The listings table as it stood at a past moment, written to a new folder."""
+    t = Tables(spark, base_dir)
+    out = Outputs(spark, "listings_as_of")
+    out.write("listings", market_history.listings_as_of(t.listings, t.listing_log, moment))
+    return out.read("listings")
+
+
+def merge_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge accounts that share an e-mail address; one row per account merged into another."""
+    t = Tables(spark, base_dir)
+    merged, tables = customer_changes.merge_customers(t.customers, t.saved_listings, t.questions, t.notifications)
+    out = Outputs(spark, "merge_customers")
+    out.write("decisions", merged)
+    for name, frame in tables.items():
+        out.write(name, frame)
+    return out.read("decisions")
+
+
+def listing_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listing: the logged price path in time order and its total change."""
+    return market_history.listing_price_trend(Tables(spark, base_dir).price_log)
+
+
+def stale_listings(spark: SparkSession, base_dir: str, cutoff="2025-07-01 00:00:00") -> DataFrame:
+    """Active listings without a logged change since a cutoff, per agent."""
+    t = Tables(spark, base_dir)
+    return market_history.stale_listings(t.listings, t.agents, t.price_log, t.listing_log, cutoff)
+
+
+def district_price_trend(spark: SparkSession, base_dir: str, first_month="2024-01-01",
+                         last_month="2026-06-01") -> DataFrame:
+    """Month by month average price per district over the listings that are active now."""
+    t = Tables(spark, base_dir)
+    return market_history.district_price_trend(t.listings, t.price_log, first_month, last_month)
+
+
+def saved_price_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saved listings that have become cheaper since the customer saved them."""
+    t = Tables(spark, base_dir)
+    return market_history.saved_price_drops(t.saved_listings, t.listings, t.price_log)
+
+
+def time_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district: number of withdrawn adverts and how many days they stood."""
+    t = Tables(spark, base_dir)
+    return market_history.time_on_market(t.listing_log, t.listings)
+
+
+REPORT_VIEWS = {
+    "listing_details": listing_details,
+    "agent_summary": agent_summary,
+    "feature_strings": feature_strings,
+    "district_prices": district_prices,
+    "listing_ranking_full": listing_ranking_full,
+    "agent_ranking": agent_ranking,
+    "room_pivot": room_pivot,
+    "price_history": price_history,
+    "listing_history": listing_history,
+}
+
+
+def report_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Make the reporting queries readable by name in `spark.sql`; return each view's row count."""
+    for name, job in REPORT_VIEWS.items():
+        job(spark, base_dir).createOrReplaceTempView(name)
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, count(*) AS `rows` FROM (SELECT * FROM {name})" for name in REPORT_VIEWS))

@@ -12,6 +12,7 @@ from estatelens.operators import (
     customers,
     features,
     history,
+    market_history,
     quality,
     search,
 )
@@ -97,6 +98,13 @@ CASES = {
     "create_listings": (jobs.create_listings, changes.CREATE_LISTINGS_SQL),
     "patch_listings": (jobs.patch_listings, changes.PATCH_LISTINGS_SQL),
     "stream_field_audit": (streams.stream_field_audit, streams.STREAM_FIELD_AUDIT_SQL),
+    "listings_as_of": (jobs.listings_as_of, market_history.LISTINGS_AS_OF_SQL),
+    "listing_price_trend": (jobs.listing_price_trend, market_history.LISTING_PRICE_TREND_SQL),
+    "stale_listings": (jobs.stale_listings, market_history.STALE_LISTINGS_SQL),
+    "district_price_trend": (jobs.district_price_trend, market_history.DISTRICT_PRICE_TREND_SQL),
+    "saved_price_drops": (jobs.saved_price_drops, market_history.SAVED_PRICE_DROPS_SQL),
+    "time_on_market": (jobs.time_on_market, market_history.TIME_ON_MARKET_SQL),
+    "merge_customers": (jobs.merge_customers, customer_changes.MERGE_CUSTOMERS_SQL),
 }
 
 
