@@ -104,8 +104,11 @@ def _tokenizer(path: str) -> ChunkCache:
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(path)
+    vocabulary = model.get_vocab()
+    spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+    spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # a space in byte-level vocabularies
     return ChunkCache(lambda texts: [
-        np.array(x.ids, "<u4").tobytes() for x in model.encode_batch_fast(texts, add_special_tokens=False)])
+        np.array(x.ids, "<u4").tobytes() for x in model.encode_batch_fast(texts, add_special_tokens=False)], spaced)
 
 
 def pack_batches(tokenizer: str, size: int, end_id: int, held_items: int):
