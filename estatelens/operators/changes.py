@@ -641,8 +641,9 @@ def patch_changes(valid: DataFrame, listings: DataFrame, listing_features: DataF
     feature_rows = rows.where(F.col("field") == FEATURES)
     feature_rows = with_feature_names(feature_rows, "seq", "_old_ids", features, True, "_old_names")
     feature_rows = with_feature_names(feature_rows, "seq", "_ids", features, False, "_new_names")
-    feature_rows = feature_rows.withColumn("old_value", F.col("_old_names")).withColumn(
-        "new_value", F.col("_new_names")
+    # An empty set is logged as null, like any other missing value.
+    feature_rows = feature_rows.withColumn("old_value", blank_to_null("_old_names")).withColumn(
+        "new_value", blank_to_null("_new_names")
     ).drop("_old_names", "_new_names")
     return rows.where(F.col("field") != FEATURES).unionByName(feature_rows).drop("_old_ids")
 

@@ -169,6 +169,18 @@ def test_patch_sequence_sees_earlier_patches(spark):
         (Decimal("100.00"), Decimal("120.50"), 20.5)]
 
 
+def test_empty_feature_sets_are_logged_as_null(spark):
+    agents = frame(spark, "agents", [{"agent_id": 1, "agent_name": "A"}])
+    features = frame(spark, "features", [{"feature_id": 1, "category_id": 1, "feature_name": "F1"}])
+    reqs = [command(1, "PATCH", listing_id=1, payload={"feature_ids": "[1]"}),
+            command(2, "PATCH", listing_id=1, payload={"feature_ids": "[]"})]
+    cs = changes.patch_listings(
+        frame(spark, "commands", reqs), frame(spark, "listings", [listing(1, 100)]), agents, features,
+        *[empty(spark, t) for t in ("listing_features", "saved_listings", "listing_log", "price_log", "notifications")])
+    log = cs.tables["new_listing_log"].orderBy("log_id").collect()
+    assert [(r["old_value"], r["new_value"]) for r in log] == [(None, "F1"), ("F1", None)]
+
+
 def test_register_emails_taken_by_case_and_batch(spark):
     customers = frame(spark, "customers", [{"customer_id": 10, "customer_name": "X", "email": "a@x.example",
                                             "password_hash": "h", "role": "customer", "registered_at": ts(0)}])
