@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -22,6 +23,7 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +45,10 @@ class PieceTransducer:
     limit: int = 500_000
     arcs: dict[str, int] = field(default_factory=dict)
     words: dict[str, bytes] = field(default_factory=dict)
-    follows: dict[tuple[int, int], bool] = field(default_factory=dict)
+    follows: dict[int, bool] = field(default_factory=dict)
     merged_from: dict[int, tuple[int, int] | None] = field(default_factory=dict)
     edges: dict[tuple[int, bool], list[tuple[int, float]]] = field(default_factory=dict)
+    output: pa.Array | None = None
 
     def __post_init__(self):
         # Every start of a piece: the piece that ends there, or -1 to read on.
@@ -112,7 +115,7 @@ class PieceTransducer:
         Both are merged side by side, the higher score first and the left one on a tie. The pair
         breaks if what meets at the border can itself be merged before either side moves on.
         """
-        key = left, right
+        key = left << 32 | right
         if key in self.follows:
             return self.follows[key]
         if len(self.follows) > self.limit:
@@ -138,27 +141,39 @@ class PieceTransducer:
         """The shortest path through the lattice of one normalised word.
 
         Arcs weigh nothing or infinitely much, and one path of finite weight leads to each position.
-        So the first arc that reaches a position settles it.
+        So the search follows long arcs first, and a position with no way on is never tried again.
         """
-        size, arcs, may_follow = len(word), self.arcs, self.may_follow
-        reached: list[tuple[int, int] | None] = [None] * (size + 1)  # position before, piece
-        reached[0] = 0, FREE
-        for start in range(size):
-            last = reached[start][1]
-            for end in range(start + 1, size + 1):
+        size, arcs, follows = len(word), self.arcs, self.follows
+        starts, path, dead = [], [], set()
+        start, last, stop = 0, FREE, size  # arcs from `start` may reach up to `stop`
+        while start < size:
+            to = 0
+            for end in range(start + 1, stop + 1):
                 piece = arcs.get(word[start:end])
                 if piece is None:
                     break
-                if piece >= 0 and reached[end] is None and (last == FREE or may_follow(last, piece)):
-                    reached[end] = start, piece
-            if word[start] not in self.pieces:  # the byte fallback's arc; nothing merges with it
-                reached[start + 1] = start, FREE
-        end, path = size, []
-        while end:
-            start, piece = reached[end]
-            path.append([piece] if piece != FREE else [self.bytes_[b] for b in word[start:end].encode("utf-8", "surrogatepass")])
-            end = start
-        return [i for part in reversed(path) for i in part]
+                if piece >= 0 and end not in dead:
+                    if last != FREE:
+                        fits = follows.get(last << 32 | piece)
+                        if not (self.may_follow(last, piece) if fits is None else fits):
+                            continue
+                    to, found = end, piece
+            if not to and stop == size and word[start] not in self.pieces and start + 1 not in dead:
+                to, found = start + 1, FREE  # the byte fallback's arc; nothing merges with it
+            if to:
+                starts.append(start)
+                path.append(found)
+                start, last, stop = to, found, size
+            else:
+                dead.add(start)
+                start, stop = starts.pop(), start - 1
+                path.pop()
+                last = path[-1] if path else FREE
+        if FREE not in path:
+            return path
+        parts = zip(path, starts, [*starts[1:], size], strict=True)
+        return [i for piece, a, b in parts
+                for i in ([piece] if piece != FREE else [self.bytes_[x] for x in word[a:b].encode("utf-8", "surrogatepass")])]
 
     def normalise(self, text: str) -> str:
         text = text.replace(" ", SPACE)
@@ -170,17 +185,25 @@ class PieceTransducer:
         if len(self.words) > self.limit:
             self.words = {}
         for word in set(words).difference(self.words):
-            self.words[word] = np.array(self.compose(word), "<i4").tobytes()
+            self.words[word] = array("i", self.compose(word)).tobytes()
         return b"".join(map(self.words.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that pieces stand for, run backwards through the transducer."""
-        if not hasattr(self, "output"):
-            self.output = [t.replace(SPACE, " ").encode("utf-8") for t in self.texts]
+    def decode(self, ids: pa.Array, offsets: np.ndarray) -> list[str]:
+        """The texts that runs of pieces stand for, run backwards through the transducer.
+
+        Text i has the ids from `offsets[i]` up to `offsets[i + 1]`.
+        """
+        if self.output is None:
+            output = [t.replace(SPACE, " ").encode("utf-8") for t in self.texts]
             for value, id_ in enumerate(self.bytes_):
-                self.output[id_] = bytes([value])
-        text = b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.add_space and text[:1] == " " else text
+                output[id_] = bytes([value])
+            self.output = pa.array(output, pa.large_binary())
+        spelt = self.output.take(ids)
+        if not len(spelt):
+            return [""] * (len(offsets) - 1)
+        data, ends = memoryview(spelt.buffers()[2]), np.frombuffer(spelt.buffers()[1], np.int64)[offsets].tolist()
+        texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
+        return [t[1:] if self.add_space and t[:1] == " " else t for t in texts]
 
 
 @cache
@@ -232,6 +255,8 @@ def decode(pieces: DataFrame, model: str | None = None) -> DataFrame:
         machine = transducer(path)
         for at in range(0, len(batch), 1000):
             part = batch.slice(at, 1000)
-            yield pa.array([machine.decode(x or []) for x in part.column(0).to_pylist()], pa.string()), part
+            sizes = pc.fill_null(pc.list_value_length(part.column(0)), 0)
+            offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+            yield pa.array(machine.decode(pc.list_flatten(part.column(0)), offsets), pa.string()), part
 
     return _mapped(pieces, "ids", "decoded", F.lit(""), make)
