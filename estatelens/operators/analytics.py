@@ -235,19 +235,18 @@ FROM page
 def district_rank(df: DataFrame, name: str = "district_rank") -> DataFrame:
     """1 + the number of rows in the same district with a strictly higher price.
 
-    Counts per (district, price) are ranked instead of the rows themselves,
-    so a district holding a large share of rows costs one row per distinct
-    price in it, and the join back splits it by price.
+    District, price and id alone are numbered over the whole table. A price's first number less its
+    district's first is the rank, so a district with a large share of the rows fills many tasks.
     """
-    counts = df.groupBy("district", "price").agg(F.count(F.lit(1)).alias("_n"))
-    dearer = Window.partitionBy("district").orderBy(F.col("price").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    numbered = global_position(
+        df.select("district", "price", "listing_id"),
+        [F.col("district").asc(), F.col("price").desc(), F.col("listing_id").asc()], "_at",
     )
-    ranks = counts.select(
-        F.col("district").alias("_d"), F.col("price").alias("_p"),
-        (F.coalesce(F.sum("_n").over(dearer), F.lit(0)) + 1).cast("int").alias(name),
-    )
-    cond = [df["district"].eqNullSafe(ranks["_d"]), df["price"] == ranks["_p"]]
+    prices = numbered.groupBy(F.col("district").alias("_d"), F.col("price").alias("_p")).agg(F.min("_at").alias("_at"))
+    districts = prices.groupBy(F.col("_d").alias("_of")).agg(F.min("_at").alias("_first"))
+    ranks = prices.join(districts, F.col("_d").eqNullSafe(F.col("_of"))).select(
+        "_d", "_p", (F.col("_at") - F.col("_first") + 1).cast("int").alias(name))
+    cond = [df["district"].eqNullSafe(ranks["_d"]), df["price"].eqNullSafe(ranks["_p"])]
     return df.join(ranks, cond, "inner").drop("_d", "_p")
 
 

@@ -87,9 +87,9 @@ def with_feature_names(df: DataFrame, key: str, ids: str, features: DataFrame,
     """Add `name`: the names of the row's feature ids joined by ', ' ('' when none).
 
     In list order, or in id order with `by_id`; ids without a feature are
-    skipped. The feature catalogue is fixed and small, so it is broadcast.
+    skipped.
     """
-    catalogue = F.broadcast(features.select("feature_id", "feature_name").dropDuplicates(["feature_id"]))
+    catalogue = features.select("feature_id", "feature_name").dropDuplicates(["feature_id"])
     exploded = df.select(key, F.posexplode(ids).alias("_pos", "feature_id"))
     order = F.col("feature_id") if by_id else F.col("_pos")
     texts = exploded.join(catalogue, "feature_id", "inner").groupBy(key).agg(

@@ -10,6 +10,8 @@ applies partially on the map side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ from estatelens.functions.ordering import global_position, group_position
 from estatelens.operators.search import active_listings, with_agent
 
 
+def of_customers(df: DataFrame, customer_ids: Iterable[int] | None) -> DataFrame:
+    """The rows of the given customers, filtered at the scan; all rows when None."""
+    return df if customer_ids is None else df.where(F.col("customer_id").isin(list(customer_ids)))
+
+
 def _newest_saved_first(a, b):
     return (
         F.when(a["saved_at"] > b["saved_at"], -1)
@@ -48,15 +55,19 @@ SAVED_DETAIL_COLUMNS = (
 )
 
 
-def saved_listing_details(saved_listings: DataFrame, listings: DataFrame,
-                          agents: DataFrame) -> DataFrame:
-    """Each customer's saved active listings with agent name and save time, newest first."""
+def saved_listing_details(saved_listings: DataFrame, listings: DataFrame, agents: DataFrame,
+                          customer_ids: Iterable[int] | None = None) -> DataFrame:
+    """Each customer's saved active listings with agent name and save time, newest first.
+
+    `customer_ids` reads these customers only. Details are joined after the rows are numbered.
+    """
     found = with_agent(active_listings(listings), agents, "agent_name").select(*SAVED_DETAIL_COLUMNS)
-    rows = saved_listings.select("customer_id", "listing_id", "saved_at").join(found, "listing_id", "inner")
+    rows = of_customers(saved_listings, customer_ids).select("customer_id", "listing_id", "saved_at").join(
+        found.select("listing_id"), "listing_id", "left_semi")
     numbered = group_position(
         rows, ["customer_id"], [F.col("saved_at").desc(), F.col("listing_id").asc()]
     )
-    return numbered.select("customer_id", "position", *SAVED_DETAIL_COLUMNS, "saved_at")
+    return numbered.join(found, "listing_id").select("customer_id", "position", *SAVED_DETAIL_COLUMNS, "saved_at")
 
 
 SAVED_LISTING_DETAILS_SQL = """
@@ -81,13 +92,17 @@ def with_title(df: DataFrame, listings: DataFrame) -> DataFrame:
     return df.join(listings.select("listing_id", "title"), "listing_id", "left")
 
 
-def customer_questions(questions: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each customer's questions with the listing title, newest first."""
-    rows = with_title(questions, listings)
+def customer_questions(questions: DataFrame, listings: DataFrame,
+                       customer_ids: Iterable[int] | None = None) -> DataFrame:
+    """Each customer's questions with the listing title, newest first.
+
+    `customer_ids` reads these customers only. Titles are joined after the rows are numbered.
+    """
     numbered = group_position(
-        rows, ["customer_id"], [F.col("asked_at").desc(), F.col("question_id").desc()]
+        of_customers(questions, customer_ids), ["customer_id"],
+        [F.col("asked_at").desc(), F.col("question_id").desc()],
     )
-    return numbered.select("customer_id", "position", *QUESTION_COLUMNS)
+    return with_title(numbered, listings).select("customer_id", "position", *QUESTION_COLUMNS)
 
 
 CUSTOMER_QUESTIONS_SQL = """
@@ -109,18 +124,21 @@ def queue_rows(questions: DataFrame, customers: DataFrame, listings: DataFrame)
     found = questions.join(
         customers.select("customer_id", "customer_name", "email"), "customer_id", "inner"
     )
-    return with_title(found, listings).select(*QUEUE_COLUMNS)
+    return with_title(found, listings)
 
 
 def question_queue(questions: DataFrame, customers: DataFrame, listings: DataFrame) -> DataFrame:
-    """All questions of known customers: open ones first, then newest first, numbered."""
-    rows = queue_rows(questions, customers, listings).withColumn(
+    """All questions of known customers: open ones first, then newest first, numbered.
+
+    Names and titles are joined after the rows are numbered.
+    """
+    rows = questions.join(customers.select("customer_id"), "customer_id", "left_semi").withColumn(
         "_closed", F.when(F.col("status") == "OPEN", 0).otherwise(1)
     )
     numbered = global_position(
         rows, [F.col("_closed").asc(), F.col("asked_at").desc(), F.col("question_id").desc()]
     )
-    return numbered.select("position", *QUEUE_COLUMNS)
+    return queue_rows(numbered, customers, listings).select("position", *QUEUE_COLUMNS)
 
 
 QUESTION_QUEUE_SQL = """
@@ -137,7 +155,8 @@ def question_lookup(keys: DataFrame, questions: DataFrame, customers: DataFrame,
                     listings: DataFrame) -> DataFrame:
     """The queue's columns for a batch of question ids."""
     wanted = keys.select("question_id").where(F.col("question_id").isNotNull()).distinct()
-    return queue_rows(questions.join(wanted, "question_id", "left_semi"), customers, listings)
+    return queue_rows(
+        questions.join(wanted, "question_id", "left_semi"), customers, listings).select(*QUEUE_COLUMNS)
 
 
 QUESTION_LOOKUP_SQL = """
@@ -238,11 +257,8 @@ FROM customers c
 """
 
 
-def _ordered_structs(df: DataFrame, key: str, fields: list[str], name: str,
-                     limit: int | None = None) -> DataFrame:
-    """Per key: the rows' fields as structs in position order (the first `limit`, if given)."""
-    if limit is not None:
-        df = df.where(F.col("position") <= limit)
+def _ordered_structs(df: DataFrame, key: str, fields: list[str], name: str) -> DataFrame:
+    """Per key: the rows' fields as structs in position order."""
     return df.groupBy(key).agg(
         F.transform(
             F.sort_array(F.collect_list(F.struct("position", *fields))),
@@ -253,11 +269,13 @@ def _ordered_structs(df: DataFrame, key: str, fields: list[str], name: str,
 
 def customer_dashboard(customers: DataFrame, saved_listings: DataFrame, listings: DataFrame,
                        agents: DataFrame, questions: DataFrame, notifications: DataFrame,
-                       inbox_k: int = 50) -> DataFrame:
+                       inbox_k: int = 50, customer_ids: Iterable[int] | None = None) -> DataFrame:
     """One nested record per customer: profile, saved ids and listings, questions, inbox.
 
-    The saved listings and questions arrays hold every row.
+    The saved listings and questions arrays hold every row. `customer_ids` reads these customers only.
     """
+    customers, saved_listings, questions, notifications = (
+        of_customers(df, customer_ids) for df in (customers, saved_listings, questions, notifications))
     saved_fields = ["listing_id", "title", "price", "district", "agent_name", "saved_at"]
     question_fields = ["question_id", "listing_id", "title", "question", "status", "asked_at"]
     inbox_fields = ["notification_id", "listing_id", "title", "kind", "message", "is_read", "created_at"]

@@ -17,10 +17,8 @@ from estatelens.operators.search import active_listings
 def named_pairs(listing_features: DataFrame, features: DataFrame,
                 feature_categories: DataFrame) -> DataFrame:
     """Distinct (listing, feature) pairs with feature name and category; unknown ids drop."""
-    catalogue = F.broadcast(
-        features.join(F.broadcast(feature_categories), "category_id", "inner").select(
-            "feature_id", "feature_name", "category_id", "category_name"
-        )
+    catalogue = features.join(feature_categories, "category_id", "inner").select(
+        "feature_id", "feature_name", "category_id", "category_name"
     )
     return listing_features.select("listing_id", "feature_id").distinct().join(
         catalogue, "feature_id", "inner"

@@ -89,7 +89,7 @@ def search_listings(listings: DataFrame, agents: DataFrame, listing_features: Da
         found = found.where(F.col("district").isin(list(dict.fromkeys(districts))))
     if feature:
         # features is a fixed catalogue; the filtered list is a handful of ids.
-        wanted = F.broadcast(features.where(F.col("feature_name") == feature).select("feature_id"))
+        wanted = features.where(F.col("feature_name") == feature).select("feature_id")
         having = listing_features.join(wanted, "feature_id", "left_semi").select("listing_id")
         found = found.join(having, "listing_id", "left_semi")
     found = with_agent(found, agents, "agent_name").select(*PAGE_COLUMNS)
@@ -225,8 +225,7 @@ FROM listings l JOIN agents a ON a.agent_id = l.agent_id WHERE l.active
 def listings_with_features(listings: DataFrame, listing_features: DataFrame, features: DataFrame,
                            feature_categories: DataFrame, names: Sequence[str]) -> DataFrame:
     """Distinct (title, price, feature, category) for listings having any named feature."""
-    # Both catalogues are fixed and small; the named subset is a few rows.
-    named = F.broadcast(
+    named = (
         features.where(F.col("feature_name").isin(list(names)))
         .join(feature_categories, "category_id", "inner")
         .select("feature_id", "feature_name", "category_name")

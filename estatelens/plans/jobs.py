@@ -9,6 +9,8 @@ back.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,16 +243,18 @@ def saved_listing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.saved_listing_ids(Tables(spark, base_dir).saved_listings)
 
 
-def saved_listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
+def saved_listing_details(spark: SparkSession, base_dir: str,
+                          customer_ids: Iterable[int] | None = None) -> DataFrame:
     """Each customer's saved active listings with agent name and save time, newest first."""
     t = Tables(spark, base_dir)
-    return customers.saved_listing_details(t.saved_listings, t.listings, t.agents)
+    return customers.saved_listing_details(t.saved_listings, t.listings, t.agents, customer_ids)
 
 
-def customer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_questions(spark: SparkSession, base_dir: str,
+                       customer_ids: Iterable[int] | None = None) -> DataFrame:
     """Each customer's questions with the listing title, newest first."""
     t = Tables(spark, base_dir)
-    return customers.customer_questions(t.questions, t.listings)
+    return customers.customer_questions(t.questions, t.listings, customer_ids)
 
 
 def question_queue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,11 +289,13 @@ def customer_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def customer_dashboard(spark: SparkSession, base_dir: str, inbox_k=50) -> DataFrame:
+def customer_dashboard(spark: SparkSession, base_dir: str, inbox_k=50,
+                       customer_ids: Iterable[int] | None = None) -> DataFrame:
     """One nested record per customer: profile, saved ids and listings, questions, inbox."""
     t = Tables(spark, base_dir)
     return customers.customer_dashboard(
         t.customers, t.saved_listings, t.listings, t.agents, t.questions, t.notifications, inbox_k,
+        customer_ids,
     )
 
 

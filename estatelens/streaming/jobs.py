@@ -452,7 +452,7 @@ def stream_field_audit(spark: SparkSession, base_dir: str, source: str | None =
     commands = read_stream(spark, source or table_glob(base_dir, "commands"), "commands",
                            max_files_per_trigger)
     checked = listing_changes.patch_checks(commands, listings, agents, None, dedupe=False)
-    catalogue = F.broadcast(features.select("feature_id", "feature_name").dropDuplicates(["feature_id"]))
+    catalogue = features.select("feature_id", "feature_name").dropDuplicates(["feature_id"])
     requests = checked.select(
         "seq", "ts", "listing_id", F.col("_reason").alias("reason"),
         listing_changes.given_fields_json().alias("given"),
