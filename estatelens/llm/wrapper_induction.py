@@ -221,25 +221,42 @@ def hash_of(lines: Iterable[str]) -> int:
     return state.intdigest() - (1 << 63)
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    packed = rest_packed(pages, ["html"], ["text"])
-    schema = packed.drop("html").withColumns({
-        "_outline": F.lit(""), "_lines": F.expr("array(struct(0 as node, '' as line))"), "_article": F.lit(0).cast("long")}).schema
-    names = schema.names
-    lines_type = pa.list_(pa.struct([("node", pa.int32()), ("line", pa.string())]))
+def main_text(html: str | None, template: str, slots: list[dict] | None) -> str:
+    """The lines of a page under its host's wrapper, without those that belong to the template."""
+    page, lines = outline(html or "")
+    slots = slots or []
+    places, skip, parents = aligned(page, template), furniture(page), tree(page)[1]
+    root = content_root(template, tuple((s["node"], s["size"]) for s in slots))
+    fixed = {(s["node"], line) for s in slots for line in s["fixed"]}
+    inside = [places.get(0) == root]
+    for node in range(1, len(parents)):
+        inside.append(inside[parents[node]] or places.get(node) == root)
+    keep = inside if any(inside) else [True] * len(parents)
+    return "\n".join(t for n, t in lines if keep[n] and not skip[n]
+                     and not (fixed and (places.get(n), hash_of([t])) in fixed))
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Each page's host, outline, hash of its article, and node, hash and size of the article's lines."""
+    marks_type = pa.list_(pa.struct([("node", pa.int32()), ("line", pa.int64()), ("size", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_slices(batch.column(0), 1 << 23):
+            for a, b in text_slices(batch.column(1), 1 << 23):
                 part = batch.slice(a, b - a)
-                found = [outline(h or "") for h in part.column(0).to_pylist()]
-                own = [hash_of(t for n, t in lines if not furniture(o)[n]) for o, lines in found]
+                found = []
+                for html in part.column(1).to_pylist():
+                    page, lines = outline(html or "")
+                    skip = furniture(page)
+                    found.append((page, [(n, t) for n, t in lines if not skip[n]]))
                 yield pa.record_batch(
-                    [*part.columns[1:], pa.array([o for o, _ in found], pa.string()),
-                     pa.array([[{"node": n, "line": t} for n, t in lines] for _, lines in found], lines_type),
-                     pa.array(own, pa.int64())], names=names)
+                    [part.column(0), pa.array([o for o, _ in found], pa.string()),
+                     pa.array([[{"node": n, "line": hash_of([t]), "size": len(t)} for n, t in own] for _, own in found], marks_type),
+                     pa.array([hash_of(t for _, t in own) for _, own in found], pa.int64())],
+                    names=["_host", "_outline", "_marks", "_article"])
 
-    return packed.mapInArrow(run, schema)
+    return pages.select("_host", "html").mapInArrow(
+        run, "_host string, _outline string, _marks array<struct<node: int, line: long, size: int>>, _article long")
 
 
 def extract(pages: DataFrame, constant: float = 0.8, least_pages: int = 10) -> DataFrame:
@@ -248,27 +265,30 @@ def extract(pages: DataFrame, constant: float = 0.8, least_pages: int = 10) -> D
     `pages` needs `url` and `html`; other columns and repeated rows stay. A null or empty page has
     the empty text. A line counts as template if at least `constant` of a host's different articles
     have it in the same place, and `least_pages` of them do. Pages without a host share one.
+
+    Pages are parsed once to learn the wrappers and once to apply them, so no copy of their text is
+    kept or grouped. Wrappers are a table of their own: Spark sends it to all tasks if it is small,
+    and splits the pages of large hosts if it isn't.
     """
     named = pages.withColumn("_host", host_of("url"))
-    parsed = stored(_parsed(named).withColumn("_host", F.col("_rest._host")), "outlines")
-    templates = (parsed.groupBy("_host", "_outline").count().groupBy("_host")
-                 .agg(F.max(F.struct("count", "_outline"))["_outline"].alias("_template")))
+    parsed = stored(_outlines(named), "outlines")
+    templates = stored(parsed.groupBy("_host", "_outline").count().groupBy("_host")
+                       .agg(F.max(F.struct("count", "_outline"))["_outline"].alias("_template")), "templates")
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for host, page, template, lines in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                places, skip = aligned(page, template), furniture(page)
+                places = aligned(page, template)
                 # A line counts once a page, however often the page repeats it.
-                out += {(host, places[x["node"]], hash_of([x["line"]]), len(x["line"])) for x in lines
-                        if x["node"] in places and not skip[x["node"]]}
+                out += {(host, places[x["node"]], x["line"], x["size"]) for x in lines if x["node"] in places}
             columns = list(zip(*out, strict=True)) or [[]] * 4
             kinds = [pa.string(), pa.int32(), pa.int64(), pa.int32()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["_host", "node", "line", "size"])
 
-    articles = parsed.groupBy("_host", "_article").agg(F.min_by(F.struct("_outline", "_lines"), "_outline").alias("p"))
+    articles = parsed.groupBy("_host", "_article").agg(F.min_by(F.struct("_outline", "_marks"), "_outline").alias("p"))
     many = articles.groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
-    lines = (articles.join(templates, "_host").select("_host", "p._outline", "_template", "p._lines")
+    lines = (articles.join(templates, "_host").select("_host", "p._outline", "_template", "p._marks")
              .mapInArrow(slots, "_host string, node int, line long, size int")
              .groupBy("_host", "node", "line").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
              .join(many, "_host").withColumn("fixed", (F.col("n") >= least_pages) & (F.col("n") >= constant * F.col("_pages"))))
@@ -277,25 +297,16 @@ def extract(pages: DataFrame, constant: float = 0.8, least_pages: int = 10) -> D
         F.collect_list(F.when(F.col("fixed"), F.col("line"))).alias("fixed"),
     ).groupBy("_host").agg(F.sort_array(F.collect_list(F.struct("node", "size", "fixed"))).alias("_slots"))
 
-    joined = parsed.join(templates, "_host", "left").join(wrappers, "_host", "left").select(
-        "_outline", "_lines", "_template", "_slots", "_rest")
+    wrappers = stored(templates.join(wrappers, "_host", "left"), "wrappers")
+    joined = rest_packed(named, ["_host", "html"], ["text"]).join(wrappers, "_host", "left").select(
+        "html", "_template", "_slots", "_rest")
     schema = joined.select("_rest").withColumn("text", F.lit("")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, lines, template, slots in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
-                slots = slots or []
-                places, skip, parents = aligned(page, template), furniture(page), tree(page)[1]
-                root = content_root(template, tuple((s["node"], s["size"]) for s in slots))
-                fixed = {(s["node"], line) for s in slots for line in s["fixed"]}
-                inside = [places.get(0) == root]
-                for node in range(1, len(parents)):
-                    inside.append(inside[parents[node]] or places.get(node) == root)
-                keep = inside if any(inside) else [True] * len(parents)
-                texts.append("\n".join(
-                    x["line"] for x in lines or () if keep[x["node"]] and not skip[x["node"]]
-                    and not (fixed and (places.get(x["node"]), hash_of([x["line"]])) in fixed)))
-            yield pa.record_batch([batch.column(4), pa.array(texts, pa.string())], names=["_rest", "text"])
-
-    return rest_unpacked(joined.mapInArrow(cut, schema)).drop("_host")
+            for a, b in text_slices(batch.column(0), 1 << 23):
+                part = batch.slice(a, b - a)
+                texts = [main_text(*row) for row in zip(*(part.column(i).to_pylist() for i in range(3)), strict=True)]
+                yield pa.record_batch([part.column(3), pa.array(texts, pa.string())], names=["_rest", "text"])
+
+    return rest_unpacked(joined.mapInArrow(cut, schema))
