@@ -31,7 +31,7 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never read.
-SILENT = set("head script style noscript template iframe object svg canvas audio video math".split())
+SILENT = set("head title script style noscript template iframe object svg canvas audio video math".split())
 FURNITURE = set("nav footer aside form button select textarea dialog menu fieldset".split())
 # Words in class, id and role that mark page furniture.
 MARKS = re.compile(
@@ -42,6 +42,8 @@ MARKS = re.compile(
 # Start tags that end an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
+# Start tags that can stand in a head; any other one ends it.
+IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template head".split())
 SECTIONS = set("html body div main article section center table tbody tr td".split())
 
 
@@ -82,7 +84,21 @@ class Outline(HTMLParser):
         self.at[node] = 0
         return node
 
+    def close_from(self, at: int) -> None:
+        """Close the open elements from number `at` on."""
+        self.silent -= sum(t in SILENT for t, _ in self.open[at:])
+        del self.open[at:]
+
+    def end_head(self, tag: str) -> None:
+        """Close an open head where `tag` can't stand in it; the end tag of a head is optional."""
+        if self.silent and (tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD):
+            for i, (name, _) in enumerate(self.open):
+                if name == "head":
+                    self.close_from(i)
+                    return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_head(tag)
         if tag in INLINE:
             if tag == "br":
                 self.words.append(" ")
@@ -96,7 +112,7 @@ class Outline(HTMLParser):
         elif tag in ENDS:
             for i in range(len(tags) - 1, 0, -1):
                 if tags[i] in ENDS[tag]:
-                    del self.open[i:]
+                    self.close_from(i)
                     break
                 if tags[i] in ("ul", "ol", "dl", "table", "select"):
                     break
@@ -116,11 +132,12 @@ class Outline(HTMLParser):
         self.flush()
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                self.silent -= sum(t in SILENT for t, _ in self.open[i:])
-                del self.open[i:]
+                self.close_from(i)
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.silent and data.strip():
+            self.end_head("")
         if not self.silent:
             self.words.append(data)
 

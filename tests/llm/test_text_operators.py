@@ -99,6 +99,16 @@ def test_main_text_drops_furniture_and_template_lines(spark):
     assert (got[20], got[21], got[22]) == ("", "", "only")
 
 
+def test_open_heads_and_items_end_where_html_ends_them():
+    def lines(html: str) -> list[str]:
+        return [text for _, text in wrapper_induction.outline(html)[1]]
+
+    for start in ("<body><p>", "<p>", "<span>", "", "</head><body><p>"):
+        assert lines(f"<html><head><meta charset=utf-8><title>t</title><style>p{{}}</style>{start}All of it") == ["All of it"]
+    assert lines("<title>t</title><p>No head") == ["No head"]
+    assert lines("<ul><li>a<svg><path><li>b</ul><p>c") == ["a", "b", "c"]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def row(name, day, kind, etag, body=None, url="http://Ev.example/a"):
         return name, url, datetime(2026, 1, day), kind, {"ETag": etag, "X": name}, body
