@@ -3,9 +3,8 @@
 Pages of a host share a template. Each page is reduced to its outline, the tree of its block
 elements with repeated siblings taken together. The host's most frequent outline is its template,
 and every page's outline is aligned with it by simple tree matching. Text that stays the same on
-most of a host's pages belongs to the template; slots whose text varies hold content. The wrapper is
-the template node around most of the varying text; the text under it, without the parts marked as
-menus, notices, adverts and the like, is the page's main text.
+most of a host's pages belongs to the template; slots whose text varies hold content. A page's main
+text is all its text but the template's and the parts marked as menus, notices, adverts and the like.
 
 Statistics are counted over all pages before anything is joined back, so a host with very many
 pages is never in one place. Identical articles count once, so copies don't look like a template.
@@ -44,7 +43,6 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}}
 # Start tags that can stand in a head; any other one ends it.
 IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template head".split())
-SECTIONS = set("html body div main article section center table tbody tr td".split())
 
 
 class Outline(HTMLParser):
@@ -176,8 +174,11 @@ def furniture(text: str) -> list[bool]:
 
 
 @lru_cache(4096)
-def aligned(page: str, template: str) -> dict[int, int]:
-    """Simple tree matching: page nodes to template nodes, as many as order and labels allow."""
+def aligned(page: str, template: str) -> list[int]:
+    """The template node for each page node, by simple tree matching.
+
+    As many nodes are matched as order and labels allow; any other has the place of the node around it.
+    """
     (labels, _, kids), (their_labels, _, their_kids) = tree(page), tree(template)
     known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
 
@@ -203,33 +204,17 @@ def aligned(page: str, template: str) -> dict[int, int]:
             known[a, b] = best[-1][-1] + 1, pairs
         return known[a, b]
 
-    out, open_ = {}, [(0, 0)]
+    found, open_ = {}, [(0, 0)]
     while open_:
         a, b = open_.pop()
-        out[a] = b
+        found[a] = b
         open_ += match(a, b)[1]
+    out = [0]
+    for node, parent in enumerate(tree(page)[1][1:], 1):
+        out.append(found.get(node, out[parent]))
     return out
 
 
-@lru_cache(4096)
-def content_root(template: str, sizes: tuple[tuple[int, int], ...]) -> int:
-    """The innermost section around most of the varying text; `sizes`: characters by node."""
-    labels, parents, kids = tree(template)
-    total, skip = [0] * len(labels), furniture(template)
-    for node, size in sizes:
-        while not skip[node]:
-            total[node] += size
-            if not node:
-                break
-            node = parents[node]
-    node = 0
-    while True:
-        inner = [k for k in kids[node] if labels[k].partition(".")[0] in SECTIONS and total[k] > 0.8 * total[node] > 0]
-        if not inner:
-            return node
-        node = inner[0]
-
-
 def hash_of(lines: Iterable[str]) -> int:
     """A signed 64-bit hash of some lines of text."""
     state = xxhash.xxh64(seed=42)
@@ -239,23 +224,16 @@ def hash_of(lines: Iterable[str]) -> int:
 
 
 def main_text(html: str | None, template: str, slots: list[dict] | None) -> str:
-    """The lines of a page under its host's wrapper, without those that belong to the template."""
+    """The lines of a page that are neither furniture nor part of its host's template."""
     page, lines = outline(html or "")
-    slots = slots or []
-    places, skip, parents = aligned(page, template), furniture(page), tree(page)[1]
-    root = content_root(template, tuple((s["node"], s["size"]) for s in slots))
-    fixed = {(s["node"], line) for s in slots for line in s["fixed"]}
-    inside = [places.get(0) == root]
-    for node in range(1, len(parents)):
-        inside.append(inside[parents[node]] or places.get(node) == root)
-    keep = inside if any(inside) else [True] * len(parents)
-    return "\n".join(t for n, t in lines if keep[n] and not skip[n]
-                     and not (fixed and (places.get(n), hash_of([t])) in fixed))
+    places, skip = aligned(page, template), furniture(page)
+    fixed = {(s["node"], line) for s in slots or () for line in s["fixed"]}
+    return "\n".join(t for n, t in lines if not skip[n] and not (fixed and (places[n], hash_of([t])) in fixed))
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page's host, outline, hash of its article, and node, hash and size of the article's lines."""
-    marks_type = pa.list_(pa.struct([("node", pa.int32()), ("line", pa.int64()), ("size", pa.int32())]))
+    """Each page's host, outline, hash of its article, and node and hash of the article's lines."""
+    marks_type = pa.list_(pa.struct([("node", pa.int32()), ("line", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,12 +246,12 @@ def _outlines(pages: DataFrame) -> DataFrame:
                     found.append((page, [(n, t) for n, t in lines if not skip[n]]))
                 yield pa.record_batch(
                     [part.column(0), pa.array([o for o, _ in found], pa.string()),
-                     pa.array([[{"node": n, "line": hash_of([t]), "size": len(t)} for n, t in own] for _, own in found], marks_type),
+                     pa.array([[{"node": n, "line": hash_of([t])} for n, t in own] for _, own in found], marks_type),
                      pa.array([hash_of(t for _, t in own) for _, own in found], pa.int64())],
                     names=["_host", "_outline", "_marks", "_article"])
 
     return pages.select("_host", "html").mapInArrow(
-        run, "_host string, _outline string, _marks array<struct<node: int, line: long, size: int>>, _article long")
+        run, "_host string, _outline string, _marks array<struct<node: int, line: long>>, _article long")
 
 
 def extract(pages: DataFrame, constant: float = 0.8, least_pages: int = 10) -> DataFrame:
@@ -298,21 +276,19 @@ def extract(pages: DataFrame, constant: float = 0.8, least_pages: int = 10) -> D
             for host, page, template, lines in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 places = aligned(page, template)
                 # A line counts once a page, however often the page repeats it.
-                out += {(host, places[x["node"]], x["line"], x["size"]) for x in lines if x["node"] in places}
-            columns = list(zip(*out, strict=True)) or [[]] * 4
-            kinds = [pa.string(), pa.int32(), pa.int64(), pa.int32()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["_host", "node", "line", "size"])
+                out += {(host, places[x["node"]], x["line"]) for x in lines}
+            columns = list(zip(*out, strict=True)) or [[]] * 3
+            kinds = [pa.string(), pa.int32(), pa.int64()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["_host", "node", "line"])
 
     articles = parsed.groupBy("_host", "_article").agg(F.min_by(F.struct("_outline", "_marks"), "_outline").alias("p"))
     many = articles.groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
     lines = (articles.join(templates, "_host").select("_host", "p._outline", "_template", "p._marks")
-             .mapInArrow(slots, "_host string, node int, line long, size int")
-             .groupBy("_host", "node", "line").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+             .mapInArrow(slots, "_host string, node int, line long")
+             .groupBy("_host", "node", "line").agg(F.count(F.lit(1)).alias("n"))
              .join(many, "_host").withColumn("fixed", (F.col("n") >= least_pages) & (F.col("n") >= constant * F.col("_pages"))))
-    wrappers = lines.groupBy("_host", "node").agg(
-        F.sum(F.when(~F.col("fixed"), F.col("size")).otherwise(0)).alias("size"),
-        F.collect_list(F.when(F.col("fixed"), F.col("line"))).alias("fixed"),
-    ).groupBy("_host").agg(F.sort_array(F.collect_list(F.struct("node", "size", "fixed"))).alias("_slots"))
+    wrappers = (lines.where("fixed").groupBy("_host", "node").agg(F.collect_list("line").alias("fixed"))
+                .groupBy("_host").agg(F.collect_list(F.struct("node", "fixed")).alias("_slots")))
 
     wrappers = stored(templates.join(wrappers, "_host", "left"), "wrappers")
     joined = rest_packed(named, ["_host", "html"], ["text"]).join(wrappers, "_host", "left").select(

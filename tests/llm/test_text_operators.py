@@ -99,6 +99,19 @@ def test_main_text_drops_furniture_and_template_lines(spark):
     assert (got[20], got[21], got[22]) == ("", "", "only")
 
 
+def main_texts(spark, pages: list[str]) -> list[str]:
+    """The main texts of some pages of one host."""
+    table = spark.createDataFrame([(i, "http://h.example/", html) for i, html in enumerate(pages)], "page_id int, url string, html string")
+    return [r["text"] for r in wrapper_induction.extract(table).orderBy("page_id").collect()]
+
+
+def test_main_text_keeps_short_parts_beside_long_ones(spark):
+    pages = [f"<body><div>Our site</div><article><div class=intro>Intro {i}</div><div class=text>{f'Long text {i} ' * 9}</div></article>"
+             + "<section>Only here</section>" * (i == 5) for i in range(12)]
+    assert main_texts(spark, pages) == [
+        f"Intro {i}\n{f'Long text {i} ' * 9}".strip() + "\nOnly here" * (i == 5) for i in range(12)]
+
+
 def test_open_heads_and_items_end_where_html_ends_them():
     def lines(html: str) -> list[str]:
         return [text for _, text in wrapper_induction.outline(html)[1]]
