@@ -5,6 +5,7 @@ elements with repeated siblings taken together. The host's most frequent outline
 and every page's outline is aligned with it by simple tree matching. Text that stays the same on
 most of a host's pages belongs to the template; slots whose text varies hold content. A page's main
 text is all its text but the template's and the parts marked as menus, notices, adverts and the like.
+A mark that encloses nearly all of a host's varying text says nothing there and is ignored.
 
 Statistics are counted over all pages before anything is joined back, so a host with very many
 pages is never in one place. Identical articles count once, so copies don't look like a template.
@@ -34,10 +35,10 @@ SILENT = set("head title script style noscript template iframe object svg canvas
 FURNITURE = set("nav footer aside form button select textarea dialog menu fieldset".split())
 # Words in class, id and role that mark page furniture.
 MARKS = re.compile(
-    r"(^|[^a-z])(ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|"
+    r"(?<![a-z])(ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|"
     r"overlay|sidebar|side-bar|complementary|menu|nav|navbar|navigation|breadcrumbs?|masthead|site-?header|page-?header|footer|"
     r"comments?|commentlist|disqus|respond|repl(y|ies)|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|signup|"
-    r"login|search|widget|toolbar|pagination|pager|contentinfo)($|[^a-z])")
+    r"login|search|widget|toolbar|pagination|pager|contentinfo)(?![a-z])")
 # Start tags that end an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -54,16 +55,18 @@ class Outline(HTMLParser):
         self.kids: list[list[int]] = [[]]
         self.at = [0]
         self.open: list[tuple[str, int]] = [("", 0)]
-        self.lines: list[tuple[int, str]] = []
+        self.lines: list[tuple[int, str, int]] = []
         self.words: list[str] = []
         self.silent = 0
+        self.linked = False
+        self.plain = 0
 
     def flush(self) -> None:
         if self.words:
             text = " ".join("".join(self.words).split())
             if text:
-                self.lines.append((self.open[-1][1], text))
-            self.words = []
+                self.lines.append((self.open[-1][1], text, self.plain))
+            self.words, self.plain = [], 0
 
     def child(self, parent: int, label: str) -> int:
         """The outline node for the next child of `parent`; a repeated sibling shares its node."""
@@ -100,6 +103,7 @@ class Outline(HTMLParser):
         if tag in INLINE:
             if tag == "br":
                 self.words.append(" ")
+            self.linked |= tag == "a"
             return
         self.flush()
         if tag in VOID:
@@ -126,6 +130,7 @@ class Outline(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
+            self.linked &= tag != "a"
             return
         self.flush()
         for i in range(len(self.open) - 1, 0, -1):
@@ -138,10 +143,11 @@ class Outline(HTMLParser):
             self.end_head("")
         if not self.silent:
             self.words.append(data)
+            self.plain += 0 if self.linked else len(data.strip())
 
 
-def outline(html: str) -> tuple[str, list[tuple[int, str]]]:
-    """(outline as text, [(node, line of text)]) of a page."""
+def outline(html: str) -> tuple[str, list[tuple[int, str, int]]]:
+    """(outline as text, [(node, line of text, its characters outside links)]) of a page."""
     page = Outline()
     page.feed(html)
     page.close()
@@ -160,19 +166,51 @@ def tree(text: str) -> tuple[list[str], list[int], list[list[int]]]:
 
 
 @lru_cache(4096)
-def furniture(text: str) -> list[bool]:
-    """For each node of an outline, whether it or a node around it is page furniture."""
+def marks(text: str) -> list[tuple[str, ...]]:
+    """For each node of an outline, what marks it or a node around it as page furniture, outermost first.
+
+    A mark is an element, or a class up to the word that marks it: `has-sidebar` isn't `sidebar`.
+    """
     labels, parents, _ = tree(text)
-    out, inside = [False], [False]
+    out, inside = [()], [False]
     for label, parent in zip(labels[1:], parents[1:], strict=True):
         tag, _, named = label.rstrip("!").partition(".")
         site_header = tag == "header" and not inside[parent]
-        marked = tag not in ("html", "body", "article", "main") and bool(MARKS.search(named))
-        out.append(out[parent] or tag in FURNITURE or site_header or marked or label.endswith("!"))
+        own = [f"<{label}>"] if tag in FURNITURE or site_header or label.endswith("!") else []
+        if tag not in ("html", "body", "article", "main"):
+            own += [word[: m.end()] for word in named.split() for m in MARKS.finditer(word)]
+        out.append(tuple(dict.fromkeys((*out[parent], *own))))
         inside.append(inside[parent] or tag in ("article", "main"))
     return out
 
 
+@lru_cache(4096)
+def ignored_marks(text: str, sizes: tuple[tuple[int, int], ...], times: int, more: int) -> frozenset[str]:
+    """Marks that enclose the text itself; `sizes`: characters by node.
+
+    That is so if a mark encloses over `times` the unmarked text and `more` characters, or if there
+    is no unmarked text. The largest is ignored first; marks inside it are then judged anew.
+    """
+    above, ignored = marks(text), set()
+    while True:
+        outside, enclosed = 0, {}
+        for node, size in sizes:
+            left = [m for m in above[node] if m not in ignored]
+            outside += 0 if left else size
+            for mark in left:
+                enclosed[mark] = enclosed.get(mark, 0) + size
+        largest = max(enclosed, key=enclosed.get, default=None)
+        if largest is None or enclosed[largest] <= (times * outside + more if outside else 0):
+            return frozenset(ignored)
+        ignored.add(largest)
+
+
+@lru_cache(4096)
+def furniture(text: str, ignored: frozenset[str]) -> list[bool]:
+    """For each node of an outline, whether it or a node around it is page furniture."""
+    return [not ignored.issuperset(own) for own in marks(text)]
+
+
 @lru_cache(4096)
 def aligned(page: str, template: str) -> list[int]:
     """The template node for each page node, by simple tree matching.
@@ -226,14 +264,16 @@ def hash_of(lines: Iterable[str]) -> int:
 def main_text(html: str | None, template: str, slots: list[dict] | None) -> str:
     """The lines of a page that are neither furniture nor part of its host's template."""
     page, lines = outline(html or "")
-    places, skip = aligned(page, template), furniture(page)
+    places = aligned(page, template)
+    # A short page's advert may be longer than its text, so some characters more are asked for.
+    skip = furniture(page, ignored_marks(template, tuple((s["node"], s["size"]) for s in slots or ()), 4, 200))
     fixed = {(s["node"], line) for s in slots or () for line in s["fixed"]}
-    return "\n".join(t for n, t in lines if not skip[n] and not (fixed and (places[n], hash_of([t])) in fixed))
+    return "\n".join(t for n, t, _ in lines if not skip[n] and not (fixed and (places[n], hash_of([t])) in fixed))
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page's host, outline, hash of its article, and node and hash of the article's lines."""
-    marks_type = pa.list_(pa.struct([("node", pa.int32()), ("line", pa.int64())]))
+    """Each page's host, outline, hash of its article, and node, hash and size of its lines."""
+    kinds = [pa.string(), pa.list_(pa.struct([("node", pa.int32()), ("line", pa.int64()), ("size", pa.int32())])), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,16 +282,15 @@ def _outlines(pages: DataFrame) -> DataFrame:
                 found = []
                 for html in part.column(1).to_pylist():
                     page, lines = outline(html or "")
-                    skip = furniture(page)
-                    found.append((page, [(n, t) for n, t in lines if not skip[n]]))
+                    hashed = [{"node": n, "line": hash_of([t]), "size": size} for n, t, size in lines]
+                    skip = furniture(page, ignored_marks(page, tuple((n, size) for n, _, size in lines), 1, 0))
+                    found.append((page, hashed, hash_of(t for n, t, _ in lines if not skip[n])))
                 yield pa.record_batch(
-                    [part.column(0), pa.array([o for o, _ in found], pa.string()),
-                     pa.array([[{"node": n, "line": hash_of([t])} for n, t in own] for _, own in found], marks_type),
-                     pa.array([hash_of(t for _, t in own) for _, own in found], pa.int64())],
-                    names=["_host", "_outline", "_marks", "_article"])
+                    [part.column(0), *(pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True))],
+                    names=["_host", "_outline", "_lines", "_article"])
 
     return pages.select("_host", "html").mapInArrow(
-        run, "_host string, _outline string, _marks array<struct<node: int, line: long>>, _article long")
+        run, "_host string, _outline string, _lines array<struct<node: int, line: long, size: int>>, _article long")
 
 
 def extract(pages: DataFrame, constant: float = 0.8, least_pages: int = 10) -> DataFrame:
@@ -276,19 +315,21 @@ def extract(pages: DataFrame, constant: float = 0.8, least_pages: int = 10) -> D
             for host, page, template, lines in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 places = aligned(page, template)
                 # A line counts once a page, however often the page repeats it.
-                out += {(host, places[x["node"]], x["line"]) for x in lines}
-            columns = list(zip(*out, strict=True)) or [[]] * 3
-            kinds = [pa.string(), pa.int32(), pa.int64()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["_host", "node", "line"])
+                out += {(host, places[x["node"]], x["line"], x["size"]) for x in lines}
+            columns = list(zip(*out, strict=True)) or [[]] * 4
+            kinds = [pa.string(), pa.int32(), pa.int64(), pa.int32()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["_host", "node", "line", "size"])
 
-    articles = parsed.groupBy("_host", "_article").agg(F.min_by(F.struct("_outline", "_marks"), "_outline").alias("p"))
+    articles = parsed.groupBy("_host", "_article").agg(F.min_by(F.struct("_outline", "_lines"), "_outline").alias("p"))
     many = articles.groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
-    lines = (articles.join(templates, "_host").select("_host", "p._outline", "_template", "p._marks")
-             .mapInArrow(slots, "_host string, node int, line long")
-             .groupBy("_host", "node", "line").agg(F.count(F.lit(1)).alias("n"))
+    lines = (articles.join(templates, "_host").select("_host", "p._outline", "_template", "p._lines")
+             .mapInArrow(slots, "_host string, node int, line long, size int")
+             .groupBy("_host", "node", "line").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
              .join(many, "_host").withColumn("fixed", (F.col("n") >= least_pages) & (F.col("n") >= constant * F.col("_pages"))))
-    wrappers = (lines.where("fixed").groupBy("_host", "node").agg(F.collect_list("line").alias("fixed"))
-                .groupBy("_host").agg(F.collect_list(F.struct("node", "fixed")).alias("_slots")))
+    wrappers = lines.groupBy("_host", "node").agg(
+        F.sum(F.when(~F.col("fixed"), F.col("size")).otherwise(0)).alias("size"),
+        F.collect_list(F.when(F.col("fixed"), F.col("line"))).alias("fixed"),
+    ).groupBy("_host").agg(F.sort_array(F.collect_list(F.struct("node", "size", "fixed"))).alias("_slots"))
 
     wrappers = stored(templates.join(wrappers, "_host", "left"), "wrappers")
     joined = rest_packed(named, ["_host", "html"], ["text"]).join(wrappers, "_host", "left").select(

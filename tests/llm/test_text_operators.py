@@ -112,9 +112,19 @@ def test_main_text_keeps_short_parts_beside_long_ones(spark):
         f"Intro {i}\n{f'Long text {i} ' * 9}".strip() + "\nOnly here" * (i == 5) for i in range(12)]
 
 
+def test_main_text_inside_marked_wrappers(spark):
+    starts = ["<form id=page>", "<div class='site-content has-sidebar'>", "<div class='elementor-widget-theme-post-content'>",
+              "<form><div class='content has-sidebar'><div class=widget>"]
+    for start in starts:
+        pages = [f"<body><nav><a href=/>Home</a></nav><div>Our site</div>{start}<h1>News {i}</h1><p>{f'Text {i} ' * 5}</p>"
+                 f"<div class=sidebar>side {i}</div><div class=comments>nice {i}</div>" for i in range(12)]
+        assert main_texts(spark, pages) == [f"News {i}\n{f'Text {i} ' * 5}".strip() for i in range(12)]
+    assert main_texts(spark, [f"<body>{starts[0]}<p>Alone"]) == ["Alone"]
+
+
 def test_open_heads_and_items_end_where_html_ends_them():
     def lines(html: str) -> list[str]:
-        return [text for _, text in wrapper_induction.outline(html)[1]]
+        return [text for _, text, _ in wrapper_induction.outline(html)[1]]
 
     for start in ("<body><p>", "<p>", "<span>", "", "</head><body><p>"):
         assert lines(f"<html><head><meta charset=utf-8><title>t</title><style>p{{}}</style>{start}All of it") == ["All of it"]
