@@ -298,7 +298,9 @@ def extract(pages: DataFrame, constant: float = 0.8, least_pages: int = 10) -> D
 
     `pages` needs `url` and `html`; other columns and repeated rows stay. A null or empty page has
     the empty text. A line counts as template if at least `constant` of a host's different articles
-    have it in the same place, and `least_pages` of them do. Pages without a host share one.
+    have it in the same place, and enough of them do: two where nothing else stands in that place,
+    and up to `least_pages` the more the text there varies, or the more the articles look like
+    edited copies, with over half of their text in common. Pages without a host share one.
 
     Pages are parsed once to learn the wrappers and once to apply them, so no copy of their text is
     kept or grouped. Wrappers are a table of their own: Spark sends it to all tasks if it is small,
@@ -325,11 +327,19 @@ def extract(pages: DataFrame, constant: float = 0.8, least_pages: int = 10) -> D
     lines = (articles.join(templates, "_host").select("_host", "p._outline", "_template", "p._lines")
              .mapInArrow(slots, "_host string, node int, line long, size int")
              .groupBy("_host", "node", "line").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
-             .join(many, "_host").withColumn("fixed", (F.col("n") >= least_pages) & (F.col("n") >= constant * F.col("_pages"))))
-    wrappers = lines.groupBy("_host", "node").agg(
-        F.sum(F.when(~F.col("fixed"), F.col("size")).otherwise(0)).alias("size"),
-        F.collect_list(F.when(F.col("fixed"), F.col("line"))).alias("fixed"),
-    ).groupBy("_host").agg(F.sort_array(F.collect_list(F.struct("node", "size", "fixed"))).alias("_slots"))
+             .join(many, "_host").withColumn("common", (F.col("n") >= 2) & (F.col("n") >= constant * F.col("_pages"))))
+    places = lines.groupBy("_host", "node").agg(
+        F.sum(F.when(~F.col("common"), F.col("size")).otherwise(0)).alias("size"),
+        F.sum(F.when(F.col("common"), F.col("size")).otherwise(0)).alias("same"),
+        (F.sum(F.when(~F.col("common"), F.col("n")).otherwise(0)) / F.sum("n")).alias("varies"),
+        F.collect_list(F.when(F.col("common"), F.struct("line", "n", "size"))).alias("common"))
+    needed = f"2 + {least_pages - 2} * greatest(p.varies, 2 * coalesce(_same, 0) - 1)"
+    wrappers = places.groupBy("_host").agg(
+        F.expr("try_divide(sum(same), sum(same + size))").alias("_same"),
+        F.sort_array(F.collect_list(F.struct("node", "size", "varies", "common"))).alias("_places"),
+    ).select("_host", F.expr(f"""transform(_places, p -> struct(
+        p.node, p.size + aggregate(filter(p.common, c -> c.n < {needed}), 0L, (sum, c) -> sum + c.size) as size,
+        transform(filter(p.common, c -> c.n >= {needed}), c -> c.line) as fixed))""").alias("_slots"))
 
     wrappers = stored(templates.join(wrappers, "_host", "left"), "wrappers")
     joined = rest_packed(named, ["_host", "html"], ["text"]).join(wrappers, "_host", "left").select(

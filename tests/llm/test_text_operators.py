@@ -122,6 +122,17 @@ def test_main_text_inside_marked_wrappers(spark):
     assert main_texts(spark, [f"<body>{starts[0]}<p>Alone"]) == ["Alone"]
 
 
+def test_template_lines_of_small_hosts(spark):
+    def page(i: int) -> str:
+        return f"<body><article><h1>News {i}</h1><p>{f'Text {i} ' * 5}</p><p>Quoted by all</p><div>Read our magazine</div></article>"
+
+    for count in (2, 3, 9):
+        assert main_texts(spark, [page(i) for i in range(count)]) == [
+            f"News {i}\n{f'Text {i} ' * 5}".strip() + "\nQuoted by all" * (count < 6) for i in range(count)]
+    copies = [f"<body><h1>One title</h1><p>{'The same long text. ' * 9}</p><p>Edit {i}</p>" for i in range(2)]
+    assert all(text.startswith("One title\nThe same long text.") for text in main_texts(spark, copies))
+
+
 def test_open_heads_and_items_end_where_html_ends_them():
     def lines(html: str) -> list[str]:
         return [text for _, text, _ in wrapper_induction.outline(html)[1]]
