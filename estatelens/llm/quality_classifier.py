@@ -113,7 +113,8 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> Model:
             model = train([t for _, t, _ in found], [y for *_, y in found])
             yield pa.record_batch([pa.array([model.shares.tobytes()]), pa.array([model.bias])], names=["shares", "bias"])
 
-    got = rows.coalesce(1).mapInArrow(learn, "shares binary, bias double").collect()
+    # Only the sampled rows move to one task; with coalesce(1) it would read all documents.
+    got = rows.repartition(1).mapInArrow(learn, "shares binary, bias double").collect()
     if not got:
         return Model(np.zeros(1 << BITS, np.float32), 0.0)
     return Model(np.frombuffer(got[0]["shares"], np.float32), got[0]["bias"])

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import sentencepiece
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from estatelens.llm import (
@@ -67,6 +68,18 @@ def test_classifier_learns_shouting(spark):
     assert quality_classifier.fit(table.limit(0), table.select("doc_id", "label").limit(0)).score("x") == 0.5
 
 
+def test_training_rows_are_found_in_many_tasks(spark):
+    elsewhere = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        elsewhere.add(int(TaskContext.get().partitionId() > 0))
+        yield from batches
+
+    table = spark.range(0, 60, 1, 4).selectExpr("id doc_id", "concat('text ', id) text").mapInArrow(seen, "doc_id long, text string")
+    quality_classifier.fit(table, spark.range(60).selectExpr("id doc_id", "id % 2 label"))
+    assert elsewhere.value == 3
+
+
 def test_phrase_likeness(spark):
     base = " ".join(f"oda{i * 7919 % 1000}" for i in range(400))
     table = spark.createDataFrame([(base, base[:-300] + "x" * 300), ("", None), (base, "tamamen farklı")], "a string, b string")
