@@ -91,6 +91,18 @@ def best_batches(k: int):
     return run
 
 
+def block_pairs(asked: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each block of queries with each block of candidates of the same width.
+
+    Most vectors have one width, so candidate blocks are dealt over buckets and query blocks are
+    repeated for each; by width alone, one task would make all pairs.
+    """
+    buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = blocks.withColumn("_bucket", F.pmod(F.xxhash64("_block"), F.lit(buckets)))
+    repeated = asked.join(F.broadcast(dealt.select("width", "_bucket").distinct()), "width")
+    return repeated.join(dealt, ["width", "_bucket"])
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, query_rows: int = 1024,
           candidate_rows: int = 8192) -> DataFrame:
     """The `k` candidates with the highest inner product for each query, ties to the smaller id.
@@ -104,7 +116,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, query_rows: in
     asked = stored(quantised(queries).mapInArrow(block_batches(query_rows), BLOCKS), "query-blocks")
     asked = asked.select(F.col("ids").alias("_ids"), F.col("weights").alias("_weights"), "width")
     # Each block of queries meets each block of candidates once, in a task of its own.
-    pairs = (asked.join(blocks, "width").select("_ids", "_weights", "ids", "weights", "width")
+    pairs = (block_pairs(asked, blocks).select("_ids", "_weights", "ids", "weights", "width")
              .repartition(F.xxhash64("_ids", "ids")))
     found = pairs.mapInArrow(best_batches(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -8,6 +8,7 @@ from datetime import datetime
 import numpy as np
 import sentencepiece
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from estatelens.llm import (
@@ -59,6 +60,22 @@ def test_top_k_ties_and_unusable_vectors(spark):
     assert top_k_search.top_k(table.limit(0), table).count() == 0
 
 
+def test_vector_blocks_meet_in_many_tasks(spark):
+    blocks = spark.range(40).selectExpr("id _block", "cast(string(id) as binary) ids", "cast('' as binary) weights", "2 width")
+    asked = blocks.limit(3).selectExpr("ids _ids", "weights _weights", "width")
+    held = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in held}
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        pairs = top_k_search.block_pairs(asked, blocks).select("_ids", "ids", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(pairs) == len({(bytes(p["_ids"]), bytes(p["ids"])) for p in pairs}) == 120
+    assert len({p["task"] for p in pairs}) > 1
+
+
 def test_classifier_learns_shouting(spark):
     rows = [(i, ("a quiet house near the sea " if i % 2 else "BUY!! NOW!! ") * (1 + i % 3), i % 2) for i in range(60)]
     table = spark.createDataFrame([*rows, (None, None, None), (99, "", 1)], "doc_id long, text string, label int")
