@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import packing, piece_transducer, quality_classifier, simhash, top_k_search, url_rules, wrapper_induction
+from estatelens.llm import (
+    packing,
+    piece_transducer,
+    quality_classifier,
+    simhash,
+    target_resampling,
+    tokenizer_alignment,
+    top_k_search,
+    toxicity,
+    url_rules,
+    wrapper_induction,
+)
 from estatelens.llm import repeated_passages as passages
 
 URL_RULES = [
@@ -75,3 +86,25 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     coded = piece_transducer.decode(piece_transducer.encode(documents))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labelled rows outside one fold."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = quality_classifier.held_out()
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(documents, toxicity.fit(documents, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of all documents, drawn towards the words of the benchmark texts."""
+    documents, target = (_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return target_resampling.resample(documents.select("doc_id", "text"), target).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document correspond, judged by the whole corpus."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return tokenizer_alignment.link_totals(tokenizer_alignment.align(documents))
