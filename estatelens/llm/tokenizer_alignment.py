@@ -25,7 +25,7 @@ from estatelens.llm.chunks import ChunkCache
 from estatelens.llm.storage import stored, text_slices
 
 #: Bytes of text whose id pairs are counted together; a task's memory grows with it.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 #: Stands before each text, so that its first token starts with a space like all others.
 LEAD = "x"
 
@@ -50,7 +50,6 @@ class TokenSource:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], tokens: list[bytes]):
         self.tokens = tokens
         self.sizes = np.array([len(t) for t in tokens], np.int64)
-        self.names = [str(i) for i in range(len(tokens))]
         self.chunks = ChunkCache(encode, np.array([t.startswith(b" ") for t in tokens]))
         self.lead = len(encode([LEAD])[0])
 
@@ -92,27 +91,21 @@ def piece_source(path: str) -> TokenSource:
     return TokenSource(encode, tokens)
 
 
-def group_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[int]]:
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, ascending, and how often each occurs."""
+    values = np.sort(values)
+    last = np.flatnonzero(np.append(values[1:] != values[:-1], len(values) > 0))
+    return values[last], np.diff(last, prepend=-1)
+
+
+def group_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either list lie before each common end. Both lists end alike."""
     raw_a, raw_b = ends_a.astype("<u4").tobytes(), ends_b.astype("<u4").tobytes()
     a, b = ends_a.tolist(), ends_b.tolist()
-    cuts_a, cuts_b, i, j = [], [], 0, 0
-    while i < len(a):
+    firsts, shifts, runs, i, j, size = [], [], [], 0, 0, len(a)
+    while i < size:
+        # An irregular group: the list that lies behind catches up, which changes the shift.
         x, y = a[i], b[j]
-        if x == y:
-            run = 1
-            # Twice as far each time while the lists agree at this shift, then back by halves.
-            while (part := raw_a[4 * (i + run) : 4 * (i + 2 * run)]) and part == raw_b[4 * (j + run) : 4 * (j + 2 * run)]:
-                run += len(part) // 4
-            step = run
-            while step := step // 2:
-                part = raw_a[4 * (i + run) : 4 * (i + run + step)]
-                if part and part == raw_b[4 * (j + run) : 4 * (j + run + step)]:
-                    run += len(part) // 4
-            cuts_a.extend(range(i + 1, i + run + 1))
-            cuts_b.extend(range(j + 1, j + run + 1))
-            i, j = i + run, j + run
-            continue
         while x != y:
             if x < y:
                 i += 1
@@ -120,10 +113,23 @@ def group_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[
             else:
                 j += 1
                 y = b[j]
-        i, j = i + 1, j + 1
-        cuts_a.append(i)
-        cuts_b.append(j)
-    return cuts_a, cuts_b
+        # Twice as far each time while the lists agree at this shift, then back by halves.
+        run = 1
+        while (part := raw_a[4 * (i + run) : 4 * (i + 2 * run)]) and part == raw_b[4 * (j + run) : 4 * (j + 2 * run)]:
+            run += len(part) // 4
+        step = run
+        while step := step // 2:
+            part = raw_a[4 * (i + run) : 4 * (i + run + step)]
+            if part and part == raw_b[4 * (j + run) : 4 * (j + run + step)]:
+                run += len(part) // 4
+        firsts.append(i)
+        shifts.append(j - i)
+        runs.append(run)
+        i, j = i + run, j + run
+    runs = np.array(runs, np.int64)
+    before = np.cumsum(runs) - runs
+    cuts = np.repeat(np.array(firsts, np.int64) - before, runs) + np.arange(1, runs.sum() + 1)
+    return cuts, cuts + np.repeat(np.array(shifts, np.int64), runs)
 
 
 def linked_pairs(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -131,41 +137,55 @@ def linked_pairs(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_
 
     Between two neighbouring ends, of whichever list, lies one piece of one token of each.
     """
-    ends = np.union1d(ends_a, ends_b)
+    ends, _ = distinct(np.concatenate((ends_a, ends_b)))
     a, b = ids_a[np.searchsorted(ends_a, ends)], ids_b[np.searchsorted(ends_b, ends)]
     return a.astype(np.int64) << 32 | b
 
 
+def group_names(size_a: int, size_b: int) -> list[str]:
+    """Each id with what follows it: inside a group and at its end, of the first list, then of the second."""
+    return [f"{i}{mark}" for size, last in ((size_a, "|"), (size_b, ";")) for mark in (",", last) for i in range(size)]
+
+
+def write_groups(ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, names: list[str], second: int) -> str:
+    """Groups as `a1,a2|b1;a3|b2`, from `group_names`."""
+    last_a, last_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)
+    last_a[cuts_a - 1] = last_b[cuts_b - 1] = 1
+    # A token comes after all tokens of earlier groups, and one of the second list after its own group's first ones.
+    place_a = np.arange(len(ids_a)) + np.append(0, cuts_b)[np.cumsum(last_a) - last_a]
+    place_b = np.arange(len(ids_b)) + cuts_a[np.cumsum(last_b) - last_b]
+    order = np.empty(len(ids_a) + len(ids_b), np.int64)
+    order[place_a] = ids_a + last_a * (second // 2)
+    order[place_b] = ids_b + last_b * ((len(names) - second) // 2) + second
+    return "".join(map(names.__getitem__, order.tolist()))[:-1]
+
+
 def align_batches(first: Callable[[], TokenSource], second: Callable[[], TokenSource]):
     """Aligned tokens of (doc_id, text). A block's distinct pairs stand in its first row."""
 
-    def one(text: str, a: np.ndarray, b: np.ndarray, source_a: TokenSource, source_b: TokenSource):
+    def one(text: str, a: np.ndarray, b: np.ndarray, source_a: TokenSource, source_b: TokenSource, names: list[str]):
         data = b" " + text.encode()
         if not text or any(b"".join(map(s.tokens.__getitem__, ids.tolist())) != data for s, ids in ((source_a, a), (source_b, b))):
             return (0, 0, 0, 0, ""), np.zeros(0, np.int64)
         ends_a, ends_b = np.cumsum(source_a.sizes[a]), np.cumsum(source_b.sizes[b])
         cuts_a, cuts_b = group_cuts(ends_a, ends_b)
-        names_a = [source_a.names[i] for i in a.tolist()]
-        names_b = [source_b.names[i] for i in b.tolist()]
-        groups, i, j = [], 0, 0
-        for p, q in zip(cuts_a, cuts_b, strict=True):
-            groups.append(f"{names_a[i] if p == i + 1 else ','.join(names_a[i:p])}|{names_b[j] if q == j + 1 else ','.join(names_b[j:q])}")
-            i, j = p, q
         pairs = linked_pairs(a, b, ends_a, ends_b)
-        return (len(a), len(b), len(groups), len(pairs), ";".join(groups)), pairs
+        groups = write_groups(a, b, cuts_a, cuts_b, names, 2 * len(source_a.tokens))
+        return (len(a), len(b), len(cuts_a), len(pairs), groups), pairs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source_a, source_b = first(), second()
+        names = group_names(len(source_a.tokens), len(source_b.tokens))
         block = TaskContext.get().partitionId() << 33
         for batch in batches:
             for start, stop in text_slices(batch.column(1), BLOCK):
                 rows, found = [], []
-                for a, b in text_slices(batch.column(1)[start:stop], 1 << 20):
+                for a, b in text_slices(batch.column(1)[start:stop], 1 << 19):
                     texts = [t or "" for t in batch.column(1)[start + a : start + b].to_pylist()]
                     for text, x, y in zip(texts, source_a(texts), source_b(texts), strict=True):
-                        row, pairs = one(text, x, y, source_a, source_b)
+                        row, pairs = one(text, x, y, source_a, source_b, names)
                         rows.append(row)
-                        found.append(np.unique(pairs, return_counts=True))
+                        found.append(distinct(pairs))
                 known, place = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
                 cuts = np.cumsum([len(p) for p, _ in found])[:-1]
                 places = [p.astype("<i4").tobytes() for p in np.split(place, cuts)]
