@@ -76,7 +76,7 @@ def add_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = PhraseHasher()
         for batch in batches:
-            for a, b in text_slices(batch.column(0), 1 << 23):
+            for a, b in text_slices(batch.column(0), 1 << 20):
                 part = batch.slice(a, b - a)
                 new = [pa.array([fingerprint(t or "", hasher) for t in part.column(i).to_pylist()], pa.string())
                        for i in range(count)]

@@ -332,7 +332,7 @@ def _resolved(segments: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     kinds = stored(segments.groupBy("_core", "_whole").agg(
         F.count(F.lit(1)).alias("_copies"), F.min(F.struct(*PLACE)).alias("_one")), "segment-kinds")
     cores = kinds.groupBy("_core").agg(F.count(F.lit(1)).alias("_kinds")).where("_kinds > 1")
-    copied = segments.join(kinds.where("_copies > 1").select("_core", "_whole"), ["_core", "_whole"])
+    copied = segments.join(kinds.where("_copies > 1"), ["_core", "_whole"], "left_semi")
     return copied.select(MARK), kinds.join(cores, "_core").select(
         "_one.*", "_core", (F.col("_kinds") > limit).alias("_split"))
 

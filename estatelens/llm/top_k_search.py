@@ -52,31 +52,35 @@ def block_batches(rows: int):
     return run
 
 
-def _scores(queries: np.ndarray, postings: np.ndarray) -> np.ndarray:
-    """Inner products, term at a time: `postings` has a row of candidate weights per component."""
-    bound = float(np.abs(queries).max(initial=0)) * float(np.abs(postings).max(initial=0)) * len(postings)
-    if bound >= 2.0**63:
-        raise OverflowError("scores exceed 64 bits")
-    kind = np.int32 if bound < 2**31 else np.int64
-    queries, postings = queries.astype(kind), postings.astype(kind)
-    scores = np.zeros((len(queries), postings.shape[1]), kind)
-    for query, row in zip(queries, scores, strict=True):
+def _scores(queries: np.ndarray, postings: np.ndarray) -> Iterator[np.ndarray]:
+    """Inner products, term at a time: `postings` has a row of candidate weights per component.
+
+    Scores beyond 64 bits count as the largest or smallest number of 64 bits.
+    """
+    largest = float(np.abs(postings.astype(float)).max(initial=0)) * len(postings)
+    narrow = {}
+    for query in queries:
+        bound = float(np.abs(query.astype(float)).max(initial=0)) * largest
+        kind = np.int32 if bound < 2**31 else np.int64 if bound < 2**62 else object
+        if kind not in narrow:
+            narrow = {kind: postings.astype(kind)}
+        row, weights = np.zeros(postings.shape[1], kind), query.astype(kind)
         for term in np.flatnonzero(query):
-            row += query[term] * postings[term]
-    return scores
+            row += weights[term] * narrow[kind][term]
+        yield np.clip(row, -(2**63), 2**63 - 1).astype(np.int64) if kind is object else row
 
 
 def best_batches(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for qi, qw, ci, cw, width in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for first, qi, qw, ci, cw, width in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 query_ids, ids = np.frombuffer(qi, np.int64), np.frombuffer(ci, np.int64)
                 order = np.argsort(ids, kind="stable")
                 ids = ids[order]
                 postings = np.ascontiguousarray(np.frombuffer(cw, np.int64).reshape(len(ids), width)[order].T)
                 scores = _scores(np.frombuffer(qw, np.int64).reshape(len(query_ids), width), postings)
                 out = []
-                for query, row in zip(query_ids, scores, strict=True):
+                for number, (query, row) in enumerate(zip(query_ids, scores, strict=True), first):
                     other = np.flatnonzero(ids != query)
                     mine = row[other]
                     if len(mine) > k:
@@ -84,9 +88,9 @@ def best_batches(k: int):
                         above, equal = np.flatnonzero(mine > least), np.flatnonzero(mine == least)
                         # Ids ascend, so the first of equal scores have the smaller ids.
                         other = other[np.concatenate((above, equal[: k - len(above)]))]
-                    out.append((np.full(len(other), query), ids[other], row[other].astype(np.int64)))
+                    out.append((np.full(len(other), number), np.full(len(other), query), ids[other], row[other].astype(np.int64)))
                 columns = [np.concatenate(c) for c in zip(*out, strict=True)]
-                yield pa.record_batch([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
+                yield pa.record_batch([pa.array(c) for c in columns], names=["_row", "query_id", "vec_id", "score"])
 
     return run
 
@@ -98,7 +102,7 @@ def block_pairs(asked: DataFrame, blocks: DataFrame) -> DataFrame:
     repeated for each; by width alone, one task would make all pairs.
     """
     buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = blocks.withColumn("_bucket", F.pmod(F.xxhash64("_block"), F.lit(buckets)))
+    dealt = blocks.withColumn("_bucket", F.pmod(F.xxhash64("_block"), F.lit(buckets))).repartition(buckets, "width", "_bucket")
     repeated = asked.join(F.broadcast(dealt.select("width", "_bucket").distinct()), "width")
     return repeated.join(dealt, ["width", "_bucket"])
 
@@ -109,16 +113,17 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, query_rows: in
 
     Both frames have `vec_id` and `embedding`. A query is never its own result: candidates with its
     id are left out. Vectors that are null or hold null or non-finite components take no part, and
-    vectors of different length don't meet. A repeated id counts once per row. Fewer than `k` rows
-    come back where there are fewer candidates.
+    vectors of different length don't meet. Rows that repeat an id are candidates of their own, and
+    queries with `k` results of their own. Fewer than `k` rows come back where there are fewer
+    candidates. Candidates move once and query blocks once for each bucket of candidates.
     """
     blocks = stored(quantised(candidates).mapInArrow(block_batches(candidate_rows), BLOCKS), "candidate-blocks")
-    asked = stored(quantised(queries).mapInArrow(block_batches(query_rows), BLOCKS), "query-blocks")
-    asked = asked.select(F.col("ids").alias("_ids"), F.col("weights").alias("_weights"), "width")
-    # Each block of queries meets each block of candidates once, in a task of its own.
-    pairs = (block_pairs(asked, blocks).select("_ids", "_weights", "ids", "weights", "width")
-             .repartition(F.xxhash64("_ids", "ids")))
-    found = pairs.mapInArrow(best_batches(k), "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # Room for the rows of each block, so that every query row has a number.
+    first = F.monotonically_increasing_id() * query_rows
+    asked = stored(quantised(queries).mapInArrow(block_batches(query_rows), BLOCKS).withColumn("_first", first), "query-blocks")
+    asked = asked.select("_first", F.col("ids").alias("_ids"), F.col("weights").alias("_weights"), "width")
+    pairs = block_pairs(asked, blocks).select("_first", "_ids", "_weights", "ids", "weights", "width")
+    found = pairs.mapInArrow(best_batches(k), "_row long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("_row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

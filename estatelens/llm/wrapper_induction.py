@@ -39,6 +39,8 @@ MARKS = re.compile(
     r"overlay|sidebar|side-bar|complementary|menu|nav|navbar|navigation|breadcrumbs?|masthead|site-?header|page-?header|footer|"
     r"comments?|commentlist|disqus|respond|repl(y|ies)|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|signup|"
     r"login|search|widget|toolbar|pagination|pager|contentinfo)(?![a-z])")
+# Marks of what readers write, which may be far longer than the article.
+COMMENTS = re.compile(r"(comments?|commentlist|disqus|respond|repl(y|ies))$")
 # Start tags that end an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -189,7 +191,9 @@ def ignored_marks(text: str, sizes: tuple[tuple[int, int], ...], times: int, mor
     """Marks that enclose the text itself; `sizes`: characters by node.
 
     That is so if a mark encloses over `times` the unmarked text and `more` characters, or if there
-    is no unmarked text. The largest is ignored first; marks inside it are then judged anew.
+    is no unmarked text. The largest is ignored first; marks inside it are then judged anew. Threads
+    of comments are often longer than their article, so their marks are ignored only if there is
+    no text outside them at all.
     """
     above, ignored = marks(text), set()
     while True:
@@ -199,7 +203,8 @@ def ignored_marks(text: str, sizes: tuple[tuple[int, int], ...], times: int, mor
             outside += 0 if left else size
             for mark in left:
                 enclosed[mark] = enclosed.get(mark, 0) + size
-        largest = max(enclosed, key=enclosed.get, default=None)
+        most = [m for m in enclosed if not COMMENTS.search(m)] or ([] if outside else list(enclosed))
+        largest = max(most, key=enclosed.get, default=None)
         if largest is None or enclosed[largest] <= (times * outside + more if outside else 0):
             return frozenset(ignored)
         ignored.add(largest)

@@ -60,6 +60,21 @@ def test_top_k_ties_and_unusable_vectors(spark):
     assert top_k_search.top_k(table.limit(0), table).count() == 0
 
 
+def test_top_k_equals_brute_force_with_repeated_queries(spark):
+    rng = np.random.default_rng(2)
+    rows = [(int(i), [float(x) for x in v]) for i, v in zip(rng.integers(0, 60, 90), rng.normal(size=(90, 4)).round(1), strict=True)]
+    rows += [(100, [1e9, 0.0, 0.0, 0.0]), (101, [1e17, 1.0, 0.0, 0.0]), (102, [-1e17, 0.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    weights = [(i, [int(np.floor(64 * x)) for x in v]) for i, v in rows]
+    expected = []
+    for i, own in weights:
+        if i % 5 == 0:
+            scores = [(-max(-(2**63), min(2**63 - 1, sum(a * b for a, b in zip(own, v, strict=True)))), j) for j, v in weights if j != i]
+            expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(sorted(scores)[:7], 1)]
+    got = top_k_search.top_k(table.where("vec_id % 5 = 0"), table, k=7, candidate_rows=16, query_rows=4)
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 def test_vector_blocks_meet_in_many_tasks(spark):
     blocks = spark.range(40).selectExpr("id _block", "cast(string(id) as binary) ids", "cast('' as binary) weights", "2 width")
     asked = blocks.limit(3).selectExpr("ids _ids", "weights _weights", "width")
@@ -152,6 +167,15 @@ def test_main_text_inside_marked_wrappers(spark):
     assert main_texts(spark, [f"<body>{starts[0]}<p>Alone"]) == ["Alone"]
 
 
+def test_main_text_leaves_long_threads_out(spark):
+    def page(i: int, wrap: str) -> str:
+        thread = "".join(f"<li class=comment>Reader {i} {k} says that much more could be said here</li>" for k in range(30))
+        return f"<body><div>Our site</div>{wrap}<h1>News {i}</h1><p>Short text {i}</p></div><ul class='comment-list'>{thread}</ul>"
+
+    for wrap in ("<div>", "<div class='has-sidebar sidebar'>"):
+        assert main_texts(spark, [page(i, wrap) for i in range(12)]) == [f"News {i}\nShort text {i}" for i in range(12)]
+
+
 def test_template_lines_of_small_hosts(spark):
     def page(i: int) -> str:
         return f"<body><article><h1>News {i}</h1><p>{f'Text {i} ' * 5}</p><p>Quoted by all</p><div>Read our magazine</div></article>"
