@@ -26,17 +26,22 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose SimHash fingerprints are linked: the smallest id.
 
-    Rows with the same id count as one document; rows without an id can't be told apart and stay.
+    Different texts with the same id are different documents. Rows without an id can't be told apart
+    and stay.
     """
-    grouped = simhash.near_duplicates(docs.select("doc_id", "text"), words=3, max_distance=2)
-    first = grouped.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    grouped = simhash.near_duplicates(keyed.select("doc_id", "text", "_text"), words=3, max_distance=2)
+    first = grouped.where("doc_id = component_id").select("doc_id", "_text").distinct()
+    kept = keyed.join(first, ["doc_id", "_text"], "left_semi").dropDuplicates(["doc_id", "_text"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents without the 400-byte strings that also occur elsewhere."""
-    cleaned = repeated_passages.remove_repeats(docs)
+    """The same documents without passages that also occur elsewhere.
+
+    Passages count from 256 bytes on: 50 words of any language in the corpus are longer.
+    """
+    cleaned = repeated_passages.remove_repeats(docs, length=256)
     # A cut can fall inside a character; what is left of it is dropped.
     text = F.when(F.size("removed_spans") == 0, F.col("text")).otherwise(repeated_passages.readable("kept"))
     return cleaned.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
