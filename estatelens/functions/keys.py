@@ -62,8 +62,13 @@ def max_id(table: DataFrame, column: str) -> Column:
     return table.select(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
 
 
-def assign_next_ids(rows: DataFrame, order: list[Column], table: DataFrame, column: str,
+def assign_next_ids(rows: DataFrame, order: list[Column], table: DataFrame | None, column: str,
                     name: str) -> DataFrame:
-    """Consecutive ids above the table's maximum, following `order` (a total order)."""
+    """Consecutive ids above the table's maximum, following `order` (a total order).
+
+    Without a table the ids stay null, for rows that are numbered later together with others.
+    """
+    if table is None:
+        return rows.withColumn(name, F.lit(None).cast("bigint"))
     numbered = global_position(rows, order, "_n", materialize_input=True)
     return numbered.withColumn(name, (max_id(table, column) + F.col("_n")).cast("bigint")).drop("_n")

@@ -27,7 +27,7 @@ from estatelens.functions.expressions import (
 )
 from estatelens.functions.keys import assign_next_ids, flag_matches, listing_state
 from estatelens.functions.ordering import previous_in_group
-from estatelens.operators.customer_changes import ChangeSet, conform, new_notifications
+from estatelens.operators.customer_changes import ChangeSet, conform, new_notifications, order_columns
 from estatelens.operators.quality import (
     distinct_requests,
     feature_ids_checked,
@@ -124,23 +124,30 @@ def fan_out(changes: DataFrame, saved_listings: DataFrame, notifications: DataFr
     return new_notifications(rows, notifications, ["seq", "_order", "customer_id"])
 
 
-def listing_log_rows(rows: DataFrame, listing_log: DataFrame, order: list[str]) -> DataFrame:
-    """Rows with listing_id, action, field, old_value, new_value, ts, actor, note get log ids."""
+def listing_log_rows(rows: DataFrame, listing_log: DataFrame | None, order: list[str]) -> DataFrame:
+    """Rows with listing_id, action, field, old_value, new_value, ts, actor, note get log ids.
+
+    Without `listing_log` they have no ids yet and keep `seq` and `_order`.
+    """
     numbered = assign_next_ids(rows, [F.col(c).asc() for c in order], listing_log, "log_id", "log_id")
-    return conform(numbered.withColumn("changed_at", F.col("ts")), "listing_log")
+    numbered = numbered.withColumn("changed_at", F.col("ts"))
+    if listing_log is None:
+        return numbered.select(*SCHEMAS["listing_log"].fieldNames(), *order_columns(rows))
+    return conform(numbered, "listing_log")
 
 
 # ---------------------------------------------------------------- reprice
 
 
 def reprice_listings(commands: DataFrame, listings: DataFrame, saved_listings: DataFrame,
-                     price_log: DataFrame, listing_log: DataFrame, notifications: DataFrame,
-                     price_events: DataFrame | None = None) -> ChangeSet:
+                     price_log: DataFrame | None, listing_log: DataFrame | None,
+                     notifications: DataFrame | None, price_events: DataFrame | None = None) -> ChangeSet:
     """Apply REPRICE requests in seq order, with both logs and watcher notifications.
 
     `price_events` (seq, listing_id, new_price) are prices set by other kinds
     of request in the same log; they take their place in each listing's price
-    sequence, so a REPRICE compares with the price they left.
+    sequence, so a REPRICE compares with the price they left. New rows of a log or of the
+    notifications that is not given are left without ids, for one numbering of a whole log.
     """
     req = distinct_requests(commands, "REPRICE").select(
         "seq", "ts", "actor", "listing_id", "new_price", "note"
@@ -187,7 +194,7 @@ def reprice_listings(commands: DataFrame, listings: DataFrame, saved_listings: D
     ).select(*SCHEMAS["listings"].fieldNames())
     new_prices = accepted.select(
         "log_id", "listing_id", "old_price", "new_price", "change_pct",
-        F.col("ts").alias("changed_at"), "note",
+        F.col("ts").alias("changed_at"), "note", *(order_columns(accepted) if price_log is None else ()),
     )
     changes = accepted.select(
         "seq", "ts", "actor", "note", "listing_id", F.lit(0).alias("_order"),
@@ -209,18 +216,28 @@ def reprice_listings(commands: DataFrame, listings: DataFrame, saved_listings: D
 # ---------------------------------------------------------------- retire
 
 
-def retire_listings(commands: DataFrame, listings: DataFrame, saved_listings: DataFrame,
-                    listing_log: DataFrame, notifications: DataFrame) -> ChangeSet:
-    """Soft-delete listings: clear active, tell and drop their watchers, log the deletion."""
+def checked_retirements(commands: DataFrame, listings: DataFrame) -> DataFrame:
+    """RETIRE requests with `accepted` and `reason`: the first one for an active listing is accepted."""
     req = distinct_requests(commands, "RETIRE").select("seq", "ts", "actor", "listing_id", "note")
     req = listing_state(req, listings)
     firsts = req.where("_listing_active").groupBy("listing_id").agg(F.min("seq").alias("_first"))
-    checked = req.join(firsts, "listing_id", "left").withColumn(
+    return req.join(firsts, "listing_id", "left").withColumn(
         "reason",
         F.when(~F.col("_listing_exists"), F.lit("listing:unknown")).when(
             ~F.col("_listing_active") | (F.col("seq") != F.col("_first")), F.lit("listing:retired")
         ),
     ).withColumn("accepted", F.col("reason").isNull())
+
+
+def retire_listings(commands: DataFrame, listings: DataFrame, saved_listings: DataFrame,
+                    listing_log: DataFrame | None, notifications: DataFrame | None,
+                    values: DataFrame | None = None) -> ChangeSet:
+    """Soft-delete listings: clear active, tell and drop their watchers, log the deletion.
+
+    `values` (seq, listing_id, price, title; the last two as one-field structs, null where not given)
+    are values set by other requests of the same log: a deletion is logged with the last before it.
+    """
+    checked = checked_retirements(commands, listings)
     accepted = with_watcher_counts(checked.where("accepted"), saved_listings)
     decisions = checked.join(accepted.select("seq", "_watchers"), "seq", "left").select(
         "seq", "listing_id", "accepted", "reason",
@@ -240,6 +257,13 @@ def retire_listings(commands: DataFrame, listings: DataFrame, saved_listings: Da
         notifications, ["seq", "customer_id"],
     )
     old = listings.select("listing_id", "title", "price")
+    if values is not None:
+        # A listing is retired once, so its earlier values need no order among several requests.
+        gone = accepted.select("listing_id", F.col("seq").alias("_gone"))
+        last = values.join(gone, "listing_id").where(F.col("seq") < F.col("_gone")).groupBy("listing_id").agg(*[
+            F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_{c}") for c in ("title", "price")])
+        old = old.join(last, "listing_id", "left").select("listing_id", *[
+            F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.v")).otherwise(F.col(c)).alias(c) for c in ("title", "price")])
     deleted = accepted.join(old, "listing_id", "left").select(
         "seq", "ts", "actor", "note", "listing_id", F.lit("DELETE").alias("action"),
         F.lit("listing").alias("field"),
@@ -712,7 +736,7 @@ def patch_listings(commands: DataFrame, listings: DataFrame, agents: DataFrame,
     new_prices = assign_next_ids(price_rows, [F.col("seq").asc()], price_log, "log_id", "log_id").select(
         "log_id", "listing_id", "old_price", "new_price",
         change_pct(F.col("old_price"), F.col("new_price")).alias("change_pct"), "changed_at",
-        F.lit(DEFAULT_PRICE_NOTE).alias("note"),
+        F.lit(DEFAULT_PRICE_NOTE).alias("note"), *(order_columns(price_rows) if price_log is None else ()),
     )
     return ChangeSet(
         decisions,
@@ -949,9 +973,9 @@ d AS (SELECT c.seq, c.listing_id, coalesce(agg.changed_fields, []) AS fields,
 
 
 def _sql_names(ids: str) -> str:
-    return (f"coalesce((SELECT string_agg(f.feature_name, ', ' ORDER BY u.i) FROM "
+    return (f"(SELECT string_agg(f.feature_name, ', ' ORDER BY u.i) FROM "
             f"(SELECT unnest({ids}) AS fid, generate_subscripts({ids}, 1) AS i) u "
-            f"JOIN features f ON f.feature_id = u.fid), '')")
+            f"JOIN features f ON f.feature_id = u.fid)")
 
 
 def _sql_patch_tail(audit: bool) -> str:
@@ -973,19 +997,23 @@ PATCH_LISTINGS_SQL = _sql_patch()
 PATCH_AUDIT_ROWS_SQL = _sql_patch(audit=True)
 
 
-# ---- Price events, for applying PATCH and REPRICE requests of one log together.
+# ---- Values that requests leave, for applying requests of several kinds from one log together.
 
 
-def patch_price_events(commands: DataFrame, listings: DataFrame, agents: DataFrame,
+def patch_value_events(commands: DataFrame, listings: DataFrame, agents: DataFrame,
                        features: DataFrame) -> DataFrame:
-    """(seq, listing_id, new_price) of every valid PATCH request that gives a price.
+    """(seq, listing_id, price, title) of every valid PATCH request, each value in a struct if given.
 
-    A valid request leaves the price it gives, whether or not it changes it.
+    A valid request leaves the values it gives, whether or not it changes them.
     """
     checked = patch_checks(commands, listings, agents, features)
-    return checked.where(F.col("_reason").isNull() & has_key("price")).select(
-        "seq", "listing_id", money_value(clean_text(payload_value("price"))).alias("new_price")
-    )
+
+    def given(key: str, value: Column) -> Column:
+        return F.when(has_key(key), F.struct(value.alias("v"))).alias(key)
+
+    return checked.where(F.col("_reason").isNull()).select(
+        "seq", "listing_id", given("price", money_value(clean_text(payload_value("price"))).cast(MONEY)),
+        given("title", clean_text(payload_value("title"))))
 
 
 def reprice_price_events(commands: DataFrame, listings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.expressions import clean_text, strip
@@ -31,14 +31,22 @@ class ChangeSet:
     rejected: DataFrame
 
 
-def new_notifications(rows: DataFrame, notifications: DataFrame, order: list[str]) -> DataFrame:
-    """Rows with customer_id, listing_id, kind, subject, message, created_at get ids and is_read."""
+def order_columns(rows: DataFrame) -> list[Column]:
+    """`seq` and `_order` (0 if missing): the place of rows that are to be numbered later."""
+    return [F.col("seq"), (F.col("_order") if "_order" in rows.columns else F.lit(0)).alias("_order")]
+
+
+def new_notifications(rows: DataFrame, notifications: DataFrame | None, order: list[str]) -> DataFrame:
+    """Rows with customer_id, listing_id, kind, subject, message, created_at get ids and is_read.
+
+    Without `notifications` they have no ids yet and keep `seq` and `_order`.
+    """
     with_ids = assign_next_ids(
         rows, [F.col(c).asc() for c in order], notifications, "notification_id", "notification_id"
     )
     return with_ids.select(
         "notification_id", "customer_id", "listing_id", "kind", "subject", "message",
-        F.lit(False).alias("is_read"), "created_at",
+        F.lit(False).alias("is_read"), "created_at", *(order_columns(rows) if notifications is None else ()),
     )
 
 

@@ -149,8 +149,8 @@ def district_price_trend(listings: DataFrame, price_log: DataFrame, first_month:
     sums = joined.select("district", F.inline(parts)).groupBy("district", "month").agg(
         F.sum("n").alias("n"), F.sum("amount").alias("amount"))
     # Every district has a row for the first month; the others are made from it.
-    empty = F.transform(F.sequence(F.add_months(start, 1), end, F.expr("interval 1 month")),
-                        lambda m: F.struct(m.alias("month"), F.lit(0).cast("bigint").alias("n"),
+    later = F.filter(F.sequence(start, end, F.expr("interval 1 month")), lambda m: m > start)
+    empty = F.transform(later, lambda m: F.struct(m.alias("month"), F.lit(0).cast("bigint").alias("n"),
                                            F.lit(0).cast("decimal(29,2)").alias("amount")))
     own = F.array(F.struct("month", "n", F.col("amount").cast("decimal(29,2)").alias("amount")))
     filled = sums.select("district", F.inline(F.when(F.col("month") == start, F.concat(own, empty)).otherwise(own)))

@@ -106,7 +106,9 @@ def integer_problem(text: Column, type_name: str, positive: bool) -> Column:
 
 def money_value(text: Column) -> Column:
     """Money text rounded half up once: digits after the third decimal can't change the result."""
-    plain = F.regexp_replace(text, r"^([^eE]*\.\d{3})\d+$", "$1")
+    # Exponents are written out first.
+    digits = F.when(text.rlike("[eE]"), text.try_cast("decimal(38,20)").cast("string"))
+    plain = F.regexp_replace(F.coalesce(digits, text), r"^([^eE]*\.\d{3})\d+$", "$1")
     return plain.try_cast("decimal(38,10)").try_cast(MONEY)
 
 

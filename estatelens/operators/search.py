@@ -77,11 +77,15 @@ def search_listings(listings: DataFrame, agents: DataFrame, listing_features: Da
                     feature: str | None = None, limit: int | None = 20) -> DataFrame:
     """Active listings with their agent, filtered, dearest first, limited.
 
-    A max price of 0 still filters; an empty district list or feature name
-    does not. District and feature names match exactly.
+    A max price of 0 still filters; an empty district list or no feature name
+    does not. District and feature names match exactly; blank ones are refused.
     """
     if max_price is not None and max_price < 0:
         raise ValueError("max_price must not be negative")
+    if any(not (name or "").strip() for name in districts or ()):
+        raise ValueError("districts must not hold a blank name")
+    if feature is not None and not feature.strip():
+        raise ValueError("feature must not be blank")
     found = active_listings(listings)
     if max_price is not None:
         found = found.where(F.col("price") <= F.lit(max_price).cast("decimal(18,2)"))

@@ -1,20 +1,20 @@
 """Whole-log jobs: applying a mixed request log, and the admin start-page bundle.
 
-`apply_command_log` runs the per-kind change jobs one after another, each on
-the tables the previous one wrote. Within a kind, requests apply in seq order
-exactly. Across kinds, existence is judged at each request's seq: listings,
-customers and questions made by requests of the same log exist only for later
-requests, and a listing retired by the log is retired only for requests after
-its RETIRE. PATCH and REPRICE requests both set prices, so each sees the
-other's valid price events in seq order. SAVE and UNSAVE requests interleave
-by seq in the final watch lists, and the notifications and watcher counts of
-RETIRE, PATCH and REPRICE requests go to the customers watching at their seq.
-What the fixed order of `STEPS` still decides: other field values that one
-kind changes are seen by the kinds after it in `STEPS` (for example, a
-RETIRE's log row shows the title and price from before the week's patches),
-and new ids follow `STEPS`, then seq. Each step's tables are written to the run's folder and read back,
-which keeps every step's plan short and lets a failed run restart from the
-last written step.
+`apply_command_log` gives the result of applying all requests one at a time in seq order, without
+doing so. Each kind is applied as a whole by its own job; what kinds see of each other is looked up
+by seq:
+
+- Listings, customers and questions made by the log exist for later requests only, and a listing
+  is retired for requests after its RETIRE.
+- PATCH and REPRICE both set prices; each sees what the other left. A RETIRE is logged with the title
+  and price of its moment.
+- SAVE and UNSAVE make watching episodes. Changes and removals are told to the customers who watch
+  at the request's seq.
+- A MARK_READ reaches the notifications made before it.
+
+New log rows and notifications wait without ids until all kinds are applied. They are then numbered
+once, in seq order, and each of those tables is written once. Every step writes what it makes and the
+next one reads it back, which keeps plans short and bounds what a lost executor costs.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estatelens.functions.keys import assign_next_ids
 from estatelens.operators import changes, customer_changes, customers, search
 from estatelens.operators.customer_changes import ChangeSet
 from estatelens.operators.features import feature_catalog
@@ -39,44 +40,37 @@ MADE = {"REGISTER": ("customers", "customer_id"), "CREATE": ("listings", "listin
         "ASK": ("questions", "question_id")}
 APPENDED = {"new_notifications": "notifications", "new_listing_log": "listing_log",
             "new_price_log": "price_log"}
+# The id and the order in which new rows of these tables are numbered.
+NUMBERED = {"notifications": ("notification_id", ("seq", "_order", "customer_id")),
+            "listing_log": ("log_id", ("seq", "_order")), "price_log": ("log_id", ("seq",))}
 
 
-def _step(op: str, commands: DataFrame, t: dict[str, DataFrame],
-          price_events: DataFrame | None = None, saves: DataFrame | None = None,
-          stored_saves: DataFrame | None = None) -> ChangeSet:
+def _step(op: str, commands: DataFrame, t: dict[str, DataFrame], price_events: DataFrame | None = None,
+          values: DataFrame | None = None) -> ChangeSet:
+    """Apply one kind of request; log rows and notifications stay without ids."""
     if op == "REGISTER":
         return customer_changes.register_customers(commands, t["customers"])
     if op == "CREATE":
         return changes.create_listings(commands, t["listings"], t["agents"], t["features"],
-                                       t["listing_features"], t["listing_log"])
-    if op == "PATCH":
-        return changes.patch_listings(commands, t["listings"], t["agents"], t["features"],
-                                      t["listing_features"], t["saved_listings"], t["listing_log"],
-                                      t["price_log"], t["notifications"], price_events)
-    if op == "REPRICE":
-        return changes.reprice_listings(commands, t["listings"], t["saved_listings"], t["price_log"],
-                                        t["listing_log"], t["notifications"], price_events)
+                                       t["listing_features"], None)
     if op == "SAVE":
-        return customer_changes.save_listings(commands, t["customers"], t["listings"],
-                                              t["saved_listings"], t["notifications"])
+        return customer_changes.save_listings(commands, t["customers"], t["listings"], t["saved_listings"], None)
     if op == "RETIRE":
-        return changes.retire_listings(commands, t["listings"], t["saved_listings"], t["listing_log"],
-                                       t["notifications"])
+        return changes.retire_listings(commands, t["listings"], t["saved_listings"], None, None, values)
+    if op == "PATCH":
+        return changes.patch_listings(commands, t["listings"], t["agents"], t["features"], t["listing_features"],
+                                      t["saved_listings"], None, None, None, price_events)
+    if op == "REPRICE":
+        return changes.reprice_listings(commands, t["listings"], t["saved_listings"], None, None, None, price_events)
     if op == "ASK":
         return customer_changes.ask_questions(commands, t["customers"], t["listings"], t["questions"])
     if op == "ANSWER":
-        return customer_changes.answer_questions(commands, t["questions"], t["notifications"])
+        return customer_changes.answer_questions(commands, t["questions"], None)
+    # UNSAVE and MARK_READ are always accepted; they take effect with the requests around them.
     accepted = distinct_requests(commands, op).select(
         "seq", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")
     )
-    if op == "UNSAVE":
-        nxt = {"saved_listings": customer_changes.unsave_listings(commands, t["saved_listings"])}
-        if saves is not None:
-            nxt = {"saved_listings": customer_changes.watch_lists_after(
-                stored_saves, saves, distinct_requests(commands, op))}
-    else:
-        nxt = {"notifications": customer_changes.mark_notifications_read(commands, t["notifications"])}
-    return ChangeSet(accepted, nxt, accepted.where(F.lit(False)))
+    return ChangeSet(accepted, {}, accepted.where(F.lit(False)))
 
 
 def _with_timeline(current: dict[str, DataFrame], made: dict[str, DataFrame],
@@ -94,6 +88,16 @@ def _with_timeline(current: dict[str, DataFrame], made: dict[str, DataFrame],
 MADE_KEYS = {table: key for table, key in MADE.values()}
 
 
+def _numbered(stored: DataFrame, table: str, new: list[DataFrame]) -> DataFrame:
+    """New rows of all kinds with ids above the stored ones, in seq order; `seq` stays."""
+    key, order = NUMBERED[table]
+    rows = new[0]
+    for more in new[1:]:
+        rows = rows.unionByName(more)
+    numbered = assign_next_ids(rows.drop(key), [F.col(c).asc() for c in order], stored, key, key)
+    return numbered.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields], "seq")
+
+
 def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the whole request log to all tables; return (seq, op, accepted, reason) per request.
 
@@ -102,86 +106,72 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
     """
     out = Outputs(spark, "apply_command_log", folder)
     commands = materialize(distinct_requests(read_table(spark, base_dir, "commands")))
+    by_op = {op: commands.where(F.col("op") == op) for op in STEPS}
     current = {name: read_table(spark, base_dir, name) for name in STORED_TABLES}
     made: dict[str, DataFrame] = {}
-    retired = None
+    new: dict[str, list[DataFrame]] = {table: [] for table in NUMBERED}
     decisions = []
-    events: dict[str, DataFrame] = {}
-    before_patch = None
-    accepted_saves = stored_saves = episodes = None
+    retired = saves = episodes = patched = repriced = values = before_patch = None
     for i, op in enumerate(STEPS):
         if op == "SAVE":
-            # Retirement decides whether later requests may still name a listing, and it
-            # depends on no watch list, so it is decided before the watch lists are built.
-            early = _with_timeline(current, made, None)
-            retire = changes.retire_listings(
-                commands.where(F.col("op") == "RETIRE"), early["listings"], early["saved_listings"],
-                early["listing_log"], early["notifications"])
-            retired = materialize(retire.decisions.where("accepted").select(
-                "listing_id", F.col("seq").alias("_retired_seq")))
-        # A RETIRE is judged against earlier retirements, which the step itself works out.
+            # Later requests may not name a retired listing, so retirements are decided first.
+            retired = materialize(changes.checked_retirements(
+                by_op["RETIRE"], _with_timeline(current, made, None)["listings"]
+            ).where("accepted").select("listing_id", F.col("seq").alias("_retired_seq")))
         view = _with_timeline(current, made, None if op == "RETIRE" else retired)
+        if op == "RETIRE":
+            stored_saves = current["saved_listings"]
+            unsaves = distinct_requests(by_op["UNSAVE"])
+            episodes = materialize(customer_changes.watch_episodes(stored_saves, saves, unsaves))
+            current["saved_listings"] = customer_changes.watch_lists_after(stored_saves, saves, unsaves)
+            before_patch = _with_timeline(current, made, retired)["listings"]
+            patched = materialize(changes.patch_value_events(
+                by_op["PATCH"], before_patch, current["agents"], current["features"]))
+            repriced = materialize(changes.reprice_price_events(by_op["REPRICE"], before_patch))
+            values = patched.unionByName(repriced.select(
+                "seq", "listing_id", F.struct(F.col("new_price").alias("v")).alias("price")), allowMissingColumns=True)
+            patched = patched.where("price is not null").select("seq", "listing_id", F.col("price.v").alias("new_price"))
         if episodes is not None:
-            # Change notifications and watcher counts go to the customers watching at each seq.
             view["saved_listings"] = episodes
-        if op == "PATCH":
-            # PATCH and REPRICE both set prices: each sees the other's price events by seq,
-            # and REPRICE starts from the prices as they were before the PATCH step.
-            before_patch = view["listings"]
-            events["PATCH"] = materialize(changes.patch_price_events(
-                commands.where(F.col("op") == "PATCH"), view["listings"], view["agents"], view["features"]))
-            events["REPRICE"] = materialize(changes.reprice_price_events(
-                commands.where(F.col("op") == "REPRICE"), view["listings"]))
         if op == "REPRICE":
+            # It starts from the prices before the log; those of PATCH requests are among its events.
             view["listings"] = before_patch
-        other = {"PATCH": "REPRICE", "REPRICE": "PATCH"}.get(op)
-        if op == "SAVE":
-            stored_saves = view["saved_listings"]
-        result = _step(op, commands.where(F.col("op") == op), view, events.get(other),
-                       accepted_saves, stored_saves)
+        result = _step(op, by_op[op], view, {"PATCH": repriced, "REPRICE": patched}.get(op), values)
         step = os.path.join(out.folder, "steps", f"{i:02d}_{op.lower()}")
         decided = materialize(result.decisions)
         decisions.append(decided.select("seq", "accepted", "reason").withColumn("op", F.lit(op)))
         result.rejected.write.parquet(os.path.join(out.folder, "quarantine", op.lower()))
         if op == "SAVE":
-            # UNSAVE interleaves with these by seq; it rebuilds the watch lists from both.
-            accepted_saves = decided.where("accepted").join(
-                commands.select("seq", "ts"), "seq").select("seq", "ts", "customer_id", "listing_id")
-        if op == "UNSAVE":
-            episodes = materialize(customer_changes.watch_episodes(
-                stored_saves, accepted_saves, distinct_requests(commands, "UNSAVE")))
+            saves = decided.where("accepted").join(commands.select("seq", "ts"), "seq").select(
+                "seq", "ts", "customer_id", "listing_id")
         if op in MADE:
             table, key = MADE[op]
             made[table] = decided.where("accepted").select(key, F.col("seq").alias("_created_seq"))
         for name, frame in result.tables.items():
-            target = APPENDED.get(name, name)
-            if op == "REPRICE" and target == "listings":
-                # The price of each listing is the one its last price event set, of either kind.
-                last = events["PATCH"].unionByName(events["REPRICE"]).groupBy("listing_id").agg(
-                    F.max_by("new_price", "seq").alias("_last"))
-                frame = current["listings"].join(last, "listing_id", "left").withColumn(
-                    "price", F.coalesce(F.col("_last"), F.col("price")))
-            if op == "RETIRE" and target == "saved_listings":
-                continue
-            if op == "RETIRE" and target == "listings":
-                # Later steps judge retirement by seq; the flag is cleared at the end.
-                retired = decided.where("accepted").select(
-                    "listing_id", F.col("seq").alias("_retired_seq"))
-                continue
-            table = current[target].unionByName(frame) if name in APPENDED else frame
-            path = table_path(step, target)
-            table.select(*SCHEMAS[target].fieldNames()).write.parquet(path)
-            current[target] = read_table(spark, step, target)
+            path = table_path(step, name)
+            if name in APPENDED:
+                frame.write.parquet(path)
+                new[APPENDED[name]].append(spark.read.parquet(path))
+            elif op not in ("SAVE", "RETIRE", "REPRICE"):
+                frame.select(*SCHEMAS[name].fieldNames()).write.parquet(path)
+                current[name] = read_table(spark, step, name)
     final = dict(current)
-    if retired is not None:
-        gone = retired.select("listing_id", F.lit(True).alias("_gone"))
-        final["listings"] = current["listings"].join(gone, "listing_id", "left").withColumn(
-            "active", F.when(F.col("_gone"), F.lit(False)).otherwise(F.col("active"))
-        ).select(*SCHEMAS["listings"].fieldNames())
-        # Saves made before a listing's retirement are dropped with it; later ones were rejected.
-        final["saved_listings"] = current["saved_listings"].join(gone, "listing_id", "left_anti")
+    # The price of each listing is the one its last price request set, of either kind.
+    last = patched.unionByName(repriced).groupBy("listing_id").agg(F.max_by("new_price", "seq").alias("_last"))
+    gone = retired.select("listing_id", F.lit(True).alias("_gone"))
+    final["listings"] = current["listings"].join(last, "listing_id", "left").join(gone, "listing_id", "left").withColumns({
+        "price": F.coalesce("_last", "price"), "active": F.when(F.col("_gone"), F.lit(False)).otherwise(F.col("active"))})
+    # Saves made before a listing's retirement are dropped with it; later ones were rejected.
+    final["saved_listings"] = current["saved_listings"].join(gone, "listing_id", "left_anti")
+    for table in ("listing_log", "price_log"):
+        final[table] = current[table].unionByName(_numbered(current[table], table, new[table]).drop("seq"))
+    reads = by_op["MARK_READ"].where("customer_id is not null").groupBy("customer_id").agg(F.max("seq").alias("_read_seq"))
+    told = current["notifications"].unionByName(
+        _numbered(current["notifications"], "notifications", new["notifications"]), allowMissingColumns=True)
+    read = F.col("_read_seq").isNotNull() & (F.col("seq").isNull() | (F.col("seq") < F.col("_read_seq")))
+    final["notifications"] = told.join(reads, "customer_id", "left").withColumn("is_read", F.col("is_read") | read)
     for name in STORED_TABLES:
-        final[name].write.parquet(table_path(os.path.join(out.folder, "tables"), name))
+        final[name].select(*SCHEMAS[name].fieldNames()).write.parquet(table_path(os.path.join(out.folder, "tables"), name))
     unknown = commands.where(~F.col("op").isin(list(STEPS))).select(
         "seq", F.lit(False).alias("accepted"), F.lit("unknown_op").alias("reason"), "op"
     )

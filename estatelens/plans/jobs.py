@@ -23,6 +23,7 @@ from estatelens.operators import (
     history,
     market_history,
     quality,
+    recommendations,
     search,
 )
 from estatelens.plans import command_log
@@ -596,6 +597,12 @@ def time_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return market_history.time_on_market(t.listing_log, t.listings)
 
 
+def also_saved(spark: SparkSession, base_dir: str, k=10) -> DataFrame:
+    """For each active listing, the other ones most often saved by the same customers."""
+    t = Tables(spark, base_dir)
+    return recommendations.also_saved(t.saved_listings, t.listings, k=k)
+
+
 REPORT_VIEWS = {
     "listing_details": listing_details,
     "agent_summary": agent_summary,

@@ -372,7 +372,7 @@ AUDIT_OUT = ("seq bigint, listing_id bigint, field string, action string, old_va
 
 
 def _names(ids, names):
-    return ", ".join(names[i] for i in ids if names.get(i) is not None)
+    return ", ".join(names[i] for i in ids if names.get(i) is not None) or None
 
 
 def audit_state(key, chunks, state):

@@ -53,6 +53,9 @@ def test_search(tables):
     assert ids(search.search_listings(listings, agents, pairs, features, 100000, ["North"], None, 20)) == [12, 13, 14]
     with pytest.raises(ValueError):
         search.search_listings(listings, agents, pairs, features, -1, None, None, 20)
+    for districts, feature in ((["North", " "], None), (None, "\t")):
+        with pytest.raises(ValueError):
+            search.search_listings(listings, agents, pairs, features, None, districts, feature, 20)
 
 
 def test_rankings_and_shares(tables):

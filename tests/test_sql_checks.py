@@ -14,6 +14,7 @@ from estatelens.operators import (
     history,
     market_history,
     quality,
+    recommendations,
     search,
 )
 from estatelens.plans import jobs
@@ -21,6 +22,7 @@ from estatelens.sources import files
 from estatelens.streaming import jobs as streams
 
 CASES = {
+    "also_saved": (jobs.also_saved, recommendations.ALSO_SAVED_SQL),
     "active_listings": (jobs.active_listings, search.ACTIVE_LISTINGS_SQL),
     "formatted_report": (jobs.formatted_report, search.FORMATTED_REPORT_SQL),
     "search_listings": (jobs.search_listings, search.SEARCH_LISTINGS_SQL),

@@ -16,8 +16,8 @@ from estatelens.streaming import jobs as streams
 
 
 def test_prices_are_rounded_once(spark):
-    rows = spark.createDataFrame([("100.00499999999999",), ("100.005",), ("7",), ("1.5e3",)], "p string")
-    assert [str(r[0]) for r in rows.select(quality.money_value(F.col("p"))).collect()] == ["100.00", "100.01", "7.00", "1500.00"]
+    rows = spark.createDataFrame([("100.00499999999999",), ("100.005",), ("7",), ("1.5e3",), ("1.0000499999999999e2",)], "p string")
+    assert [str(r[0]) for r in rows.select(quality.money_value(F.col("p"))).collect()] == ["100.00", "100.01", "7.00", "1500.00", "100.00"]
 
 
 def test_only_whole_json_arrays_are_lists(spark):
