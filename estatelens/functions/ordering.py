@@ -62,6 +62,23 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     )
 
 
+def running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add `name`: the sum of `value` over all rows before each, following `order` (a total order).
+
+    As with positions, rows are range-partitioned, and each partition starts from the sum of those
+    before it. `value` must not be null.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy("_part").agg(F.sum(value).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: its size is bounded by the partition count.
+    return parts.join(F.broadcast(starts), "_part").withColumn(
+        name, F.col("_start") + F.coalesce(F.sum(value).over(before), F.lit(0))).drop("_part", "_start")
+
+
 def group_position(df: DataFrame, keys: list[str], order: list[Column],
                    name: str = "position") -> DataFrame:
     """Number rows 1..n within each group of `keys`, following `order`.

@@ -25,8 +25,8 @@ from estatelens.functions.expressions import (
     number_text,
     parse_integer,
 )
-from estatelens.functions.keys import assign_next_ids, flag_matches, listing_state
-from estatelens.functions.ordering import previous_in_group
+from estatelens.functions.keys import assign_next_ids, flag_matches, listing_state, max_id
+from estatelens.functions.ordering import group_position, previous_in_group, running_total
 from estatelens.operators.customer_changes import ChangeSet, conform, new_notifications, order_columns
 from estatelens.operators.quality import (
     distinct_requests,
@@ -109,19 +109,38 @@ def change_message(listing_id: str, field: Column, old: Column, new: Column) ->
     )
 
 
-def fan_out(changes: DataFrame, saved_listings: DataFrame, notifications: DataFrame) -> DataFrame:
+def tell_watchers(events: DataFrame, saved_listings: DataFrame, notifications: DataFrame | None) -> DataFrame:
+    """One notification per event and watcher of its listing, in order of seq, `_order` and customer.
+
+    events: seq, `_order`, listing_id, kind, subject, message, created_at.
+
+    The many notifications are not sorted to number them. Watchers are numbered once per listing,
+    and a running total of watcher counts over the events says where each event's ids begin.
+    """
+    if notifications is None or "_from_seq" in saved_listings.columns:
+        return new_notifications(watchers_at(events, saved_listings), notifications, ["seq", "_order", "customer_id"])
+    watchers = watcher_pairs(saved_listings).join(
+        events.select("listing_id").distinct(), "listing_id", "left_semi")
+    watchers = materialize(group_position(watchers, ["listing_id"], [F.col("customer_id").asc()], "_watcher"))
+    told = events.join(watchers.groupBy("listing_id").agg(F.count(F.lit(1)).alias("_told")), "listing_id")
+    placed = running_total(told, [F.col("seq").asc(), F.col("_order").asc()], "_told", "_before")
+    return placed.join(watchers, "listing_id").select(
+        (max_id(notifications, "notification_id") + F.col("_before") + F.col("_watcher")).cast("bigint").alias("notification_id"),
+        "customer_id", "listing_id", "kind", "subject", "message", F.lit(False).alias("is_read"), "created_at")
+
+
+def fan_out(changes: DataFrame, saved_listings: DataFrame, notifications: DataFrame | None) -> DataFrame:
     """One CHANGED notification per change row and per watcher of its listing.
 
     changes: seq, listing_id, field, old_value, new_value, ts, and `_order`
     (the field's position inside its request).
     """
-    rows = watchers_at(changes, saved_listings).select(
-        "seq", "_order", "customer_id", "listing_id", F.lit("CHANGED").alias("kind"),
+    return tell_watchers(changes.select(
+        "seq", "_order", "listing_id", F.lit("CHANGED").alias("kind"),
         F.lit("A saved listing changed").alias("subject"),
         change_message("listing_id", F.col("field"), F.col("old_value"), F.col("new_value")).alias("message"),
         F.col("ts").alias("created_at"),
-    )
-    return new_notifications(rows, notifications, ["seq", "_order", "customer_id"])
+    ), saved_listings, notifications)
 
 
 def listing_log_rows(rows: DataFrame, listing_log: DataFrame | None, order: list[str]) -> DataFrame:
@@ -247,15 +266,12 @@ def retire_listings(commands: DataFrame, listings: DataFrame, saved_listings: Da
     next_listings = listings.join(retired, "listing_id", "left").withColumn(
         "active", F.when(F.col("_retired"), F.lit(False)).otherwise(F.col("active"))
     ).select(*SCHEMAS["listings"].fieldNames())
-    told = new_notifications(
-        watchers_at(accepted, saved_listings).select(
-            "seq", "customer_id", "listing_id", F.lit("REMOVED").alias("kind"),
-            F.lit("A saved listing was removed").alias("subject"),
-            F.format_string("Listing #%d is no longer available.", "listing_id").alias("message"),
-            F.col("ts").alias("created_at"),
-        ),
-        notifications, ["seq", "customer_id"],
-    )
+    told = tell_watchers(accepted.select(
+        "seq", F.lit(0).alias("_order"), "listing_id", F.lit("REMOVED").alias("kind"),
+        F.lit("A saved listing was removed").alias("subject"),
+        F.format_string("Listing #%d is no longer available.", "listing_id").alias("message"),
+        F.col("ts").alias("created_at"),
+    ), saved_listings, notifications)
     old = listings.select("listing_id", "title", "price")
     if values is not None:
         # A listing is retired once, so its earlier values need no order among several requests.

@@ -279,3 +279,17 @@ def test_watch_episodes_and_final_lists(spark):
     final = {(r["customer_id"], r["saved_at"])
              for r in customer_changes.watch_lists_after(stored, saves, unsaves).collect()}
     assert final == {(1, ts(6))}
+
+
+def test_notification_ids_follow_seq_field_and_customer(spark):
+    rng = random.Random(6)
+    saved = [(rng.randrange(12), rng.choice([1, 1, 1, 2, 3])) for _ in range(40)]
+    events = [(seq, order, rng.choice([1, 2, 3, 4])) for seq in range(1, 20) for order in range(rng.randrange(3))]
+    table = spark.createDataFrame(events, "seq long, _order int, listing_id long").selectExpr(
+        "*", "'CHANGED' kind", "'s' subject", "concat(seq, ' ', _order) message", "timestamp_ntz'2026-07-01 00:00:00' created_at")
+    stored = frame(spark, "notifications", [{"notification_id": 70}])
+    pairs = frame(spark, "saved_listings", [{"customer_id": c, "listing_id": i} for c, i in saved])
+    got = changes.tell_watchers(table, pairs, stored).orderBy("notification_id").collect()
+    expected = [(c, i, f"{seq} {order}") for seq, order, i in sorted(events) for c in sorted({c for c, j in saved if j == i})]
+    assert [(r["notification_id"], r["customer_id"], r["listing_id"], r["message"]) for r in got] == [
+        (n, *row) for n, row in enumerate(expected, 71)]

@@ -12,6 +12,7 @@ from estatelens.functions.ordering import (
     group_position,
     previous_in_group,
     rank_from_position,
+    running_total,
 )
 
 
@@ -56,3 +57,12 @@ def test_previous_in_group_equals_lag(spark):
     want = {r["id"]: r["lv"] for r in df.withColumn("lv", F.lag("v").over(w)).collect()}
     got = {r["id"]: r["prev_v"] for r in previous_in_group(df, ["k"], [F.col("id").asc()], ["v"]).collect()}
     assert got == want
+
+
+def test_running_total_equals_a_plain_sum(spark):
+    rows = [(i * 7 % 101, i % 5) for i in range(101)]
+    got = running_total(spark.createDataFrame(rows, "k long, n long").repartition(6), [F.col("k").asc()], "n", "before").orderBy("k").collect()
+    total = 0
+    for (k, n), r in zip(sorted(rows), got, strict=True):
+        assert tuple(r) == (k, n, total)
+        total += n
