@@ -39,7 +39,11 @@ def agent_portfolios(agents: DataFrame, listings: DataFrame,
     listings count too.
     """
     source = listings.withColumn("active", F.lit(True)) if include_inactive else listings
-    per_agent = listing_totals_by_agent(source)
+    return portfolios_from_totals(agents, listing_totals_by_agent(source))
+
+
+def portfolios_from_totals(agents: DataFrame, per_agent: DataFrame) -> DataFrame:
+    """`agent_portfolios` from the totals of `listing_totals_by_agent`."""
     return (
         agents.select("agent_id", "agent_name")
         .join(per_agent, "agent_id", "left")
@@ -62,7 +66,11 @@ GROUP BY a.agent_name
 
 def agent_summary(agents: DataFrame, listings: DataFrame) -> DataFrame:
     """Per agent id: count, total, average, min and max of active prices; zeros when idle."""
-    per_agent = listing_totals_by_agent(listings)
+    return summary_from_totals(agents, listing_totals_by_agent(listings))
+
+
+def summary_from_totals(agents: DataFrame, per_agent: DataFrame) -> DataFrame:
+    """`agent_summary` from the totals of `listing_totals_by_agent`."""
     joined = agents.select("agent_id", "agent_name", "job_title").join(per_agent, "agent_id", "left")
     count = F.coalesce(F.col("listing_count"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -114,6 +122,11 @@ def district_prices(listings: DataFrame, exact: bool = False) -> DataFrame:
         F.sum(unit).alias("_unit_total"),
         F.count(unit).alias("_unit_count"),
     )
+    return district_figures(stats)
+
+
+def district_figures(stats: DataFrame) -> DataFrame:
+    """The district report from each district's counts, sums, minimum and maximum."""
     return stats.select(
         "district", "listing_count",
         mean_half_up("_total", "listing_count").alias("avg_price"),
@@ -274,7 +287,12 @@ FROM listings l JOIN agents a ON a.agent_id = l.agent_id WHERE l.active
 
 def agent_ranking(agents: DataFrame, listings: DataFrame) -> DataFrame:
     """Agents ranked by total price and by count; ties share a rank and leave gaps."""
-    summary = agent_summary(agents, listings).select(
+    return ranking_from_summary(agent_summary(agents, listings))
+
+
+def ranking_from_summary(summary: DataFrame) -> DataFrame:
+    """`agent_ranking` from the rows of `agent_summary`."""
+    summary = summary.select(
         "agent_id", "agent_name", "listing_count", "total_price", "avg_price"
     )
     by_total = global_position(

@@ -9,6 +9,7 @@ back.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,13 @@ from estatelens.operators import (
     market_history,
     quality,
     recommendations,
+    reports,
     search,
 )
 from estatelens.plans import command_log
 from estatelens.session import work_dir
-from estatelens.sources import files
-from estatelens.sources.schemas import SCHEMAS
+from estatelens.sources import files, snapshots
+from estatelens.sources.schemas import SCHEMAS, STORED_TABLES
 from estatelens.sources.sinks import Outputs, materialize
 from estatelens.sources.tables import Tables
 
@@ -597,6 +599,47 @@ def time_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return market_history.time_on_market(t.listing_log, t.listings)
 
 
+def _after_log(spark: SparkSession, base_dir: str) -> Tables:
+    """The tables as the request log leaves them."""
+    folder = work_dir(spark, "apply_command_log")
+    command_log.apply_command_log(spark, base_dir, folder)
+    return Tables(spark, os.path.join(folder, "tables"))
+
+
+def update_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Back up all tables, apply the request log, and bring the backup up to date: changes per table."""
+    t, after = Tables(spark, base_dir), _after_log(spark, base_dir)
+    backup = snapshots.write_snapshot(spark, {name: t[name] for name in STORED_TABLES})
+    return snapshots.update_snapshot(spark, backup, {name: after[name] for name in STORED_TABLES})[1]
+
+
+def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the district, room and agent reports up to date with the request log's changes.
+
+    Returns the district report with `changed`; all reports and what the next refresh starts from
+    are written.
+    """
+    t, after = Tables(spark, base_dir), _after_log(spark, base_dir)
+    # Every accepted change to a listing is in its log.
+    last = t.listing_log.select(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
+    touched = materialize(after.listing_log.where(F.col("log_id") > last).select("listing_id").distinct())
+    old, new = (x.listings.join(touched, "listing_id", "left_semi") for x in (t, after))
+    out = Outputs(spark, "refresh_reports")
+    out.write("stored_districts", reports.district_state(t.listings))
+    out.write("stored_agents", reports.agent_state(t.listings))
+    out.write("district_state", reports.refreshed(out.read("stored_districts"), reports.district_state, old, new))
+    out.write("agent_state", reports.refreshed(out.read("stored_agents"), reports.agent_state, old, new))
+    districts, agents = out.read("district_state"), out.read("agent_state")
+    out.write("district_prices", reports.with_changed(
+        reports.district_prices(districts), reports.district_prices(out.read("stored_districts"))))
+    out.write("room_pivot", reports.room_pivot(districts))
+    totals = reports.agent_totals(agents)
+    out.write("agent_portfolios", analytics.portfolios_from_totals(t.agents, totals))
+    out.write("agent_summary", analytics.summary_from_totals(t.agents, totals))
+    out.write("agent_ranking", analytics.ranking_from_summary(out.read("agent_summary")))
+    return out.read("district_prices")
+
+
 def also_saved(spark: SparkSession, base_dir: str, k=10) -> DataFrame:
     """For each active listing, the other ones most often saved by the same customers."""
     t = Tables(spark, base_dir)
