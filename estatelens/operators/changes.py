@@ -404,26 +404,6 @@ def field_rows(requests: DataFrame, with_features: bool) -> DataFrame:
     )
 
 
-def given_fields_json() -> Column:
-    """The payload's listing fields as a JSON list of {field, order, cmp, shown}."""
-    entries = []
-    for order, field in enumerate(LISTING_FIELDS):
-        _, _, cmp, shown = payload_field(field)
-        entries.append(F.when(has_key(field), F.struct(
-            F.lit(field).alias("field"), F.lit(order).alias("order"), cmp.alias("cmp"), shown.alias("shown"),
-        )))
-    return F.to_json(F.filter(F.array(*entries), lambda e: e.isNotNull()), {"ignoreNullFields": "false"})
-
-
-def stored_fields_json() -> Column:
-    """A listing's stored fields as a JSON object field → {cmp, shown}."""
-    pairs = []
-    for field in LISTING_FIELDS:
-        cmp, shown = stored_field(field)
-        pairs += [F.lit(field), F.struct(cmp.alias("cmp"), shown.alias("shown"))]
-    return F.to_json(F.create_map(*pairs), {"ignoreNullFields": "false"})
-
-
 def stored_values(listings: DataFrame) -> DataFrame:
     """(listing_id, field, _old_cmp, _old_shown) for the ten fields of each listing."""
     entries = []
@@ -609,15 +589,9 @@ PATCH_KEYS = LISTING_FIELDS + ("feature_ids",)
 
 
 def patch_checks(commands: DataFrame, listings: DataFrame, agents: DataFrame,
-                 features: DataFrame | None, dedupe: bool = True) -> DataFrame:
-    """PATCH requests with every check but 'no_change'; `_reason` null means valid.
-
-    Without `features` the 'feature_ids:unknown' check is left to the caller
-    (a stream checks it per request inside its state function); without
-    `dedupe` re-sent copies are kept.
-    """
-    source = distinct_requests(commands, "PATCH") if dedupe else commands.where(F.col("op") == "PATCH")
-    req = source.select("seq", "ts", "actor", "note", "listing_id", "payload")
+                 features: DataFrame) -> DataFrame:
+    """PATCH requests with every check but 'no_change'; `_reason` null means valid."""
+    req = distinct_requests(commands, "PATCH").select("seq", "ts", "actor", "note", "listing_id", "payload")
     fid_reason, fid_list = feature_ids_checked(payload_value("feature_ids"))
     any_key = None
     for k in PATCH_KEYS:
@@ -631,10 +605,7 @@ def patch_checks(commands: DataFrame, listings: DataFrame, agents: DataFrame,
         F.when(has_key("agent_id"), parse_integer(clean_text(payload_value("agent_id")))).alias("agent_id"),
     )
     staged = flag_matches(staged, agents, ["agent_id"], "_agent_known")
-    if features is not None:
-        staged = unknown_feature_flags(staged, features, "_given_ids")
-    else:
-        staged = staged.withColumn("_unknown_feature", F.lit(False))
+    staged = unknown_feature_flags(staged, features, "_given_ids")
     reason = F.coalesce(
         F.when(~F.col("_any_key"), F.lit("empty")),
         F.when(~F.col("_listing_exists"), F.lit("listing:unknown")),

@@ -32,6 +32,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Stream state that outgrows an executor's heap stays on its disk.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Remove checkpoint files of frames that are no longer referenced.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

@@ -1,9 +1,10 @@
 """Structured Streaming versions of the change jobs.
 
-Each job reads a table as a file stream under its fixed schema, keeps what
-state it needs in Spark's state store (per listing, per watch-list pair, per
-customer), writes to a sink with a checkpoint, and can be stopped and started
-again: a restart resumes from the checkpoint without losing or repeating rows.
+Each job reads a table as a file stream under its fixed schema, writes to a
+sink with a checkpoint, and can be stopped and started again: a restart resumes
+from the checkpoint without losing or repeating rows. Counters and seen requests
+are kept in Spark's state store. Listings and watch-list pairs are kept in a
+versioned table, from which each micro-batch goes on by the batch change jobs.
 `run_available` processes everything available and stops, which is how batch
 schedulers drive these queries; the same queries run continuously with a
 processing-time trigger.
@@ -15,22 +16,21 @@ failure never duplicates rows.
 
 from __future__ import annotations
 
-import json
-import uuid
 import os
-from decimal import ROUND_HALF_UP, Decimal
+import uuid
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from estatelens.functions.keys import flag_matches
 from estatelens.operators import changes as listing_changes
 from estatelens.operators import quality
 from estatelens.session import work_dir
 from estatelens.sources.schemas import SCHEMAS
+from estatelens.sources.sinks import materialize
 from estatelens.sources.tables import read_table, table_path
+from estatelens.streaming.state import VersionedState
 
 
 def table_glob(base_dir: str, name: str) -> str:
@@ -75,6 +75,17 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by=()) -> N
     writer.parquet(os.path.join(folder, f"batch={batch_id}"))
 
 
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What all micro-batches so far have written; no rows if there was none."""
+    try:
+        rows = spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return rows.drop("batch")
+
+
 # ---------------------------------------------------------------- notifications
 
 
@@ -165,44 +176,51 @@ def latest_counters(spark: SparkSession, updates: str) -> DataFrame:
 
 # ---------------------------------------------------------------- price audit
 
-PRICE_STATE = "price decimal(18,2), last_seq bigint"
+PRICE_STATE = "listing_id bigint, price decimal(18,2), last_seq bigint"
 PRICE_OUT = ("seq bigint, listing_id bigint, old_price decimal(18,2), new_price decimal(18,2), "
              "change_pct double, ts timestamp_ntz")
 
 
-def _pct(old: Decimal, new: Decimal):
-    if old == 0:
-        return None
-    return float(((new - old) * 100 / old).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-
-
-def reprice_state(key, chunks, state):
-    """Apply one listing's REPRICE requests of a micro-batch in seq order."""
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    if state.exists:
-        price, last_seq = state.get
-    else:
-        first = rows.iloc[0]
-        price, last_seq = first["stored_price"], None
-    out = []
-    for row in rows.itertuples(index=False):
-        if last_seq is not None and row.seq <= last_seq:
-            continue
-        new = row.new_price
-        if new is None or pd.isna(new) or new <= 0 or not row.known or not row.open:
-            continue
-        if price is not None and new == price:
-            continue
-        out.append((row.seq, key[0], price, new, _pct(price, new) if price is not None else None, row.ts))
-        price, last_seq = new, row.seq
-    state.update((price, last_seq))
-    yield pd.DataFrame(out, columns=["seq", "listing_id", "old_price", "new_price", "change_pct", "ts"])
+def not_applied(requests: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
+    """Requests later than the last one applied to their key; the others are late or re-sent."""
+    applied = state.select(*keys, F.col("last_seq").alias("_applied"))
+    return requests.join(applied, keys, "left").where("_applied is null or seq > _applied").drop("_applied")
+
+
+def rows_for(table: DataFrame, requests: DataFrame, key: str = "listing_id") -> DataFrame:
+    return table.join(requests.select(key).distinct(), key, "left_semi")
+
+
+class PriceAudit:
+    """Applies micro-batches of REPRICE requests by `reprice_listings`, from the prices left so far."""
+
+    def __init__(self, base_dir: str, folder: str):
+        self.base_dir = base_dir
+        self.rows = os.path.join(folder, "price_audit")
+        self.state = VersionedState(os.path.join(folder, "prices"), PRICE_STATE, ("listing_id",))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prices = self.state.before(spark, batch_id)
+        requests = not_applied(batch, prices, ["listing_id"]).persist()
+        stored = rows_for(read_table(spark, self.base_dir, "listings"), requests)
+        # A price that was set is never null.
+        listings = stored.join(prices.select("listing_id", F.col("price").alias("_set")), "listing_id", "left") \
+            .withColumn("price", F.coalesce("_set", "price")).select(*stored.columns)
+        nobody = spark.createDataFrame([], SCHEMAS["saved_listings"])
+        changes = listing_changes.reprice_listings(requests, listings, nobody, None, None, None)
+        audited = materialize(changes.tables["new_price_log"].select(
+            "seq", "listing_id", "old_price", "new_price", "change_pct", F.col("changed_at").alias("ts")))
+        write_batch(audited, self.rows, batch_id)
+        self.state.write(audited.groupBy("listing_id").agg(
+            F.max_by("new_price", "seq").alias("price"), F.max("seq").alias("last_seq")), batch_id)
+        requests.unpersist()
 
 
 def stream_price_audit(spark: SparkSession, base_dir: str, source: str | None = None,
                        folder: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Price audit rows from the request stream, with per-listing state seeded from listings.
+    """Price audit rows from the request stream, starting from the stored listings' prices.
 
     A request at or below the last seq applied to its listing is ignored (late
     or re-sent); rejected requests change nothing and emit nothing.
@@ -210,52 +228,49 @@ def stream_price_audit(spark: SparkSession, base_dir: str, source: str | None =
     dirs = StreamFolders(spark, "stream_price_audit", folder)
     commands = read_stream(spark, source or table_glob(base_dir, "commands"), "commands",
                            max_files_per_trigger).where(F.col("op") == "REPRICE")
-    listings = read_table(spark, base_dir, "listings").select(
-        "listing_id", F.col("price").alias("_stored"), F.lit(True).alias("_exists"),
-        F.coalesce(F.col("active"), F.lit(False)).alias("_active"),
-    )
-    staged = commands.join(listings, "listing_id", "left").select(
-        "seq", "ts", "listing_id", "new_price", F.col("_stored").alias("stored_price"),
-        F.coalesce("_exists", F.lit(False)).alias("known"), F.coalesce("_active", F.lit(False)).alias("open"),
-    ).where(F.col("listing_id").isNotNull())
-    audited = staged.groupBy("listing_id").applyInPandasWithState(
-        reprice_state, PRICE_OUT, PRICE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(audited.writeStream.format("parquet").option("path", dirs.path("price_audit")),
-                  dirs.checkpoint)
-    return spark.read.schema(audited.schema).parquet(dirs.path("price_audit"))
+    audit = PriceAudit(base_dir, dirs.root)
+    run_available(commands.writeStream.foreachBatch(audit), dirs.checkpoint)
+    return read_batches(spark, audit.rows, PRICE_OUT)
 
 
 # ---------------------------------------------------------------- watch lists
 
-PAIR_STATE = "present boolean, saved_at timestamp_ntz, last_seq bigint"
-PAIR_OUT = "customer_id bigint, listing_id bigint, present boolean, saved_at timestamp_ntz, last_seq bigint"
-
-
-def pair_state(key, chunks, state):
-    """Apply one (customer, listing) pair's SAVE and UNSAVE requests in seq order."""
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    if state.exists:
-        present, saved_at, last_seq = state.get
-    else:
-        first = rows.iloc[0]
-        present = bool(first["stored"])
-        saved_at = first["stored_at"] if present else None
-        last_seq = None
-    for row in rows.itertuples(index=False):
-        if last_seq is not None and row.seq <= last_seq:
-            continue
-        if row.op == "SAVE" and not row.valid:
-            continue
-        last_seq = row.seq
-        if row.op == "SAVE":
-            if not present:
-                present, saved_at = True, row.ts
-        elif present:
-            present, saved_at = False, None
-    state.update((present, saved_at, last_seq))
-    yield pd.DataFrame([(key[0], key[1], present, saved_at, last_seq)],
-                       columns=["customer_id", "listing_id", "present", "saved_at", "last_seq"])
+PAIR = ["customer_id", "listing_id"]
+PAIR_STATE = "customer_id bigint, listing_id bigint, present boolean, saved_at timestamp_ntz, last_seq bigint"
+
+
+class WatchLists:
+    """Applies micro-batches of SAVE and UNSAVE requests to the (customer, listing) pairs they name."""
+
+    def __init__(self, base_dir: str, folder: str):
+        self.base_dir = base_dir
+        self.state = VersionedState(os.path.join(folder, "pairs"), PAIR_STATE, tuple(PAIR))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pairs = self.state.before(spark, batch_id)
+        customers, listings, saved = (
+            read_table(spark, self.base_dir, name) for name in ("customers", "listings", "saved_listings"))
+        requests = flag_matches(batch.select("seq", "ts", "op", *PAIR), customers, ["customer_id"], "_customer")
+        requests = flag_matches(requests, listings.where("active"), ["listing_id"], "_listing")
+        requests = not_applied(requests.where("op = 'UNSAVE' or (_customer and _listing)"), pairs, PAIR).persist()
+        # Only saves after a pair's last removal count, and the first of them sets the time.
+        ends = requests.groupBy(*PAIR).agg(
+            F.max("seq").alias("last_seq"), F.max(F.when(F.col("op") == "UNSAVE", F.col("seq"))).alias("_removed"))
+        added = requests.where("op = 'SAVE'").join(ends.select(*PAIR, "_removed"), PAIR) \
+            .where("_removed is null or seq > _removed").groupBy(*PAIR).agg(F.min_by("ts", "seq").alias("_added_at"),
+                                                                          F.lit(True).alias("_added"))
+        first = saved.join(ends, PAIR, "left_semi").groupBy(*PAIR).agg(F.min("saved_at").alias("_first_at"),
+                                                                     F.lit(True).alias("_stored"))
+        known = pairs.select(*PAIR, F.col("present").alias("_present"), F.col("saved_at").alias("_saved_at"))
+        touched = ends.join(added, PAIR, "left").join(first, PAIR, "left").join(known, PAIR, "left")
+        was_there = F.coalesce("_present", "_stored", F.lit(False))
+        since = F.when(F.col("_present").isNull(), F.col("_first_at")).otherwise(F.col("_saved_at"))
+        stays = F.col("_removed").isNull() & was_there
+        self.state.write(touched.select(
+            *PAIR, (stays | F.col("_added").isNotNull()).alias("present"),
+            F.when(stays, since).otherwise(F.col("_added_at")).alias("saved_at"), "last_seq"), batch_id)
+        requests.unpersist()
 
 
 def stream_saved_listings(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -263,61 +278,25 @@ def stream_saved_listings(spark: SparkSession, base_dir: str, source: str | None
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert the watch lists from SAVE and UNSAVE requests read as a stream.
 
-    State per pair holds whether it is saved, since when, and the last seq
-    applied. Each micro-batch writes the pairs it touched; the table is the
-    stored watch list with the newest state of every touched pair merged in.
+    The state holds for each pair that a request named whether it is saved, since when, and the last seq
+    applied. The table is the stored watch list with the newest state of these pairs merged in.
     """
     dirs = StreamFolders(spark, "stream_saved_listings", folder)
     commands = read_stream(spark, source or table_glob(base_dir, "commands"), "commands",
                            max_files_per_trigger).where(F.col("op").isin("SAVE", "UNSAVE")).where(
         F.col("customer_id").isNotNull() & F.col("listing_id").isNotNull()
     )
-    customers = read_table(spark, base_dir, "customers").select("customer_id").distinct().withColumn(
-        "_customer", F.lit(True))
-    listings = read_table(spark, base_dir, "listings").select(
-        "listing_id", F.coalesce(F.col("active"), F.lit(False)).alias("_active"))
-    saved = read_table(spark, base_dir, "saved_listings")
-    stored = saved.groupBy("customer_id", "listing_id").agg(F.min("saved_at").alias("_stored_at")) \
-        .withColumn("_stored", F.lit(True))
-    staged = (
-        commands.join(customers, "customer_id", "left").join(listings, "listing_id", "left")
-        .join(stored, ["customer_id", "listing_id"], "left")
-        .select(
-            "seq", "ts", "op", "customer_id", "listing_id",
-            (F.coalesce("_customer", F.lit(False)) & F.coalesce("_active", F.lit(False))).alias("valid"),
-            F.coalesce("_stored", F.lit(False)).alias("stored"), F.col("_stored_at").alias("stored_at"),
-        )
-    )
-    pairs = staged.groupBy("customer_id", "listing_id").applyInPandasWithState(
-        pair_state, PAIR_OUT, PAIR_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, dirs.path("updates"), batch_id)
-
-    run_available(pairs.writeStream.outputMode("update").foreachBatch(upsert), dirs.checkpoint)
+    lists = WatchLists(base_dir, dirs.root)
+    run_available(commands.writeStream.foreachBatch(lists), dirs.checkpoint)
     # Each run writes the whole table anew, so readers of the last version aren't disturbed.
     version = dirs.path(f"saved_listings-{uuid.uuid4().hex}")
-    merged_watch_list(spark, saved, dirs.path("updates")).write.parquet(version)
+    merged_watch_list(read_table(spark, base_dir, "saved_listings"), lists.state.latest(spark)).write.parquet(version)
     return spark.read.parquet(version)
 
 
-def merged_watch_list(spark: SparkSession, saved: DataFrame, updates: str) -> DataFrame:
-    try:
-        rows = spark.read.schema(PAIR_OUT).parquet(updates)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return saved.select("customer_id", "listing_id", "saved_at")
-    # Pairs with rejected requests only have no seq: nothing changed.
-    latest = rows.where("last_seq is not null").groupBy("customer_id", "listing_id").agg(
-        F.max_by(F.struct("present", "saved_at"), "last_seq").alias("_s")
-    )
-    kept = saved.join(latest, ["customer_id", "listing_id"], "left_anti").select(
-        "customer_id", "listing_id", "saved_at")
-    touched = latest.where(F.col("_s.present")).select(
-        "customer_id", "listing_id", F.col("_s.saved_at").alias("saved_at"))
-    return kept.unionByName(touched)
+def merged_watch_list(saved: DataFrame, pairs: DataFrame) -> DataFrame:
+    columns = [*PAIR, "saved_at"]
+    return saved.join(pairs, PAIR, "left_anti").select(*columns).unionByName(pairs.where("present").select(*columns))
 
 
 STREAM_CUSTOMER_COUNTERS_SQL = """
@@ -366,73 +345,41 @@ STREAM_PRICE_AUDIT_SQL = (
 
 # ---------------------------------------------------------------- field audit
 
-AUDIT_STATE = "fields string, feature_ids string, last_seq bigint"
+LISTING_STATE = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["listings"]) \
+    + ", feature_ids array<bigint>, last_seq bigint"
 AUDIT_OUT = ("seq bigint, listing_id bigint, field string, action string, old_value string, "
              "new_value string, changed_at timestamp_ntz")
 
 
-def _names(ids, names):
-    return ", ".join(names[i] for i in ids if names.get(i) is not None) or None
-
-
-def audit_state(key, chunks, state):
-    """Apply one listing's PATCH requests of a micro-batch in seq order; emit changed fields.
-
-    Each input row is one (request, feature id) pair; a request's rows are
-    regrouped by seq. State: the listing's current field values (comparison
-    key and audit text), its feature ids with their names, and the last seq applied.
-    """
-    rows = pd.concat(list(chunks), ignore_index=True)
-    out = []
-    if state.exists:
-        fields_json, ids_json, last_seq = state.get
-        fields = json.loads(fields_json)
-        names = {int(i): name for i, name in json.loads(ids_json).items()}
-        current_ids = sorted(names)
-    else:
-        first = rows.iloc[0]
-        fields = json.loads(first["stored_fields"]) if isinstance(first["stored_fields"], str) else {}
-        current_ids = sorted(json.loads(first["stored_ids"])) if isinstance(first["stored_ids"], str) else []
-        last_seq, names = None, {}
-    for store in rows["stored_names"].dropna().unique():
-        names.update({int(k): v for k, v in json.loads(store).items()})
-    for fid, name in zip(rows["feature_id"], rows["feature_name"]):
-        if not pd.isna(fid) and isinstance(name, str):
-            names[int(fid)] = name
-    for seq, group in rows.sort_values(["seq", "pos"], kind="stable").groupby("seq", sort=True):
-        if last_seq is not None and seq <= last_seq:
-            continue
-        head = group.iloc[0]
-        if isinstance(head["reason"], str):
-            continue
-        given = json.loads(head["given"])
-        new_ids = None
-        if head["has_features"]:
-            picked = group.drop_duplicates("pos")
-            picked = picked[picked["feature_id"].notna()]
-            if any(not isinstance(n, str) for n in picked["feature_name"]):
-                continue
-            new_ids = [int(i) for i in picked["feature_id"]]
-        changed = []
-        for entry in sorted(given, key=lambda e: e["order"]):
-            old = fields.get(entry["field"], {"cmp": None, "shown": None})
-            if old.get("cmp") != entry["cmp"]:
-                action = "PRICE_UPDATE" if entry["field"] == "price" else "UPDATE"
-                changed.append((entry["field"], action, old.get("shown"), entry["shown"]))
-        if new_ids is not None and sorted(set(new_ids)) != sorted(set(current_ids)):
-            changed.append(("features", "FEATURE_UPDATE", _names(sorted(set(current_ids)), names),
-                            _names(new_ids, names)))
-        if not changed:
-            continue
-        last_seq = seq
-        for entry in given:
-            fields[entry["field"]] = {"cmp": entry["cmp"], "shown": entry["shown"]}
-        if new_ids is not None:
-            current_ids = sorted(set(new_ids))
-        out += [(seq, key[0], f, a, o, n, head["ts"]) for f, a, o, n in changed]
-    state.update((json.dumps(fields), json.dumps({i: names.get(i) for i in current_ids}), last_seq))
-    yield pd.DataFrame(out, columns=["seq", "listing_id", "field", "action", "old_value", "new_value",
-                                     "changed_at"])
+class FieldAudit:
+    """Applies micro-batches of PATCH requests by `patch_listings`, from the listings left so far."""
+
+    def __init__(self, base_dir: str, folder: str):
+        self.base_dir = base_dir
+        self.rows = os.path.join(folder, "field_audit")
+        self.state = VersionedState(os.path.join(folder, "listings"), LISTING_STATE, ("listing_id",))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        patched = self.state.before(spark, batch_id)
+        requests = not_applied(batch, patched, ["listing_id"]).persist()
+        agents, features, stored, pairs = (
+            read_table(spark, self.base_dir, name) for name in ("agents", "features", "listings", "listing_features"))
+        listings = rows_for(stored, requests).join(patched, "listing_id", "left_anti").unionByName(
+            rows_for(patched, requests).select(*stored.columns))
+        sets = rows_for(pairs, requests).join(patched, "listing_id", "left_anti").unionByName(
+            rows_for(patched, requests).select("listing_id", F.explode("feature_ids").alias("feature_id")))
+        nobody = spark.createDataFrame([], SCHEMAS["saved_listings"])
+        changes = listing_changes.patch_listings(requests, listings, agents, features, sets, nobody, None, None, None)
+        audited = materialize(changes.tables["new_listing_log"].select(
+            "seq", "listing_id", "field", "action", "old_value", "new_value", "changed_at"))
+        write_batch(audited, self.rows, batch_id)
+        changed = audited.groupBy("listing_id").agg(F.max("seq").alias("last_seq"))
+        next_sets = changes.tables["listing_features"].groupBy("listing_id").agg(
+            F.collect_set("feature_id").alias("feature_ids"))
+        self.state.write(changes.tables["listings"].join(changed, "listing_id").join(next_sets, "listing_id", "left")
+                         .withColumn("feature_ids", F.coalesce("feature_ids", F.array().cast("array<bigint>"))), batch_id)
+        requests.unpersist()
 
 
 def stream_field_audit(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -440,38 +387,15 @@ def stream_field_audit(spark: SparkSession, base_dir: str, source: str | None =
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Field audit rows for PATCH requests as they arrive, with the checks of patch_listings.
 
-    The checks that need no state run as column expressions over stream-static
-    joins; the state function keeps each listing's current values, seeded
-    from the stored listing and its feature pairs.
+    The state holds every patched listing with its feature ids and the last seq applied; listings without
+    a patch are read from the stored tables.
     """
     dirs = StreamFolders(spark, "stream_field_audit", folder)
-    listings = read_table(spark, base_dir, "listings")
-    agents = read_table(spark, base_dir, "agents")
-    features = read_table(spark, base_dir, "features")
-    pairs = read_table(spark, base_dir, "listing_features")
     commands = read_stream(spark, source or table_glob(base_dir, "commands"), "commands",
-                           max_files_per_trigger)
-    checked = listing_changes.patch_checks(commands, listings, agents, None, dedupe=False)
-    catalogue = features.select("feature_id", "feature_name").dropDuplicates(["feature_id"])
-    requests = checked.select(
-        "seq", "ts", "listing_id", F.col("_reason").alias("reason"),
-        listing_changes.given_fields_json().alias("given"),
-        quality.has_key("feature_ids").alias("has_features"),
-        F.posexplode_outer("_given_ids").alias("pos", "feature_id"),
-    ).join(catalogue, "feature_id", "left")
-    named = pairs.select("listing_id", "feature_id").distinct().join(catalogue, "feature_id", "left")
-    stored_sets = named.groupBy("listing_id").agg(
-        F.to_json(F.sort_array(F.collect_list("feature_id"))).alias("stored_ids"),
-        F.to_json(F.map_from_entries(F.collect_list(F.struct(
-            "feature_id", F.coalesce("feature_name", F.lit(None).cast("string")))))).alias("stored_names"),
-    )
-    stored = listings.select("listing_id", listing_changes.stored_fields_json().alias("stored_fields")) \
-        .join(stored_sets, "listing_id", "left")
-    staged = requests.join(stored, "listing_id", "left").where(F.col("listing_id").isNotNull())
-    audited = staged.groupBy("listing_id").applyInPandasWithState(
-        audit_state, AUDIT_OUT, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(audited.writeStream.format("parquet").option("path", dirs.path("field_audit")),
-                  dirs.checkpoint)
-    return spark.read.schema(audited.schema).parquet(dirs.path("field_audit"))
+                           max_files_per_trigger).where(F.col("op") == "PATCH")
+    audit = FieldAudit(base_dir, dirs.root)
+    run_available(commands.writeStream.foreachBatch(audit), dirs.checkpoint)
+    return read_batches(spark, audit.rows, AUDIT_OUT)
+
+
 STREAM_FIELD_AUDIT_SQL = listing_changes.PATCH_AUDIT_ROWS_SQL
