@@ -79,6 +79,22 @@ def running_total(df: DataFrame, order: list[Column], value: str, name: str) ->
         name, F.col("_start") + F.coalesce(F.sum(value).over(before), F.lit(0))).drop("_part", "_start")
 
 
+def running_largest(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add `name`: the largest `value` of all rows before each, following `order` (a total order).
+
+    Null if no row before has a value. Partitions start from the largest of those before them.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy("_part").agg(F.max(value).alias("_max")).select(
+        "_part", F.max("_max").over(earlier).alias("_start"))
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: its size is bounded by the partition count.
+    return parts.join(F.broadcast(starts), "_part").withColumn(
+        name, F.greatest("_start", F.max(value).over(before))).drop("_part", "_start")
+
+
 def group_position(df: DataFrame, keys: list[str], order: list[Column],
                    name: str = "position") -> DataFrame:
     """Number rows 1..n within each group of `keys`, following `order`.
@@ -163,3 +179,22 @@ def latest_in_group(df: DataFrame, key: str, order: list[str], value: str, name:
         "_handed IS NOT NULL").drop("_end")
     return here.join(handed, [key, "_part"], "left").withColumn(
         name, F.coalesce("_here", "_handed")).drop("_part", "_here", "_handed")
+
+
+def latest_values(df: DataFrame, key: str, order: list[Column], values: list[str]) -> DataFrame:
+    """Fill each of `values` with its last non-null value at or before each row of its key.
+
+    Like `latest_in_group` for several columns at once; `order` may descend.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = df.repartitionByRange(F.col(key), *order).sortWithinPartitions(F.col(key), *order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")).checkpoint(eager=True)
+    so_far = Window.partitionBy("_part", key).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    ends = parts.groupBy(key, "_part").agg(*[
+        F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_row"))).alias(f"_end_{v}") for v in values])
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select(key, "_part", *[
+        F.last(f"_end_{v}", ignorenulls=True).over(earlier).alias(f"_handed_{v}") for v in values])
+    here = parts.withColumns({v: F.last(v, ignorenulls=True).over(so_far) for v in values})
+    return here.join(handed, [key, "_part"]).select(*[
+        F.coalesce(v, f"_handed_{v}").alias(v) if v in values else F.col(v) for v in df.columns])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.functions.ordering import group_position, latest_in_group, previous_in_group
+from estatelens.functions.ordering import group_position, latest_in_group, latest_values, previous_in_group
 from estatelens.operators.changes import change_pct
 from estatelens.operators.search import active_listings
 
@@ -19,6 +19,13 @@ _WHOLE = r"\A-?[0-9]+\z"
 _MONEY = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
+def logged_value(text: Column, kind: str) -> Column:
+    """A value from the log under its column's type; null if the text is no such number."""
+    if kind == "string":
+        return text
+    return F.when(text.rlike(_MONEY if kind.startswith("decimal") else _WHOLE), text.try_cast(kind))
+
+
 def listings_as_of(listings: DataFrame, listing_log: DataFrame, moment: str) -> DataFrame:
     """The listings as they stood at `moment`, by undoing the changes logged after it.
 
@@ -38,9 +45,7 @@ def listings_as_of(listings: DataFrame, listing_log: DataFrame, moment: str) ->
     )
 
     def restored(name: str) -> Column:
-        kind, old = listings.schema[name].dataType.simpleString(), F.col(f"_{name}")["old_value"]
-        if kind != "string":
-            old = F.when(old.rlike(_MONEY if kind.startswith("decimal") else _WHOLE), old.try_cast(kind))
+        old = logged_value(F.col(f"_{name}")["old_value"], listings.schema[name].dataType.simpleString())
         return F.when(F.col(f"_{name}").isNull(), F.col(name)).otherwise(old).alias(name)
 
     found = listings.join(later, "listing_id", "left").where("_life IS NULL OR _life <> 'CREATE'")
@@ -48,6 +53,47 @@ def listings_as_of(listings: DataFrame, listing_log: DataFrame, moment: str) ->
     return found.select(*[active if c == "active" else restored(c) if c in fields else c for c in listings.columns])
 
 
+def listing_versions(listings: DataFrame, listing_log: DataFrame) -> DataFrame:
+    """Every listing's history as versions that hold from `valid_from` up to, but not at, `valid_to`.
+
+    The versions that cover a moment are the rows of `listings_as_of` for it. Going back in time, each moment
+    with logged changes ends a version, which has the values those changes replaced and otherwise those of
+    the version after it. Touching versions without a difference are one; times at which a listing did not
+    exist have none.
+    """
+    fields = [c for c in listings.columns if c not in ("listing_id", "active")]
+    kinds = dict(listings.dtypes)
+
+    def first(condition: Column, value: Column) -> Column:
+        return F.min_by(F.when(condition, F.struct(value.alias("v"))), F.when(condition, F.col("log_id")))
+
+    # Null stands for the active flag of a listing that does not exist.
+    changed, before_delete = F.col("action").isin("UPDATE", "PRICE_UPDATE"), F.when(F.col("action") == "DELETE", True)
+    past = listing_log.join(listings.select("listing_id"), "listing_id", "left_semi").groupBy(
+        "listing_id", F.col("changed_at").alias("valid_to")).agg(
+        first(F.col("action").isin("CREATE", "DELETE"), F.struct(before_delete.isNotNull().alias("exists"), before_delete.alias("active"))).alias("active"),
+        *[first(changed & (F.col("field") == c), logged_value(F.col("old_value"), kinds[c])).alias(c) for c in fields],
+    )
+    now = listings.select(
+        "listing_id", F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.struct(F.struct(F.lit(True).alias("exists"), "active").alias("v")).alias("active"),
+        *[F.struct(F.col(c).alias("v")).alias(c) for c in fields])
+    filled = latest_values(now.unionByName(past), "listing_id", [F.col("valid_to").desc_nulls_first()], ["active", *fields])
+    states = filled.select("listing_id", "valid_to", F.col("active.v.exists").alias("_exists"), F.struct(
+        *[F.col(f"{c}.v.active" if c == "active" else f"{c}.v").alias(c) for c in listings.columns if c != "listing_id"]).alias("_row"))
+    # A state begins where the one before it ends, and ends where the next different one begins.
+    in_time = [F.col("valid_to").asc_nulls_last()]
+    states = previous_in_group(states, ["listing_id"], in_time, ["valid_to", "_exists", "_row"])
+    same = F.col("prev_exists") & (F.col("_exists") == F.col("prev__exists")) & (
+        ~F.col("_exists") | F.col("_row").eqNullSafe(F.col("prev__row")))
+    starts = states.where(~same).select("listing_id", F.col("prev_valid_to").alias("valid_from"), "_exists", "_row")
+    runs = previous_in_group(starts, ["listing_id"], [F.col("valid_from").desc_nulls_last()], ["valid_from"])
+    versions = group_position(runs.where("_exists"), ["listing_id"], [F.col("valid_from").asc_nulls_first()], "version")
+    return versions.select("listing_id", F.col("version").cast("bigint").alias("version"), "valid_from",
+                           F.col("prev_valid_from").alias("valid_to"), *[
+                               F.col(f"_row.{c}").alias(c) for c in listings.columns if c != "listing_id"])
+
+
 def _old(field: str, kind: str = "") -> str:
     pattern = r"-?[0-9]+(\.[0-9]{1,2})?" if kind.startswith("DECIMAL") else "-?[0-9]+"
     value = f"CASE WHEN regexp_full_match(x.old_value, '{pattern}') THEN TRY_CAST(x.old_value AS {kind}) END" if kind else "x.old_value"

@@ -558,6 +558,12 @@ def listings_as_of(spark: SparkSession, base_dir: str, moment="2025-07-01 00:00:
     return out.read("listings")
 
 
+def listing_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full history of every listing as dated versions."""
+    t = Tables(spark, base_dir)
+    return market_history.listing_versions(t.listings, t.listing_log)
+
+
 def merge_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge accounts that share an e-mail address; one row per account merged into another."""
     t = Tables(spark, base_dir)
