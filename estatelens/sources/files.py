@@ -152,6 +152,47 @@ def read_clustered_listings(spark: SparkSession, folder: str) -> DataFrame:
     return named.unionByName(unnamed)
 
 
+BLOOM_FILTERS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("listing_id", "agent_id", "district")}
+CURVE_BITS = 8
+
+
+def curve_place(listings: DataFrame) -> DataFrame:
+    """Add `_place`: each listing's place on a curve through district, price and agent.
+
+    Each of the three is reduced to one of 256 cells, numbers by their approximate quantiles and districts by
+    a hash, and the bits of the cells are interleaved. Listings close on the curve are close in all three.
+    """
+    cells = 1 << CURVE_BITS
+    shares = F.array(*[F.lit(i / cells) for i in range(1, cells)])
+    # 255 bounds for each number.
+    bounds = {f"_bounds_{c}": listings.select(F.percentile_approx(c, shares)).scalar() for c in ("price", "agent_id")}
+    placed = listings.withColumns(bounds)
+
+    def above(c: str):
+        # Nulls are above no bound, and without any number there are no bounds.
+        return F.coalesce(F.size(F.filter(f"_bounds_{c}", lambda bound: bound < F.col(c))), F.lit(0))
+
+    parts = (F.pmod(F.xxhash64("district"), F.lit(cells)), above("price"), above("agent_id"))
+    bits = [F.shiftleft(F.shiftright(part.cast("long"), bit).bitwiseAND(F.lit(1)), bit * len(parts) + i)
+            for bit in range(CURVE_BITS) for i, part in enumerate(parts)]
+    return placed.withColumn("_place", reduce(lambda a, b: a + b, bits)).drop(*bounds)
+
+
+def search_layout(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                  files: int | None = None) -> DataFrame:
+    """Rewrite listings so that searches by district, price, agent or id each read few files.
+
+    Files hold neighbours on a curve through district, price and agent, so their value ranges are narrow in
+    each; Bloom filters tell which files lack an id, an agent or a district.
+    """
+    path = table_path(target_dir or work_dir(spark, "search_layout"), "listings")
+    # The id splits places with very many listings.
+    curve_place(read_table(spark, base_dir, "listings")).repartitionByRange(
+        files or shuffle_partitions(spark), "_place", "listing_id").sortWithinPartitions("_place", "listing_id").drop(
+        "_place").write.options(**BLOOM_FILTERS).parquet(path)
+    return read_table(spark, os.path.dirname(path), "listings")
+
+
 def export_json(df: DataFrame, target_dir: str) -> str:
     """Write a result as JSON lines, keeping null fields and non-ASCII text as it is."""
     (
@@ -209,5 +250,6 @@ SELECT listing_id, agent_id, title, price, city, district, neighborhood, propert
 FROM listings
 """
 CLUSTER_LISTINGS_SQL = "SELECT * FROM listings"
+SEARCH_LAYOUT_SQL = "SELECT * FROM listings"
 EXPORT_JSON_SQL = "SELECT * FROM questions"
 EXPORT_CSV_SQL = "SELECT * FROM listings"
