@@ -80,6 +80,7 @@ def upgrade_listings(raw: DataFrame) -> DataFrame:
 def evolve_schema(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     """Upgrade an older dataset: add the active flag and supply missing customer tables.
 
+    Customer tables that are there stay as they are, with any further columns.
     Applying it to its own output changes nothing. Returns the upgraded
     listings, read back.
     """
@@ -88,11 +89,7 @@ def evolve_schema(spark: SparkSession, base_dir: str, target_dir: str | None = N
     write_parquet(upgrade_listings(raw), table_path(target, "listings"))
     for name in CUSTOMER_TABLES:
         found = _present(spark, table_path(base_dir, name))
-        if found is None:
-            frame = spark.createDataFrame([], SCHEMAS[name])
-        else:
-            frame = read_table(spark, base_dir, name)
-        write_parquet(frame, table_path(target, name))
+        write_parquet(spark.createDataFrame([], SCHEMAS[name]) if found is None else found, table_path(target, name))
     return read_table(spark, target, "listings")
 
 
