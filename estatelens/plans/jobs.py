@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from estatelens.operators import changes as changes_
 from estatelens.operators import (
     analytics,
+    answers,
     customer_changes,
     customers,
     features,
@@ -564,6 +565,11 @@ def listing_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return market_history.listing_versions(t.listings, t.listing_log)
 
 
+def suggest_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draft answers for the open questions from earlier answers to the same question."""
+    return answers.suggest_answers(Tables(spark, base_dir).questions)
+
+
 def merge_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge accounts that share an e-mail address; one row per account merged into another."""
     t = Tables(spark, base_dir)
