@@ -13,8 +13,9 @@ by seq:
 - A MARK_READ reaches the notifications made before it.
 
 New log rows and notifications wait without ids until all kinds are applied. They are then numbered
-once, in seq order, and each of those tables is written once. Every step writes what it makes and the
-next one reads it back, which keeps plans short and bounds what a lost executor costs.
+once, in seq order, and each of those tables is written once. Every step stores what it decides and
+the rows it makes, and the next one reads them back, which keeps plans short and bounds what a lost
+executor costs. Whole tables are written at the end alone, except for the listings with their patches.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ NUMBERED = {"notifications": ("notification_id", ("seq", "_order", "customer_id"
 
 
 def _step(op: str, commands: DataFrame, t: dict[str, DataFrame], price_events: DataFrame | None = None,
-          values: DataFrame | None = None) -> ChangeSet:
+          values: DataFrame | None = None, checked: DataFrame | None = None) -> ChangeSet:
     """Apply one kind of request; log rows and notifications stay without ids."""
     if op == "REGISTER":
         return customer_changes.register_customers(commands, t["customers"])
@@ -59,7 +60,7 @@ def _step(op: str, commands: DataFrame, t: dict[str, DataFrame], price_events: D
         return changes.retire_listings(commands, t["listings"], t["saved_listings"], None, None, values)
     if op == "PATCH":
         return changes.patch_listings(commands, t["listings"], t["agents"], t["features"], t["listing_features"],
-                                      t["saved_listings"], None, None, None, price_events)
+                                      t["saved_listings"], None, None, None, price_events, checked)
     if op == "REPRICE":
         return changes.reprice_listings(commands, t["listings"], t["saved_listings"], None, None, None, price_events)
     if op == "ASK":
@@ -111,7 +112,7 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
     made: dict[str, DataFrame] = {}
     new: dict[str, list[DataFrame]] = {table: [] for table in NUMBERED}
     decisions = []
-    retired = saves = episodes = patched = repriced = values = before_patch = None
+    retired = saves = episodes = checked = patched = repriced = values = before_patch = None
     for i, op in enumerate(STEPS):
         if op == "SAVE":
             # Later requests may not name a retired listing, so retirements are decided first.
@@ -123,10 +124,11 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
             stored_saves = current["saved_listings"]
             unsaves = distinct_requests(by_op["UNSAVE"])
             episodes = materialize(customer_changes.watch_episodes(stored_saves, saves, unsaves))
-            current["saved_listings"] = customer_changes.watch_lists_after(stored_saves, saves, unsaves)
+            current["saved_listings"] = customer_changes.still_watched(episodes)
             before_patch = _with_timeline(current, made, retired)["listings"]
-            patched = materialize(changes.patch_value_events(
+            checked = materialize(changes.patch_checks(
                 by_op["PATCH"], before_patch, current["agents"], current["features"]))
+            patched = materialize(changes.patch_value_events(checked))
             repriced = materialize(changes.reprice_price_events(by_op["REPRICE"], before_patch))
             values = patched.unionByName(repriced.select(
                 "seq", "listing_id", F.struct(F.col("new_price").alias("v")).alias("price")), allowMissingColumns=True)
@@ -136,7 +138,7 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
         if op == "REPRICE":
             # It starts from the prices before the log; those of PATCH requests are among its events.
             view["listings"] = before_patch
-        result = _step(op, by_op[op], view, {"PATCH": repriced, "REPRICE": patched}.get(op), values)
+        result = _step(op, by_op[op], view, {"PATCH": repriced, "REPRICE": patched}.get(op), values, checked)
         step = os.path.join(out.folder, "steps", f"{i:02d}_{op.lower()}")
         decided = materialize(result.decisions)
         decisions.append(decided.select("seq", "accepted", "reason").withColumn("op", F.lit(op)))
@@ -152,9 +154,12 @@ def apply_command_log(spark: SparkSession, base_dir: str, folder: str | None = N
             if name in APPENDED:
                 frame.write.parquet(path)
                 new[APPENDED[name]].append(spark.read.parquet(path))
-            elif op not in ("SAVE", "RETIRE", "REPRICE"):
+            elif op == "PATCH" and name == "listings":
                 frame.select(*SCHEMAS[name].fieldNames()).write.parquet(path)
                 current[name] = read_table(spark, step, name)
+            elif op not in ("SAVE", "RETIRE", "REPRICE"):
+                # Stored rows and the few that the log adds or changes: written once, at the end.
+                current[name] = frame.select(*SCHEMAS[name].fieldNames())
     final = dict(current)
     # The price of each listing is the one its last price request set, of either kind.
     last = patched.unionByName(repriced).groupBy("listing_id").agg(F.max_by("new_price", "seq").alias("_last"))

@@ -91,3 +91,11 @@ def test_validate_commands_reasons_and_resent_copies(spark):
         (1, True, None), (2, False, "missing:customer_id"), (3, False, "missing:payload"),
         (4, False, "unknown_op"), (5, True, None), (6, False, "missing:new_price"),
     ]
+
+
+def test_payload_values_are_trimmed_once(spark):
+    rows = frame(spark, "commands", [command(1, "CREATE", payload={**FULL, "title": " Flat "})])
+    out = quality.clean_listings(rows)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("transform_values") == 1 and plan.count("(?U)") == 1
+    assert out.first()["title"] == "Flat"
