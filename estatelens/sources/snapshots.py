@@ -37,7 +37,10 @@ def bucketed(df: DataFrame, table: str, buckets: int) -> DataFrame:
     names, keys = SCHEMAS[table].fieldNames(), KEYS[table]
     rows = df.select(*names)
     if set(names) == set(keys):
-        rows = rows.distinct()
+        # Digests, copies and comparisons all read the rows, so pairs are made distinct once.
+        path = work_dir(df.sparkSession, f"distinct-{table}")
+        rows.distinct().write.parquet(path)
+        rows = df.sparkSession.read.schema(SCHEMAS[table]).parquet(path)
     return rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 

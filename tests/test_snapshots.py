@@ -6,7 +6,7 @@ import os
 
 from helpers import frame, listing
 
-from estatelens.sources.snapshots import read_snapshot, update_snapshot, write_snapshot
+from estatelens.sources.snapshots import bucketed, read_snapshot, update_snapshot, write_snapshot
 
 
 def tables(spark, listings, pairs):
@@ -30,3 +30,9 @@ def test_one_changed_value_copies_one_bucket(spark, tmp_path):
     assert all(tuple(r)[1:4] == (0, 0, 0) for r in changes.collect())
     _, changes = update_snapshot(spark, third, tables(spark, [], []), str(tmp_path / "e"), 8)
     assert sorted(map(tuple, changes.collect())) == [("listing_features", 0, 3, 0, 0), ("listings", 0, 200, 0, 0)]
+
+
+def test_pairs_are_made_distinct_once(spark):
+    rows = bucketed(tables(spark, [], [(1, 1), (1, 1), (2, 1)])["listing_features"], "listing_features", 8)
+    assert "Aggregate" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["listing_id"], r["feature_id"]) for r in rows.collect()) == [(1, 1), (2, 1)]
