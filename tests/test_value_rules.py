@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from decimal import Decimal
-
-import pandas as pd
 import pytest
-from helpers import frame, listing
+from helpers import command, frame, listing
 from pyspark.sql import functions as F
 
 from estatelens.operators import analytics, quality
@@ -39,23 +35,11 @@ def test_clustered_listings_keep_empty_districts(spark, tmp_path):
     assert {r["listing_id"]: r["district"] for r in got.collect()} == {0: "", 1: None, 2: "Ardere"}
 
 
-class State:
-    """Stands in for the state of one group."""
-
-    value = None
-    exists = property(lambda self: self.value is not None)
-    get = property(lambda self: self.value)
-
-    def update(self, value):
-        self.value = value
-
-
 @pytest.mark.parametrize("parts", [[[10, 9]], [[10], [9]]])
-def test_a_rejected_request_does_not_hide_a_lower_valid_one(parts):
-    state, out = State(), []
-    for seqs in parts:
-        rows = pd.DataFrame([
-            {"seq": s, "ts": datetime(2026, 7, 2), "listing_id": 1, "new_price": Decimal(0 if s == 10 else 50),
-             "stored_price": Decimal(40), "known": True, "open": True} for s in seqs])
-        out += [row for frame in streams.reprice_state((1,), [rows], state) for row in frame["seq"]]
-    assert out == [9]
+def test_a_rejected_request_does_not_hide_a_lower_valid_one(spark, tmp_path, parts):
+    frame(spark, "listings", [listing(1, 40)]).write.parquet(str(tmp_path / "in" / "listings.parquet"))
+    audit = streams.PriceAudit(str(tmp_path / "in"), str(tmp_path / "out"))
+    for batch, seqs in enumerate(parts):
+        audit(frame(spark, "commands", [
+            command(s, "REPRICE", listing_id=1, new_price=0 if s == 10 else 50) for s in seqs]), batch)
+    assert [r["seq"] for r in streams.read_batches(spark, audit.rows, streams.PRICE_OUT).collect()] == [9]
