@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from estatelens.llm import repeated_passages, simhash
+from estatelens.llm import queries, repeated_passages, simhash
 from estatelens.llm.components import connected
 
 RANDOM = random.Random(5)
@@ -55,6 +55,14 @@ def test_repeats_of_an_empty_table(spark):
     assert repeated_passages.remove_repeats(none).count() == 0
 
 
+def test_the_query_returns_the_remaining_text(spark, tmp_path):
+    shared = words(120)
+    texts = {1: f"é{shared}2", 2: f"3{shared}ğ", 3: None, 4: "kısa \ufffd"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: (r["text"], r["n_bytes"] - r["n_removed"]) for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    assert got == {i: (t, len(t.encode())) for i, t in {1: "é2", 2: "3ğ", 3: "", 4: "kısa \ufffd"}.items()}
+
+
 @pytest.mark.parametrize("crowd", [1, 2048])
 def test_links_match_all_pairs(spark, crowd):
     rng = np.random.default_rng(3)
