@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,6 +51,15 @@ def test_repeats_match_brute_force(spark, limit):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_copies_read_together_are_recognized_at_once(spark):
+    shared = words(200)
+    table = spark.createDataFrame([(i, i, words(20) + shared + words(20)) for i in range(50)], "_id long, _text long, text string")
+    segments = table.coalesce(1).mapInArrow(repeated_passages.segment_batches(128), repeated_passages.SEGMENTS).collect()
+    copies = Counter((r["_core"], r["_whole"]) for r in segments)
+    assert max(copies.values()) >= 50
+    assert all(r["_again"] == (copies[r["_core"], r["_whole"]] > 1) for r in segments)
+
+
 def test_repeats_of_an_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.remove_repeats(none).count() == 0
